@@ -101,7 +101,7 @@ def export_for_date(catalog: DataFrame, prefix: str = RNCP_PREFIX,
     found = F.regexp_extract_all(F.col("title"), F.lit(r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"), 1)
     dated = (catalog.where(F.col("title").contains(prefix))
              .select("resource_pos", "title", "url", F.explode(F.array_distinct(found)).alias("d")))
-    day = F.try_to_date(F.col("d"), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.col("d"), "yyyy-MM-dd")
     valid = (F.date_format(day, "yyyy-MM-dd") == F.col("d")) & day.between(F.lit(start).cast("date"),
                                                                           F.lit(end).cast("date"))
     first = F.min_by(F.struct("resource_pos", "title", "url"), F.col("resource_pos"))

@@ -6,7 +6,7 @@ partner network present in a large share of records is combined before the shuff
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certreg.functions import nested
@@ -15,7 +15,10 @@ from certreg.functions.xml import element, elements, first
 from certreg.operators import records as rec
 from certreg.plans.run import RunInputs, read_table
 
-ACTIVE = F.col("actif") == F.lit("ACTIVE")
+
+def _active() -> Column:
+    """Recoded status exactly 'ACTIVE'."""
+    return F.col("actif") == F.lit("ACTIVE")
 
 
 def _count_if(cond: Column) -> Column:
@@ -42,8 +45,8 @@ def level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir, ["nomenclature_europe_niveau", "actif"], rec.PARTNER_PATHS)
     partners = F.coalesce(F.size(elements(F.col("fiche"), "PARTENAIRES/PARTENAIRE")), F.lit(0))
     return (cur.groupBy("nomenclature_europe_niveau")
-            .agg(F.count("*").alias("records"), _count_if(ACTIVE).alias("active_records"),
-                 F.sum(F.when(ACTIVE, partners).otherwise(0)).cast("long").alias("partner_rows")))
+            .agg(F.count("*").alias("records"), _count_if(_active()).alias("active_records"),
+                 F.sum(F.when(_active(), partners).otherwise(0)).cast("long").alias("partner_rows")))
 
 
 def register_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def certifier_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.select("numero_fiche", "actif", "c.siret_certificateur", "c.nom_certificateur")
     counts = (rows.groupBy("siret_certificateur")
               .agg(F.count_distinct("numero_fiche").alias("records"),
-                   F.count_distinct(F.when(ACTIVE, F.col("numero_fiche"))).alias("active_records")))
+                   F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records")))
     names = (rows.where(F.col("nom_certificateur").isNotNull())
              .groupBy("siret_certificateur", "nom_certificateur").agg(F.count("*").alias("n"))
              .groupBy("siret_certificateur")
@@ -75,7 +78,7 @@ def partner_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
         "siret_digits", siret_digits(F.col("siret_partenaire")))
     return (p.groupBy("siret_digits")
             .agg(F.count_distinct("numero_fiche").alias("records"),
-                 F.count_distinct(F.when(ACTIVE, F.col("numero_fiche"))).alias("active_records"),
+                 F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records"),
                  F.count("*").alias("partner_rows"),
                  F.array_sort(F.collect_set("habilitation_partenaire")).alias("habilitations")))
 
@@ -86,7 +89,6 @@ def top_partners(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
     top = reach.orderBy(F.col("active_records").desc(), F.col("records").desc(),
                         F.col("siret_digits").asc()).limit(k)
     # At most k rows remain, so ranking them in one partition is bounded.
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("active_records").desc(), F.col("records").desc(), F.col("siret_digits").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "siret_digits",
                       "active_records", "records")
@@ -98,7 +100,7 @@ def rome_code_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = cur.select("numero_fiche", "actif", F.inline(nested.rome_codes(F.col("fiche"))))
     counts = (e.groupBy("code")
               .agg(F.count_distinct("numero_fiche").alias("records"),
-                   F.count_distinct(F.when(ACTIVE, F.col("numero_fiche"))).alias("active_records"),
+                   F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records"),
                    F.array_sort(F.collect_set("numero_fiche")).alias("numero_fiches")))
     labels = (e.where(F.col("libelle").isNotNull()).groupBy("code", "libelle").agg(F.count("*").alias("n"))
               .groupBy("code").agg(F.min_by("libelle", F.struct(-F.col("n"), F.col("libelle"))).alias("libelle")))
@@ -113,7 +115,7 @@ def nsf_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = cur.select("numero_fiche", "actif", F.explode(codes).alias("code")).where(F.col("code").isNotNull())
     return (e.groupBy("code")
             .agg(F.count_distinct("numero_fiche").alias("records"),
-                 F.count_distinct(F.when(ACTIVE, F.col("numero_fiche"))).alias("active_records")))
+                 F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records")))
 
 
 def _stats_entries(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -146,7 +148,7 @@ def registration_expiry_by_month(spark: SparkSession, tables_dir: str) -> DataFr
     d = F.col("date_fin_enregistrement")
     ok = d.rlike(r"^(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/[0-9]{4}\z")
     month = F.when(ok, F.concat(F.substring(d, 7, 4), F.lit("-"), F.substring(d, 4, 2)))
-    return cur.where(ACTIVE).groupBy(month.alias("month")).agg(F.count("*").alias("active_records"))
+    return cur.where(_active()).groupBy(month.alias("month")).agg(F.count("*").alias("active_records"))
 
 
 def route_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def route_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = cur.select("actif", *flags)
     sums = []
     for n in names:
-        sums += [_count_if(F.col(n)).alias(f"{n}_open"), _count_if(F.col(n) & ACTIVE).alias(f"{n}_active")]
+        sums += [_count_if(F.col(n)).alias(f"{n}_open"), _count_if(F.col(n) & _active()).alias(f"{n}_active")]
     agg = wide.agg(*sums)
     rows = F.array(*[F.struct(F.lit(n).alias("route"), F.col(f"{n}_open").alias("open_records"),
                               F.col(f"{n}_active").alias("active_open_records")) for n in names])
