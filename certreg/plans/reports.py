@@ -13,7 +13,10 @@ from certreg.functions import nested
 from certreg.functions.text import MISSING_TOKENS, clean_text, siret_digits
 from certreg.functions.xml import element, elements, first
 from certreg.operators import records as rec
+from certreg.operators.graph import connected_components
+from certreg.operators.similarity import jaccard_pairs, word_set
 from certreg.plans.run import RunInputs, read_table
+from certreg.session import new_run_dir
 
 
 def _active() -> Column:
@@ -249,3 +252,22 @@ def detail_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     out = long.groupBy("column_name").agg(F.count("len").alias("non_null"), q.alias("q"))
     return out.select("column_name", "non_null", *[F.get("q", i).cast("int").alias(n)
                                                    for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def equivalence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of transitively equivalent record numbers, with the smallest as class name."""
+    cur = _current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"])
+    edges = cur.select(F.col("numero_fiche").alias("a"),
+                       F.explode(nested.equivalences(F.col("fiche"))).alias("b"))
+    nodes = cur.select(F.col("numero_fiche").alias("node"))
+    comp = connected_components(spark, nodes, edges, new_run_dir(spark, "components"))
+    sizes = comp.groupBy("component").agg(F.count("*").alias("component_size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("numero_fiche"), "component", "component_size")
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of current records whose title word sets have Jaccard similarity >= threshold."""
+    cur = _current(spark, tables_dir, ["intitule"]).where(F.col("intitule").isNotNull())
+    docs = cur.select(F.col("numero_fiche").alias("id"), word_set(F.col("intitule")).alias("words"))
+    return jaccard_pairs(docs, threshold).select(F.col("id_a").alias("numero_a"), F.col("id_b").alias("numero_b"),
+                                                 "similarity")

@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "certreg",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.caseSensitive": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
