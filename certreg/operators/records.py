@@ -118,9 +118,9 @@ def run_records(fiche_xml: DataFrame, exports: list[Row]) -> DataFrame:
 
 def keyed_records(records: DataFrame, paths: list[str]) -> DataFrame:
     """Parse ``paths`` (plus the key) and keep records with a usable key."""
-    parsed = parse_records(records, list(dict.fromkeys([KEY_PATH, *paths])))
-    return (parsed.withColumn("numero_fiche", record_key(F.col("fiche")))
-            .where(F.col("numero_fiche").isNotNull()).drop("record_xml"))
+    parsed = parse_records(records, list(dict.fromkeys([KEY_PATH, *paths])),
+                           where=lambda f: record_key(f).isNotNull())
+    return parsed.withColumn("numero_fiche", record_key(F.col("fiche"))).drop("record_xml")
 
 
 def current_records(keyed: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def record_lookup(spark: SparkSession, tables_dir: str, ids: list[str] | DataFra
         wanted = spark.createDataFrame([(i,) for i in ids], "numero_fiche string")
     wanted = wanted.distinct()
     records = run.fiche_xml.where(F.col("export_id") == F.lit(export_id))
-    parsed = parse_records(records, ["NUMERO_FICHE", "INTITULE", *DETAIL_TAGS, "CODES_ROME", "CODES_NSF"])
-    keyed = parsed.withColumn("numero_fiche", rec.raw_key(F.col("fiche"))).where(F.col("numero_fiche").isNotNull())
+    parsed = parse_records(records, ["NUMERO_FICHE", "INTITULE", *DETAIL_TAGS, "CODES_ROME", "CODES_NSF"],
+                           where=lambda f: rec.raw_key(f).isNotNull())
+    keyed = parsed.withColumn("numero_fiche", rec.raw_key(F.col("fiche")))
     # Only requested keys are kept before the per-key pick, so the shuffle carries matches only.
     hits = keyed.join(wanted, "numero_fiche", "left_semi")
     firsts = (hits.groupBy("numero_fiche")

@@ -25,8 +25,8 @@ CHILD_COUNTS = {
 DETAIL_TAGS = [c.upper() for c in DETAIL_COLUMNS]
 
 
-def _parsed(spark: SparkSession, tables_dir: str, paths: list[str]) -> DataFrame:
-    return parse_records(read_table(spark, tables_dir, "fiche_xml"), paths)
+def _parsed(spark: SparkSession, tables_dir: str, paths: list[str], where=None) -> DataFrame:
+    return parse_records(read_table(spark, tables_dir, "fiche_xml"), paths, where=where)
 
 
 def xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,26 +41,27 @@ def xml_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 32 published fiches columns of every keyed record, one row per occurrence."""
-    df = _parsed(spark, tables_dir, rec.paths_for(rec.FICHES_COLUMNS))
-    keyed = df.where(rec.record_key(F.col("fiche")).isNotNull())
+    keyed = _parsed(spark, tables_dir, rec.paths_for(rec.FICHES_COLUMNS),
+                    where=lambda f: rec.record_key(f).isNotNull())
     return keyed.select("record_id", "export_id", *rec.fiche_columns(F.col("fiche")))
 
 
 def keyless_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records dropped for lacking a usable key, with the children dropped along."""
-    df = _parsed(spark, tables_dir, ["NUMERO_FICHE", *CHILD_COUNTS.values()])
+    df = _parsed(spark, tables_dir, ["NUMERO_FICHE", *CHILD_COUNTS.values()],
+                 where=lambda f: rec.record_key(f).isNull())
     r = F.col("fiche")
     state = F.when(has_element(r, "NUMERO_FICHE"), F.lit("blank")).otherwise(F.lit("absent"))
-    return (df.where(rec.record_key(r).isNull())
+    return (df
             .select("record_id", "export_id", state.alias("key_state"),
                     *[count_elements(r, p).alias(n) for n, p in CHILD_COUNTS.items()]))
 
 
 def detail_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw key and seven raw, untrimmed detail texts of each record with a raw key."""
-    df = _parsed(spark, tables_dir, ["NUMERO_FICHE", *DETAIL_TAGS])
+    df = _parsed(spark, tables_dir, ["NUMERO_FICHE", *DETAIL_TAGS], where=lambda f: rec.raw_key(f).isNotNull())
     r = F.col("fiche")
-    return (df.withColumn("numero_fiche", rec.raw_key(r)).where(F.col("numero_fiche").isNotNull())
+    return (df.withColumn("numero_fiche", rec.raw_key(r))
             .select("record_id", "export_id", "numero_fiche",
                     *[raw_text(element(r, t)).alias(c) for c, t in zip(DETAIL_COLUMNS, DETAIL_TAGS)]))
 
@@ -120,7 +121,5 @@ def publications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nested values of each keyed record as published JSON text."""
     cols = ["voies_acces", "statistiques", "codes_rome", "correspondances", "publications_jo"]
-    df = _parsed(spark, tables_dir, rec.paths_for(cols))
-    r = F.col("fiche")
-    return (df.where(rec.record_key(r).isNotNull())
-            .select("record_id", *rec.fiche_columns(r, cols)))
+    df = _parsed(spark, tables_dir, rec.paths_for(cols), where=lambda f: rec.record_key(f).isNotNull())
+    return df.select("record_id", *rec.fiche_columns(F.col("fiche"), cols))

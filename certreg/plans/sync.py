@@ -163,8 +163,9 @@ def export_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered more than once within one export, and whether the copies are identical."""
-    df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"])
-    keyed = df.withColumn("numero_fiche", rec.record_key(F.col("fiche"))).where(F.col("numero_fiche").isNotNull())
+    df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"],
+                       where=lambda f: rec.record_key(f).isNotNull())
+    keyed = df.withColumn("numero_fiche", rec.record_key(F.col("fiche")))
     return (keyed.groupBy("export_id", "numero_fiche")
             .agg(F.count("*").alias("occurrences"),
                  (F.min("record_xml") == F.max("record_xml")).alias("identical"),
@@ -190,9 +191,9 @@ def export_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming keyed records split into keys already published and new keys."""
-    df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"])
-    keyed = df.select("record_id", "export_id", rec.record_key(F.col("fiche")).alias("numero_fiche")) \
-        .where(F.col("numero_fiche").isNotNull())
+    df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"],
+                       where=lambda f: rec.record_key(f).isNotNull())
+    keyed = df.select("record_id", "export_id", rec.record_key(F.col("fiche")).alias("numero_fiche"))
     known = read_table(spark, tables_dir, "stored_fiches").select("numero_fiche").distinct() \
         .withColumn("known", F.lit(True))
     return (keyed.join(known, "numero_fiche", "left")
@@ -206,11 +207,10 @@ DETAIL_TAGS = [c.upper() for c in DETAIL_COLUMNS]
 
 def raw_detail_rows(records: DataFrame) -> DataFrame:
     """Raw key and seven raw detail texts of records whose raw key is not null."""
-    df = parse_records(records, ["NUMERO_FICHE", *DETAIL_TAGS])
+    df = parse_records(records, ["NUMERO_FICHE", *DETAIL_TAGS], where=lambda f: rec.raw_key(f).isNotNull())
     r = F.col("fiche")
-    return (df.select("record_id", rec.raw_key(r).alias("numero_fiche"),
-                      *[raw_text(element(r, t)).alias(c) for c, t in zip(DETAIL_COLUMNS, DETAIL_TAGS)])
-            .where(F.col("numero_fiche").isNotNull()))
+    return df.select("record_id", rec.raw_key(r).alias("numero_fiche"),
+                     *[raw_text(element(r, t)).alias(c) for c, t in zip(DETAIL_COLUMNS, DETAIL_TAGS)])
 
 
 def enrich_fiches(stored_fiches: DataFrame, detail_rows: DataFrame) -> DataFrame:

@@ -32,11 +32,34 @@ def parse_fiche(xml: Column, paths: list[str] | None = None) -> Column:
     return F.from_xml(xml, fiche_schema(paths), XML_OPTIONS)
 
 
-def parse_records(df: DataFrame, paths: list[str] | None = None,
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A record table stored in few large row groups is scanned by few tasks; parsing is
+    far costlier than moving the text, so such a scan is redistributed.  A table that
+    already splits into enough partitions, as any large one does, is left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_records(df: DataFrame, paths: list[str] | None = None, where=None,
                   xml_col: str = "record_xml", out: str = "fiche") -> DataFrame:
-    """Add the parsed FICHE struct of each record as column ``out``."""
+    """Add the parsed FICHE struct of each record as column ``out``.
+
+    ``where`` (a function of the parsed struct column) keeps only matching records.
+    It is applied inside a generator, because a plain filter on a parsed field would be
+    pushed below the parse and make every record be parsed twice.
+    """
     use_case_sensitive_tags(df.sparkSession)
-    return df.withColumn(out, parse_fiche(F.col(xml_col), paths))
+    parsed = parse_fiche(F.col(xml_col), paths)
+    if where is None:
+        return spread(df).withColumn(out, parsed)
+    return spread(df).select("*", F.explode(F.filter(F.array(parsed), where)).alias(out))
 
 
 def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
