@@ -98,13 +98,14 @@ def cascade_delete(children: DataFrame, deleted_parents: DataFrame, key: str = "
 
 
 def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update_col: str,
-                   order: str = "row_id", delete_missing: bool = False, id_col: str = "id") -> DataFrame:
+                   order: str = "row_id", delete_missing: bool = False, id_col: str = "id",
+                   last_id: int | None = None) -> DataFrame:
     """Merge source rows into a child table with serial ids.
 
     Matched target rows take ``update_col`` from the last source row of their key.
     Source rows with an unknown key are all inserted (duplicates too), with ids
-    continuing after the largest target id in ``order``.  Stale target rows stay unless
-    ``delete_missing``.
+    continuing after the largest target id (or ``last_id``, the last id ever given, when
+    rows were removed before) in ``order``.  Stale target rows stay unless ``delete_missing``.
     """
     latest = latest_per_key(source, keys, order, [update_col]).withColumn("_hit", F.lit(True))
     j = target.alias("t").join(latest.alias("s"), _null_safe_on("t", "s", keys),
@@ -115,7 +116,7 @@ def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update
         for c in target.columns])
     new_rows = source.alias("s").join(target.select(*keys).alias("t"), _null_safe_on("s", "t", keys), "left_anti")
     # The largest existing id is a single value, read once on the driver.
-    max_id = target.agg(F.max(id_col)).first()[0] or 0
+    max_id = last_id if last_id is not None else (target.agg(F.max(id_col)).first()[0] or 0)
     numbered = running_offsets(new_rows.withColumn("_one", F.lit(1)).withColumn("_rank", F.lit(0)),
                                "_one", rank="_rank", order=order)
     inserted = numbered.select(*[

@@ -54,10 +54,11 @@ def partners_source(csv_partners: DataFrame) -> DataFrame:
     return src.withColumn("siret_partenaire", partner_siret_default(F.col("siret_partenaire")))
 
 
-def sync_partner_table(stored: DataFrame, csv_partners: DataFrame, delete_missing: bool = False) -> DataFrame:
+def sync_partner_table(stored: DataFrame, csv_partners: DataFrame, delete_missing: bool = False,
+                       last_id: int | None = None) -> DataFrame:
     keys = ["numero_fiche", "siret_partenaire", "nom_partenaire"]
     return merge.merge_children(stored, partners_source(csv_partners), keys, "habilitation_partenaire",
-                                delete_missing=delete_missing)
+                                delete_missing=delete_missing, last_id=last_id)
 
 
 def sync_block_table(stored: DataFrame, csv_blocks: DataFrame, delete_missing: bool = False) -> DataFrame:
@@ -110,10 +111,12 @@ def csv_sync_job(spark: SparkSession, tables_dir: str, store: SnapshotStore) ->
     fiches, deleted = sync_fiches(t["stored_fiches"], t["csv_fiches"])
     certifiers = merge.cascade_delete(t["stored_certificateurs"], deleted)
     partners = merge.cascade_delete(t["stored_partenaires"], deleted)
+    # Serial ids never go back: new partners continue after the last id given before the cascade.
+    last_partner_id = t["stored_partenaires"].agg(F.max("id")).first()[0] or 0
     tables = {
         "stored_fiches": fiches,
         "stored_certificateurs": sync_certifier_table(certifiers, t["csv_certificateurs"]),
-        "stored_partenaires": sync_partner_table(partners, t["csv_partenaires"]),
+        "stored_partenaires": sync_partner_table(partners, t["csv_partenaires"], last_id=last_partner_id),
         "stored_blocs": sync_block_table(t["stored_blocs"], t["csv_blocs"]),
     }
     version = store.publish(tables)
