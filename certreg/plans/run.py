@@ -10,9 +10,14 @@ from certreg.operators import catalog as cat
 from certreg.operators import records as rec
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Location of a table stored as ``<tables_dir>/<name>.parquet`` (a file or a folder)."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 class RunInputs:
@@ -27,6 +32,9 @@ class RunInputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def table_path(self, name: str) -> str:
+        return table_path(self.tables_dir, name)
+
     @cached_property
     def catalog(self) -> DataFrame:
         return self.table("export_catalog")

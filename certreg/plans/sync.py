@@ -278,17 +278,21 @@ def current_table(store: SnapshotStore, run: RunInputs, name: str) -> DataFrame:
 
 
 def bootstrap(store: SnapshotStore, run: RunInputs | None = None) -> list[tuple[str, bool]]:
-    """Publish each missing table: the folder's copy when given, else empty with its schema."""
-    created = []
-    missing = {}
+    """Register each missing table: the folder's copy by location when given, else empty."""
+    created, known, empty = [], {}, {}
     for name, schema in TABLE_SCHEMAS.items():
         if store.exists(name):
             created.append((name, False))
-            continue
-        missing[name] = run.table(name) if run is not None else store.spark.createDataFrame([], schema)
-        created.append((name, True))
-    if missing:
-        store.publish(missing)
+        elif run is not None:
+            known[name] = run.table_path(name)
+            created.append((name, False))
+        else:
+            empty[name] = store.spark.createDataFrame([], schema)
+            created.append((name, True))
+    if known:
+        store.register(known)
+    if empty:
+        store.publish(empty)
     return created
 
 

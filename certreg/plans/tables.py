@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from certreg.functions.text import row_bytes as row_bytes_expr
 from certreg.functions.text import siret_digits
 from certreg.operators import merge
-from certreg.plans.run import read_table
+from certreg.plans.run import read_table, table_path
 from certreg.schemas import EVOLVED_COLUMNS, FICHES_COLUMNS, TABLE_SCHEMAS
 from certreg.sinks.snapshot import SnapshotStore
 
@@ -123,7 +123,7 @@ def bootstrap_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
     existing = PUBLISHED if existing is None else existing
     known = [n for n in existing if not store.exists(n)]
     if known:
-        store.publish({n: read_table(spark, tables_dir, n) for n in known})
+        store.register({n: table_path(tables_dir, n) for n in known})
     created = []
     missing = {}
     for name, schema in TABLE_SCHEMAS.items():
@@ -134,8 +134,7 @@ def bootstrap_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
             created.append((name, True))
     if missing:
         store.publish(missing)
-    versions = store.versions()
-    frames = [spark.read.parquet(store.table_path(n, versions[n])).select(
+    frames = [store.read(n).select(
         F.lit(n).alias("table_name"), F.lit(c).alias("created"), F.count("*").alias("row_count"))
         for n, c in created]
     return _union(frames)

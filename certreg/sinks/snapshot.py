@@ -2,9 +2,10 @@
 
 Each table version is written under ``<root>/<table>/v=<version>``; nothing that a
 reader may be using is ever overwritten.  Once every table of a run is written, one
-commit row naming the version and its tables is appended to ``<root>/_commits``.  A
-reader takes, for each table, the highest committed version, so a failed or stopped
-run leaves the previous snapshot in place.  This assumes one writer per root.
+commit row naming the version, its tables and their locations is appended to
+``<root>/_commits``.  A reader takes, for each table, the highest committed version, so
+a failed or stopped run leaves the previous snapshot in place.  An existing table can be
+registered by location without copying it.  This assumes one writer per root.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("tables", T.ArrayType(T.StringType()), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("paths", T.MapType(T.StringType(), T.StringType()), True),
 ])
 
 
@@ -44,32 +46,51 @@ class SnapshotStore:
         except Exception:
             return None
 
-    def versions(self) -> dict[str, str]:
-        """Latest committed version of each table (one small row per commit is read)."""
+    def _latest(self) -> dict[str, tuple[str, str]]:
+        """Per table: latest committed version and its location (one small row per commit)."""
         commits = self._commits()
         if commits is None:
             return {}
-        rows = (commits.select("version", F.explode("tables").alias("t"))
-                .groupBy("t").agg(F.max("version").alias("v")).collect())
-        return {r.t: r.v for r in rows}
+        rows = (commits.select("version", "paths", F.explode("tables").alias("t"))
+                .groupBy("t").agg(F.max_by(F.struct("version", "paths"), "version").alias("c")).collect())
+        return {r.t: (r.c.version, (r.c.paths or {}).get(r.t) or self.table_path(r.t, r.c.version))
+                for r in rows}
+
+    def versions(self) -> dict[str, str]:
+        """Latest committed version of each table."""
+        return {t: v for t, (v, _) in self._latest().items()}
+
+    def location(self, name: str) -> str:
+        found = self._latest().get(name)
+        if found is None:
+            raise KeyError(f"no published version of {name!r} under {self.root}")
+        return found[1]
 
     def exists(self, name: str) -> bool:
-        return name in self.versions()
+        return name in self._latest()
 
     def read(self, name: str) -> DataFrame:
-        v = self.versions().get(name)
-        if v is None:
-            raise KeyError(f"no published version of {name!r} under {self.root}")
-        return self.spark.read.parquet(self.table_path(name, v))
+        return self.spark.read.parquet(self.location(name))
+
+    def _commit(self, version: str, paths: dict[str, str]) -> None:
+        commit = self.spark.createDataFrame(
+            [(version, list(paths), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), paths)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
         """Write every table, then commit them together; returns the version."""
         version = version or new_version()
+        paths = {}
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(name, version))
-        commit = self.spark.createDataFrame(
-            [(version, list(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+            paths[name] = self.table_path(name, version)
+            df.write.mode("overwrite").parquet(paths[name])
+        self._commit(version, paths)
+        return version
+
+    def register(self, locations: dict[str, str]) -> str:
+        """Commit existing Parquet tables by location, without copying them."""
+        version = new_version()
+        self._commit(version, dict(locations))
         return version
 
     def append(self, name: str, rows: DataFrame) -> str:
