@@ -42,14 +42,20 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b`` (undirected).
     """
-    e = _orient(edges)
+    nodes.select("node").distinct().write.mode("overwrite").parquet(f"{work_dir}/nodes")
+    nodes = spark.read.parquet(f"{work_dir}/nodes")
+    _orient(edges).write.mode("overwrite").parquet(f"{work_dir}/round=start")
+    e = spark.read.parquet(f"{work_dir}/round=start")
+    size = e.count()
     for i in range(max_rounds):
         path = f"{work_dir}/round={i:04d}"
         _small_star(_large_star(e)).write.mode("overwrite").parquet(path)
         nxt = spark.read.parquet(path)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        # Both are sets: equal sizes and no new edge mean nothing changed.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

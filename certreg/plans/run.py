@@ -23,11 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class RunInputs:
     """The records one sync run reads: latest export per register, in load order."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str,
-                 registers: list[tuple[str, str]] | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None,
+                 registers: list[tuple[str, str]] | None = None,
+                 records: DataFrame | None = None, exports: list[Row] | None = None):
+        """``records`` and ``exports`` replace the folder's record table and export choice,
+        for runs that read export files instead of the record table."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.registers = registers or cat.REGISTERS
+        self._records = records
+        self._exports = exports
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -41,10 +46,12 @@ class RunInputs:
 
     @cached_property
     def fiche_xml(self) -> DataFrame:
-        return self.table("fiche_xml")
+        return self._records if self._records is not None else self.table("fiche_xml")
 
     @cached_property
     def exports(self) -> list[Row]:
+        if self._exports is not None:
+            return self._exports
         return cat.resolve_exports(self.catalog, self.registers)
 
     def export_id(self, register: str = "RNCP") -> int:

@@ -20,7 +20,7 @@ from certreg.operators import merge
 from certreg.operators import records as rec
 from certreg.plans.run import RunInputs, read_table
 from certreg.schemas import DETAIL_COLUMNS, FICHES_COLUMNS, SYNC_STATUS_SCHEMA, TABLE_SCHEMAS
-from certreg.sinks.snapshot import SnapshotStore
+from certreg.sinks.snapshot import SnapshotStore, new_version
 from certreg.sources.xml import parse_records
 
 # Label written to the run log for syncs from the public register exports.
@@ -296,8 +296,8 @@ def bootstrap(store: SnapshotStore, run: RunInputs | None = None) -> list[tuple[
     return created
 
 
-def full_sync(spark: SparkSession, tables_dir: str, store: SnapshotStore,
-              clock=lambda: datetime.now(timezone.utc)) -> DataFrame:
+def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
+              clock=lambda: datetime.now(timezone.utc), run: RunInputs | None = None) -> DataFrame:
     """Scheduled sync: latest exports → upserted fiches, rebuilt children, one run-log row.
 
     The run's records are parsed once and written as a staging table next to the
@@ -305,11 +305,11 @@ def full_sync(spark: SparkSession, tables_dir: str, store: SnapshotStore,
     run-log row is appended only after publication.
     """
     started = time.monotonic()
-    run = RunInputs(spark, tables_dir)
-    bootstrap(store, run)
+    run = run or RunInputs(spark, tables_dir)
+    bootstrap(store, run if run.tables_dir else None)
     keyed = run.keyed(ALL_RUN_PATHS)
     normalized = keyed.select("reg_rank", "record_id", "export_id", "numero_fiche", "fiche")
-    staging = f"{store.root}/_staging/{int(time.time() * 1000)}"
+    staging = f"{store.root}/_staging/{new_version()}"
     normalized.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 

@@ -94,3 +94,18 @@ def test_catalog_pages(spark, scratch):
     rows = sorted((r.resource_pos, r.title, r.url, r.created_at)
                   for r in archive.read_catalog_pages(spark, scratch).collect())
     assert rows == [(0, "export-fiches-rncp-v4-1-2025-01-02.zip", "u0", "2025-01-02T03:00"), (1, "", "u1", "")]
+
+
+def test_file_profile_and_sync_from_files(spark, scratch):
+    from certreg.plans import files
+
+    rncp = _write(os.path.join(scratch, "rncp.xml"), GOLDEN_EXPORT)
+    rs_body = "<FICHE><NUMERO_FICHE>RS7</NUMERO_FICHE><PARTENAIRES><PARTENAIRE/></PARTENAIRES></FICHE>"
+    rs = _write(os.path.join(scratch, "rs.xml"), f"<FICHES>{rs_body}</FICHES>")
+    prof = {r.path: (r.root_tag, r.version_flux, r.records) for r in files.export_file_profile(spark, [rncp, rs]).collect()}
+    assert prof == {rncp: ("FICHES", "4.1", 3), rs: ("FICHES", "Unknown", 1)}
+    row = files.sync_files(spark, rncp, rs, os.path.join(scratch, "pub")).first()
+    assert (row.fiches, row.certificateurs, row.partenaires, row.blocs) == (3, 2, 4, 1)
+    cut = _write(os.path.join(scratch, "cut.xml"), GOLDEN_EXPORT[:-12])
+    with pytest.raises(files.IncompleteExportError):
+        files.sync_files(spark, cut, rs, os.path.join(scratch, "pub2"))
