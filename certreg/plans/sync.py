@@ -161,6 +161,32 @@ def export_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("register", "numero_fiche", changed_columns("b", "a", NON_KEY_COLUMNS).alias("changed_columns"))
 
 
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register: keys added, removed, changed and unchanged from the previous export to the latest.
+
+    Each export counts a key's last occurrence, with fields as flattened for publication.
+    """
+    run = RunInputs(spark, tables_dir)
+    previous = cat.resolve_exports(run.catalog, run.registers, previous=True)
+    paths = rec.paths_for(FICHES_COLUMNS)
+
+    def last_rows(exports) -> DataFrame:
+        keyed = rec.keyed_records(rec.run_records(run.fiche_xml, exports), paths)
+        flat = keyed.select("register", "record_id", *rec.fiche_columns(F.col("fiche")))
+        return (flat.groupBy("register", "numero_fiche")
+                .agg(F.max_by(F.struct(*NON_KEY_COLUMNS), "record_id").alias("r"))
+                .select("register", "numero_fiche", "r.*").withColumn("_here", F.lit(True)))
+
+    a, b = last_rows(run.exports), last_rows(previous)
+    j = b.alias("b").join(a.alias("a"), ["register", "numero_fiche"], "full_outer")
+    in_a, in_b = F.col("a._here").isNotNull(), F.col("b._here").isNotNull()
+    changed = F.size(changed_columns("b", "a", NON_KEY_COLUMNS)) > 0
+    kind = (F.when(~in_b, "added").when(~in_a, "removed").when(changed, "changed").otherwise("unchanged"))
+    counts = j.groupBy("register").agg(*[F.count(F.when(kind == k, 1)).alias(k)
+                                         for k in ["added", "removed", "changed", "unchanged"]])
+    return counts
+
+
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered more than once within one export, and whether the copies are identical."""
     df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"],

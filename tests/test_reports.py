@@ -287,3 +287,27 @@ def test_snapshot_diff_labels(spark, folder, current):
         else:
             assert change in ("updated", "unchanged") and (change == "updated") == bool(cols)
     assert set(diff) == old | run_keys
+
+
+def test_export_changes(spark, folder):
+    from certreg.operators import catalog as cat
+    run = RunInputs(spark, folder)
+    prev = {r.register: r.resource_pos for r in cat.resolve_exports(run.catalog, previous=True)}
+    latest = {r.register: r.resource_pos for r in run.exports}
+    df = pd.read_parquet(os.path.join(folder, "fiche_xml.parquet")).sort_values("record_id")
+
+    def last(eid):
+        out = {}
+        for r in df[df.export_id == eid].itertuples():
+            el = X.parse(r.record_xml)
+            k = X.clean(el, "NUMERO_FICHE")
+            if k:
+                out[k] = X.flatten(el)
+        return out
+
+    got = {r.register: (r.added, r.removed, r.changed, r.unchanged) for r in sync.export_changes(spark, folder).collect()}
+    for reg in latest:
+        a, b = last(latest[reg]), last(prev[reg])
+        both = set(a) & set(b)
+        changed = sum(1 for k in both if a[k] != b[k])
+        assert got[reg] == (len(set(a) - set(b)), len(set(b) - set(a)), changed, len(both) - changed)
