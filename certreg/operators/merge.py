@@ -64,7 +64,7 @@ def coalesce_merge(rows: DataFrame, keys: list[str], order: list[str],
 
 def split_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose key exists in ``table`` and rows whose key does not (null-safe)."""
-    ref = table.select(*keys)
+    ref = table.select(*keys).distinct()
     cond = _null_safe_on("r", "k", keys)
     return (rows.alias("r").join(ref.alias("k"), cond, "left_semi"),
             rows.alias("r").join(ref.alias("k"), cond, "left_anti"))
@@ -74,21 +74,19 @@ def mirror(target: DataFrame, source: DataFrame, keys: list[str], update_cols: l
     """Make ``target`` follow ``source`` (one row per key): delete missing keys, update
     ``update_cols`` of matched rows (nulls too), insert new keys with other columns null.
 
-    Returns (result, deleted target rows).
+    Matched rows come from an inner join, which AQE can split on either side when one
+    key is hot; new and deleted keys come from anti joins against distinct keys, which
+    combine map-side.  Returns (result, deleted target rows).
     """
-    s = source.select(*keys, *update_cols).withColumn("_in_source", F.lit(True))
-    t = target.withColumn("_in_target", F.lit(True))
     cond = _null_safe_on("s", "t", keys)
-    j = s.alias("s").join(t.alias("t"), cond, "left")
-    matched = F.col("t._in_target").isNotNull()
-    out = []
-    for c in target.columns:
-        if c in keys or c in update_cols:
-            out.append(F.col(f"s.{c}").alias(c))
-        else:
-            out.append(F.when(matched, F.col(f"t.{c}")).alias(c))
-    deleted = t.alias("t").join(s.alias("s"), cond, "left_anti").drop("_in_target")
-    return j.select(*out), deleted
+    matched = source.alias("s").join(target.alias("t"), cond, "inner").select(*[
+        (F.col(f"s.{c}") if c in keys or c in update_cols else F.col(f"t.{c}")).alias(c) for c in target.columns])
+    target_keys = target.select(*keys).distinct()
+    new = source.alias("s").join(target_keys.alias("t"), cond, "left_anti").select(*[
+        (F.col(c) if c in keys or c in update_cols else F.lit(None).cast(f.dataType)).alias(c)
+        for c, f in zip(target.columns, target.schema)])
+    deleted = target.alias("t").join(source.select(*keys).alias("s"), _null_safe_on("t", "s", keys), "left_anti")
+    return matched.unionByName(new), deleted
 
 
 def cascade_delete(children: DataFrame, deleted_parents: DataFrame, key: str = "numero_fiche") -> DataFrame:
@@ -114,7 +112,8 @@ def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update
     updated = j.select(*[
         (F.when(hit, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c == update_col else F.col(f"t.{c}")).alias(c)
         for c in target.columns])
-    new_rows = source.alias("s").join(target.select(*keys).alias("t"), _null_safe_on("s", "t", keys), "left_anti")
+    new_rows = source.alias("s").join(target.select(*keys).distinct().alias("t"), _null_safe_on("s", "t", keys),
+                                      "left_anti")
     # The largest existing id is a single value, read once on the driver.
     max_id = last_id if last_id is not None else (target.agg(F.max(id_col)).first()[0] or 0)
     numbered = running_offsets(new_rows.withColumn("_one", F.lit(1)).withColumn("_rank", F.lit(0)),
