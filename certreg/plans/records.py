@@ -43,7 +43,9 @@ def flatten_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 32 published fiches columns of every keyed record, one row per occurrence."""
     keyed = _parsed(spark, tables_dir, rec.paths_for(rec.FICHES_COLUMNS),
                     where=lambda f: rec.record_key(f).isNotNull())
-    return keyed.select("record_id", "export_id", *rec.fiche_columns(F.col("fiche")))
+    # Record order of the flattened tuple: id_fiche comes before the key.
+    order = ["id_fiche", "numero_fiche"] + [c for c in rec.FICHES_COLUMNS if c not in ("id_fiche", "numero_fiche")]
+    return keyed.select("record_id", "export_id", *rec.fiche_columns(F.col("fiche"), order))
 
 
 def keyless_records(spark: SparkSession, tables_dir: str) -> DataFrame:
