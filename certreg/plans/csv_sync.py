@@ -128,7 +128,7 @@ def csv_sync_job(spark: SparkSession, tables_dir: str, store: SnapshotStore) ->
     return out
 
 
-# Reference SQL (DuckDB) stating what the CSV merges return, for tests.
+# DuckDB SQL stating what the CSV merges return, for tests.
 def _sql_tokens(col: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
     return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"

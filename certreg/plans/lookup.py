@@ -95,7 +95,7 @@ def export_for_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.export_for_date(read_table(spark, tables_dir, "export_catalog"))
 
 
-# Reference SQL (DuckDB) stating what the catalog views return, for tests.
+# DuckDB SQL stating what the catalog views return, for tests.
 CATALOG_SCAN_SQL = """
 SELECT resource_pos, coalesce(title, '') AS title, coalesce(url, '') AS url,
        coalesce(created_at, '') AS created_at

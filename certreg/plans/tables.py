@@ -152,7 +152,7 @@ def truncate_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
         F.lit(len(df.columns)).alias("column_count")) for n, df in inputs.items()])
 
 
-# Reference SQL (DuckDB) stating what the table audits return, for tests.
+# DuckDB SQL stating what the table audits return, for tests.
 TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in PUBLISHED)
 

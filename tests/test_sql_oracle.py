@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same tables."""
+"""Queries compared with SQL that states their result, run by DuckDB over the same tables."""
 
 import glob
 import math
