@@ -36,6 +36,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, tuple[str, str]] | None = None
 
     def table_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"
@@ -47,14 +48,18 @@ class SnapshotStore:
             return None
 
     def _latest(self) -> dict[str, tuple[str, str]]:
-        """Per table: latest committed version and its location (one small row per commit)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        rows = (commits.select("version", "paths", F.explode("tables").alias("t"))
+        """Per table: latest committed version and its location (one small row per commit).
+
+        Read once and refreshed by this store's own commits (one writer per root).
+        """
+        if self._known is None:
+            commits = self._commits()
+            rows = [] if commits is None else (
+                commits.select("version", "paths", F.explode("tables").alias("t"))
                 .groupBy("t").agg(F.max_by(F.struct("version", "paths"), "version").alias("c")).collect())
-        return {r.t: (r.c.version, (r.c.paths or {}).get(r.t) or self.table_path(r.t, r.c.version))
-                for r in rows}
+            self._known = {r.t: (r.c.version, (r.c.paths or {}).get(r.t) or self.table_path(r.t, r.c.version))
+                           for r in rows}
+        return self._known
 
     def versions(self) -> dict[str, str]:
         """Latest committed version of each table."""
@@ -76,6 +81,9 @@ class SnapshotStore:
         commit = self.spark.createDataFrame(
             [(version, list(paths), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), paths)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        known = self._latest()
+        for name, path in paths.items():
+            known[name] = (version, path)
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
         """Write every table, then commit them together; returns the version."""

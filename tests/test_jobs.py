@@ -56,7 +56,8 @@ def test_a_failed_run_leaves_the_snapshot(spark, sf001, scratch):
                           records.withColumn("record_xml", cut))
     with pytest.raises(Exception):
         sync.full_sync(spark, broken, store)
-    assert store.versions() == published
+    # A fresh reader of the same folder sees the snapshot as it was.
+    assert SnapshotStore(spark, store.root).versions() == published
 
 
 def test_enrichment_job(spark, sf001, scratch):
