@@ -352,7 +352,7 @@ def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
     duration = int(time.monotonic() - started)
     log = store.read("sync_status")
     next_id = (log.agg(F.max("id")).first()[0] or 0) + 1
-    now = clock().replace(tzinfo=None)
+    now = clock()
     row = spark.createDataFrame([(next_id, now, totals.fiches, totals.certificateurs, totals.partenaires,
                                   totals.blocs, duration, SYNC_SOURCE)], SYNC_STATUS_SCHEMA)
     store.append("sync_status", row)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.functions.text import row_bytes as row_bytes_expr
@@ -80,20 +80,25 @@ def siret_prefix_search(spark: SparkSession, tables_dir: str, prefix: str = "900
             .select("id", "numero_fiche", "nom_partenaire", "siret_partenaire", "siret_digits"))
 
 
+def utc_wall_clock(ts: str) -> Column:
+    """The timestamp shifted so that formatting it in the session time zone shows UTC."""
+    return F.to_utc_timestamp(F.col(ts), F.current_timezone())
+
+
 def sync_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly summary of the run log."""
+    """Monthly summary of the run log (months in UTC)."""
     log = read_table(spark, tables_dir, "sync_status")
-    return (log.groupBy(F.date_format("synced_at", "yyyy-MM").alias("month"))
+    return (log.groupBy(F.date_format(utc_wall_clock("synced_at"), "yyyy-MM").alias("month"))
             .agg(F.count("*").alias("runs"), F.avg("duration_seconds").cast("double").alias("avg_duration_seconds"),
                  F.max("fiches").alias("max_fiches"), F.max("synced_at").alias("last_synced_at")))
 
 
 def missed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Morning and evening sync slots without any run-log row, between the first and last run."""
-    log = read_table(spark, tables_dir, "sync_status")
-    slot = F.when(F.hour("synced_at") < 12, "morning").otherwise("evening")
-    filled = log.select(F.to_date("synced_at").alias("day"), slot.alias("slot")).distinct()
-    bounds = log.agg(F.min(F.to_date("synced_at")).alias("lo"), F.max(F.to_date("synced_at")).alias("hi"))
+    log = read_table(spark, tables_dir, "sync_status").select(utc_wall_clock("synced_at").alias("t"))
+    slot = F.when(F.hour("t") < 12, "morning").otherwise("evening")
+    filled = log.select(F.to_date("t").alias("day"), slot.alias("slot")).distinct()
+    bounds = log.agg(F.min(F.to_date("t")).alias("lo"), F.max(F.to_date("t")).alias("hi"))
     # One row per calendar day of the log's span, generated from its two bounds.
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     slots = days.select("day", F.explode(F.array(F.lit("morning"), F.lit("evening"))).alias("slot"))
