@@ -7,6 +7,10 @@ equi-join on those prefix words only, filtered by the size bound
 ``t * |A| <= |B| <= |A| / t``.  Candidates are then verified exactly, so no qualifying
 pair is missed and none is returned wrongly.  Frequent words, which would create large
 join groups, fall at the end of the order and rarely enter a prefix.
+
+Documents with identical word sets (copies) are collapsed to one set before the join,
+so a set held by many documents is compared once; its documents' pairs (similarity 1)
+and their pairs with similar sets are expanded only for the output.
 """
 
 from __future__ import annotations
@@ -28,8 +32,25 @@ def word_set(text: Column) -> Column:
 
 def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, id_col: str = "id", set_col: str = "words") -> DataFrame:
     """Pairs (id_a < id_b) of documents whose word-set Jaccard similarity is >= threshold."""
-    d = docs.select(F.col(id_col).alias("id"), F.col(set_col).alias("words")) \
-        .where(F.size("words") > 0).withColumn("n", F.size("words"))
+    d = (docs.select(F.col(id_col).alias("doc"), F.array_sort(F.col(set_col)).alias("words"))
+         .where(F.size("words") > 0)
+         .withColumn("set_id", F.sha2(F.to_json("words"), 256)))
+    sets = d.select(F.col("set_id").alias("id"), "words").dropDuplicates(["id"])
+    docs_by_set = d.select("doc", "set_id")
+    set_pairs = _set_pairs(sets, threshold)
+    a = docs_by_set.select(F.col("doc").alias("doc_a"), F.col("set_id").alias("id_a"))
+    b = docs_by_set.select(F.col("doc").alias("doc_b"), F.col("set_id").alias("id_b"))
+    both = (set_pairs.unionByName(set_pairs.select(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"),
+                                                   "similarity"))
+            .unionByName(sets.select(F.col("id").alias("id_a"), F.col("id").alias("id_b"),
+                                     F.lit(1.0).alias("similarity"))))
+    pairs = both.join(a, "id_a").join(b, "id_b").where(F.col("doc_a") < F.col("doc_b"))
+    return pairs.select(F.col("doc_a").alias("id_a"), F.col("doc_b").alias("id_b"), "similarity")
+
+
+def _set_pairs(d: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (id_a < id_b) of distinct word sets with Jaccard similarity >= threshold."""
+    d = d.withColumn("n", F.size("words"))
     tokens = d.select("id", "n", F.explode("words").alias("w"))
     freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
     ranked = tokens.join(freq, "w").withColumn(

@@ -6,6 +6,7 @@ import os
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 import xml_oracle as X
@@ -311,3 +312,19 @@ def test_export_changes(spark, folder):
         both = set(a) & set(b)
         changed = sum(1 for k in both if a[k] != b[k])
         assert got[reg] == (len(set(a) - set(b)), len(set(b) - set(a)), changed, len(both) - changed)
+
+
+def test_jaccard_pairs_with_many_copies(spark):
+    from certreg.operators.similarity import jaccard_pairs, word_set
+    # Made-up titles: a block of identical copies, near copies and unrelated ones.
+    titles = ([("c%03d" % i, "Gestion de la paie") for i in range(40)]
+              + [("n1", "gestion de la PAIE avancee"), ("n2", "Gestion  de la paie"), ("u1", "Cuisine")])
+    df = spark.createDataFrame(titles, "id string, t string").select("id", word_set(F.col("t")).alias("words"))
+    got = {(r.id_a, r.id_b): r.similarity for r in jaccard_pairs(df, 0.8).collect()}
+    words = {i: set(t.lower().split()) for i, t in titles}
+    want = {}
+    for a, b in itertools.combinations(sorted(words), 2):
+        j = len(words[a] & words[b]) / len(words[a] | words[b])
+        if j >= 0.8:
+            want[(a, b)] = j
+    assert set(got) == set(want) and all(abs(got[p] - want[p]) < 1e-12 for p in want)
