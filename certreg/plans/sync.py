@@ -140,25 +140,33 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("numero_fiche", change.alias("change"), cols.alias("changed_columns"))
 
 
-def export_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys present in the previous and latest export of a register, with changed columns."""
+def _latest_and_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (register, key): its last occurrence in the latest export (``a``) and in the
+    previous one (``b``), each null when absent, plus presence flags.
+
+    Both exports of every register are read in one scan, parsed once and reduced in one
+    aggregation, with no self-join.
+    """
     run = RunInputs(spark, tables_dir)
     latest = run.exports
-    previous = cat.resolve_exports(run.catalog, run.registers, previous=True)
-    paths = rec.paths_for(FICHES_COLUMNS)
+    previous = [p for p in cat.resolve_exports(run.catalog, run.registers, previous=True)
+                if any(p.register == x.register for x in latest)]
+    latest_ids = [e.resource_pos for e in latest]
+    keyed = rec.keyed_records(rec.run_records(run.fiche_xml, latest + previous), rec.paths_for(FICHES_COLUMNS))
+    is_latest = F.col("export_id").isin(latest_ids)
+    flat = keyed.select("register", is_latest.alias("is_latest"), "record_id", *rec.fiche_columns(F.col("fiche")))
+    row = F.struct(*NON_KEY_COLUMNS)
+    return (flat.groupBy("register", "numero_fiche")
+            .agg(F.max_by(row, F.when(F.col("is_latest"), F.col("record_id"))).alias("a"),
+                 F.max_by(row, F.when(~F.col("is_latest"), F.col("record_id"))).alias("b"),
+                 F.max(F.col("is_latest").cast("int")).alias("in_a"),
+                 F.max((~F.col("is_latest")).cast("int")).alias("in_b")))
 
-    def last_rows(exports) -> DataFrame:
-        keyed = rec.keyed_records(rec.run_records(run.fiche_xml, exports), paths)
-        flat = keyed.select("register", "record_id", *rec.fiche_columns(F.col("fiche")))
-        return (flat.groupBy("register", "numero_fiche")
-                .agg(F.max_by(F.struct(*NON_KEY_COLUMNS), "record_id").alias("r"))
-                .select("register", "numero_fiche", "r.*"))
 
-    # Each register's previous export keeps that register's name and rank.
-    prev = [p for p in previous if any(p.register == x.register for x in latest)]
-    a, b = last_rows(latest), last_rows(prev)
-    j = b.alias("b").join(a.alias("a"), ["register", "numero_fiche"])
-    return j.select("register", "numero_fiche", changed_columns("b", "a", NON_KEY_COLUMNS).alias("changed_columns"))
+def export_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys present in the previous and latest export of a register, with changed columns."""
+    rows = _latest_and_previous(spark, tables_dir).where((F.col("in_a") == 1) & (F.col("in_b") == 1))
+    return rows.select("register", "numero_fiche", changed_columns("b", "a", NON_KEY_COLUMNS).alias("changed_columns"))
 
 
 def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,25 +174,12 @@ def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each export counts a key's last occurrence, with fields as flattened for publication.
     """
-    run = RunInputs(spark, tables_dir)
-    previous = cat.resolve_exports(run.catalog, run.registers, previous=True)
-    paths = rec.paths_for(FICHES_COLUMNS)
-
-    def last_rows(exports) -> DataFrame:
-        keyed = rec.keyed_records(rec.run_records(run.fiche_xml, exports), paths)
-        flat = keyed.select("register", "record_id", *rec.fiche_columns(F.col("fiche")))
-        return (flat.groupBy("register", "numero_fiche")
-                .agg(F.max_by(F.struct(*NON_KEY_COLUMNS), "record_id").alias("r"))
-                .select("register", "numero_fiche", "r.*").withColumn("_here", F.lit(True)))
-
-    a, b = last_rows(run.exports), last_rows(previous)
-    j = b.alias("b").join(a.alias("a"), ["register", "numero_fiche"], "full_outer")
-    in_a, in_b = F.col("a._here").isNotNull(), F.col("b._here").isNotNull()
+    rows = _latest_and_previous(spark, tables_dir)
+    in_a, in_b = F.col("in_a") == 1, F.col("in_b") == 1
     changed = F.size(changed_columns("b", "a", NON_KEY_COLUMNS)) > 0
     kind = (F.when(~in_b, "added").when(~in_a, "removed").when(changed, "changed").otherwise("unchanged"))
-    counts = j.groupBy("register").agg(*[F.count(F.when(kind == k, 1)).alias(k)
-                                         for k in ["added", "removed", "changed", "unchanged"]])
-    return counts
+    return rows.groupBy("register").agg(*[F.count(F.when(kind == k, 1)).alias(k)
+                                          for k in ["added", "removed", "changed", "unchanged"]])
 
 
 def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -307,11 +307,17 @@ def test_export_changes(spark, folder):
         return out
 
     got = {r.register: (r.added, r.removed, r.changed, r.unchanged) for r in sync.export_changes(spark, folder).collect()}
+    delta = {(r.register, r.numero_fiche): r.changed_columns for r in sync.export_delta(spark, folder).collect()}
+    want_delta = {}
     for reg in latest:
         a, b = last(latest[reg]), last(prev[reg])
         both = set(a) & set(b)
         changed = sum(1 for k in both if a[k] != b[k])
         assert got[reg] == (len(set(a) - set(b)), len(set(b) - set(a)), changed, len(both) - changed)
+        for k in both:
+            want_delta[(reg, k)] = [c for c in a[k] if c != "numero_fiche" and a[k][c] != b[k][c]]
+    from certreg.schemas import FICHES_COLUMNS
+    assert {k: v for k, v in delta.items()} == {k: sorted(v, key=FICHES_COLUMNS.index) for k, v in want_delta.items()}
 
 
 def test_jaccard_pairs_with_many_copies(spark):
