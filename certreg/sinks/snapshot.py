@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,12 +87,20 @@ class SnapshotStore:
             known[name] = (version, path)
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
-        """Write every table, then commit them together; returns the version."""
+        """Write every table, then commit them together; returns the version.
+
+        The tables are written as concurrent Spark jobs, so small writes share the
+        executors; the commit follows only when every write has succeeded.
+        """
         version = version or new_version()
-        paths = {}
-        for name, df in tables.items():
-            paths[name] = self.table_path(name, version)
-            df.write.mode("overwrite").parquet(paths[name])
+        paths = {name: self.table_path(name, version) for name in tables}
+
+        def write(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(paths[name])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+            for f in [pool.submit(write, n) for n in tables]:
+                f.result()
         self._commit(version, paths)
         return version
 
