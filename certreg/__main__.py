@@ -1,10 +1,10 @@
 """Run one query or job over a folder of tables.
 
     python -m certreg level_summary --tables /data/register
-    python -m certreg full_sync --tables /data/register --out /shared/run-log-row.parquet
+    python -m certreg full_sync --tables /data/register --conf spark.checkpoint.dir=/shared/work
 
 Jobs that publish tables need ``spark.checkpoint.dir`` set to a folder shared by the
-cluster (for example with ``spark-submit --conf spark.checkpoint.dir=...``).
+cluster (``--conf spark.checkpoint.dir=...``).
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ def main() -> None:
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     ap.add_argument("--out", help="write the result here as Parquet instead of showing it")
     ap.add_argument("--master", help="Spark master, when not set by spark-submit")
+    ap.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                    help="Spark setting, for example spark.checkpoint.dir=/shared/work")
     args = ap.parse_args()
-    spark = build_session(args.master)
+    spark = build_session(args.master, extra=dict(c.split("=", 1) for c in args.conf))
     df = find(args.query)(spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
