@@ -334,3 +334,30 @@ def test_jaccard_pairs_with_many_copies(spark):
         if j >= 0.8:
             want[(a, b)] = j
     assert set(got) == set(want) and all(abs(got[p] - want[p]) < 1e-12 for p in want)
+
+
+def test_enrich_details_and_key_exists(spark, folder):
+    run = RunInputs(spark, folder)
+    eid = run.export_id("RNCP")
+    df = pd.read_parquet(os.path.join(folder, "fiche_xml.parquet")).sort_values("record_id")
+    stored = pd.read_parquet(os.path.join(folder, "stored_fiches.parquet"))
+    last = {}
+    for r in df[df.export_id == eid].itertuples():
+        el = X.parse(r.record_xml)
+        key = X.raw(el, "NUMERO_FICHE")
+        if key is not None:
+            last[key] = [X.raw(el, t) for t in X.DETAILS]
+    cols = [t.lower() for t in X.DETAILS]
+    want = {}
+    for r in stored.itertuples():
+        old = [getattr(r, c) for c in cols]
+        want[r.numero_fiche] = tuple(last.get(r.numero_fiche, [None if v is None else v for v in old]))
+    got = {r.numero_fiche: tuple(r[1:]) for r in sync.enrich_details(spark, folder).collect()}
+    assert got == want
+    known = set(stored.numero_fiche)
+    want_known = {}
+    for r in df.itertuples():
+        key = X.clean(X.parse(r.record_xml), "NUMERO_FICHE")
+        if key is not None:
+            want_known[r.record_id] = (key, key in known)
+    assert {r.record_id: (r.numero_fiche, r.known) for r in sync.key_exists(spark, folder).collect()} == want_known
