@@ -16,7 +16,7 @@ from certreg.operators import records as rec
 from certreg.operators.graph import connected_components
 from certreg.operators.similarity import jaccard_pairs, word_set
 from certreg.plans.run import RunInputs, read_table
-from certreg.session import new_run_dir
+from certreg.session import materialize, new_run_dir
 
 
 def _active() -> Column:
@@ -59,19 +59,19 @@ def register_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def certifier_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per certifier SIRET: current records, active ones and its most frequent name."""
+    """Per certifier SIRET: current records, active ones and its most frequent name.
+
+    A current record holds at most one row per SIRET, so counting rows per (SIRET, name)
+    and summing per SIRET gives distinct records; one chain of aggregations, one parse.
+    """
     cur = _current(spark, tables_dir, ["actif"], rec.CERTIFIER_PATHS)
-    rows = cur.select("numero_fiche", "actif", F.explode(rec.certifier_entries(F.col("fiche"))).alias("c"))
-    rows = rows.select("numero_fiche", "actif", "c.siret_certificateur", "c.nom_certificateur")
-    counts = (rows.groupBy("siret_certificateur")
-              .agg(F.count_distinct("numero_fiche").alias("records"),
-                   F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records")))
-    names = (rows.where(F.col("nom_certificateur").isNotNull())
-             .groupBy("siret_certificateur", "nom_certificateur").agg(F.count("*").alias("n"))
-             .groupBy("siret_certificateur")
-             .agg(F.min_by("nom_certificateur", F.struct(-F.col("n"), F.col("nom_certificateur")))
-                  .alias("nom_certificateur")))
-    return counts.join(names, "siret_certificateur", "left")
+    rows = cur.select("actif", F.explode(rec.certifier_entries(F.col("fiche"))).alias("c"))
+    by_name = (rows.groupBy("c.siret_certificateur", "c.nom_certificateur")
+               .agg(F.count("*").alias("n"), _count_if(_active()).alias("a")))
+    named = F.when(F.col("nom_certificateur").isNotNull(), F.struct(-F.col("n"), F.col("nom_certificateur")))
+    return (by_name.groupBy("siret_certificateur")
+            .agg(F.sum("n").cast("long").alias("records"), F.sum("a").cast("long").alias("active_records"),
+                 F.min_by("nom_certificateur", named).alias("nom_certificateur")))
 
 
 def partner_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def top_partners(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
 def rome_code_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per occupation code: records listing it, active ones, usual label, record numbers."""
     cur = _current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["codes_rome"])
-    e = cur.select("numero_fiche", "actif", F.inline(nested.rome_codes(F.col("fiche"))))
+    # The entries feed two aggregations; they are written once so that records are parsed once.
+    e = materialize(cur.select("numero_fiche", "actif", F.inline(nested.rome_codes(F.col("fiche")))), "rome_entries")
     counts = (e.groupBy("code")
               .agg(F.count_distinct("numero_fiche").alias("records"),
                    F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records"),
@@ -172,7 +173,8 @@ def route_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broken_equivalences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared equivalences whose target is not a current record."""
     cur = _current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"])
-    edges = cur.select("numero_fiche", F.explode(nested.equivalences(F.col("fiche"))).alias("target"))
+    cur = materialize(cur.select("numero_fiche", nested.equivalences(F.col("fiche")).alias("targets")), "equivalences")
+    edges = cur.select("numero_fiche", F.explode("targets").alias("target"))
     keys = cur.select(F.col("numero_fiche").alias("target"))
     return (edges.where(F.col("target") != F.col("numero_fiche"))
             .join(keys, "target", "left_anti").select("numero_fiche", "target").distinct())
@@ -225,20 +227,19 @@ def csv_xml_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_partners_per_level(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per European level: exact current records and estimated distinct partner SIRETs."""
+    """Per European level: exact current records and estimated distinct partner SIRETs.
+
+    Records keep one row even without partners (explode_outer), so both figures come
+    from one aggregation over one parse.
+    """
     cur = _current(spark, tables_dir, ["nomenclature_europe_niveau"], rec.PARTNER_PATHS)
     digits = F.transform(F.filter(rec.partner_entries(F.col("fiche")),
                                   lambda p: p.siret_partenaire.isNotNull()),
                          lambda p: siret_digits(p.siret_partenaire))
-    levels = cur.select("nomenclature_europe_niveau", digits.alias("d"))
-    records = levels.groupBy("nomenclature_europe_niveau").agg(F.count("*").alias("records"))
-    distinct = (levels.select("nomenclature_europe_niveau", F.explode("d").alias("siret_digits"))
-                .groupBy("nomenclature_europe_niveau")
-                .agg(F.approx_count_distinct("siret_digits", rsd).alias("n")))
-    joined = records.join(distinct, records["nomenclature_europe_niveau"].eqNullSafe(
-        distinct["nomenclature_europe_niveau"]), "left")
-    return joined.select(records["nomenclature_europe_niveau"], "records",
-                         F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_partners"))
+    rows = cur.select("nomenclature_europe_niveau", "numero_fiche", F.explode_outer(digits).alias("siret_digits"))
+    return (rows.groupBy("nomenclature_europe_niveau")
+            .agg(F.count_distinct("numero_fiche").alias("records"),
+                 F.approx_count_distinct("siret_digits", rsd).cast("double").alias("distinct_partners")))
 
 
 def detail_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -257,8 +258,8 @@ def detail_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 def equivalence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of transitively equivalent record numbers, with the smallest as class name."""
     cur = _current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"])
-    edges = cur.select(F.col("numero_fiche").alias("a"),
-                       F.explode(nested.equivalences(F.col("fiche"))).alias("b"))
+    cur = materialize(cur.select("numero_fiche", nested.equivalences(F.col("fiche")).alias("targets")), "equivalences")
+    edges = cur.select(F.col("numero_fiche").alias("a"), F.explode("targets").alias("b"))
     nodes = cur.select(F.col("numero_fiche").alias("node"))
     comp = connected_components(spark, nodes, edges, new_run_dir(spark, "components"))
     sizes = comp.groupBy("component").agg(F.count("*").alias("component_size"))
@@ -268,6 +269,7 @@ def equivalence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current records whose title word sets have Jaccard similarity >= threshold."""
     cur = _current(spark, tables_dir, ["intitule"]).where(F.col("intitule").isNotNull())
-    docs = cur.select(F.col("numero_fiche").alias("id"), word_set(F.col("intitule")).alias("words"))
+    docs = materialize(cur.select(F.col("numero_fiche").alias("id"), word_set(F.col("intitule")).alias("words")),
+                       "title_words")
     return jaccard_pairs(docs, threshold).select(F.col("id_a").alias("numero_a"), F.col("id_b").alias("numero_b"),
                                                  "similarity")

@@ -44,13 +44,13 @@ def merged_certifiers(certifiers: DataFrame) -> DataFrame:
                                 ["reg_rank", "record_id", "pos"], ["nom_certificateur"], ["site_internet"])
 
 
-def partner_table(keyed: DataFrame) -> DataFrame:
-    rows = rec.numbered_children(keyed, rec.partner_entries(F.col("fiche")))
+def partner_table(keyed: DataFrame, materialize: bool = True) -> DataFrame:
+    rows = rec.numbered_children(keyed, rec.partner_entries(F.col("fiche")), materialize=materialize)
     return rows.select("id", "numero_fiche", "nom_partenaire", "siret_partenaire", "habilitation_partenaire")
 
 
-def block_table(keyed: DataFrame) -> DataFrame:
-    rows = rec.numbered_children(keyed, rec.block_entries(F.col("fiche")))
+def block_table(keyed: DataFrame, materialize: bool = True) -> DataFrame:
+    rows = rec.numbered_children(keyed, rec.block_entries(F.col("fiche")), materialize=materialize)
     return rows.select("id", "numero_fiche", "bloc_competences_code", "bloc_competences_libelle",
                        "liste_competences", "modalites_evaluation")
 
@@ -340,8 +340,8 @@ def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
     store.publish({
         "stored_fiches": fiches,
         "stored_certificateurs": certifiers,
-        "stored_partenaires": partner_table(staged),
-        "stored_blocs": block_table(staged),
+        "stored_partenaires": partner_table(staged, materialize=False),
+        "stored_blocs": block_table(staged, materialize=False),
     })
     totals = parse_totals(staged).first()
     duration = int(time.monotonic() - started)

@@ -53,3 +53,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     return f"{work_root(spark)}/certreg-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, job: str = "stage"):
+    """Write ``df`` once below the shared work folder and return it read back.
+
+    Used where one computed input (typically parsed records) feeds several branches of a
+    plan: each branch then reads the written table instead of recomputing the parse, and
+    the lineage is cut, so a lost executor recomputes only from the table.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -40,3 +40,10 @@ def test_record_table_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(tables.siret_prefix_search(spark, sf001))
     assert "ReadSchema: struct<id:bigint,numero_fiche:string,nom_partenaire:string,siret_partenaire:string>" in plan
     assert os.path.basename(sf001) == "sf0.01"
+
+
+@pytest.mark.parametrize("query", QUERIES + [reports.certifier_portfolio, reports.equivalence_components],
+                         ids=lambda q: q.__name__)
+def test_records_are_parsed_at_most_once(spark, sf001, query):
+    df = query(spark, sf001)
+    assert _plan(df).count("from_xml(") <= 1
