@@ -7,5 +7,3 @@ partners, skill blocks), merges them into previously published tables, publishes
 each run as a consistent snapshot and keeps a run log.  Everything is expressed as
 DataFrame operations so that Catalyst plans the work and it scales with the input.
 """
-
-__all__ = ["schemas"]

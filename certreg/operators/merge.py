@@ -62,14 +62,6 @@ def coalesce_merge(rows: DataFrame, keys: list[str], order: list[str],
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def split_known(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key exists in ``table`` and rows whose key does not (null-safe)."""
-    ref = table.select(*keys).distinct()
-    cond = _null_safe_on("r", "k", keys)
-    return (rows.alias("r").join(ref.alias("k"), cond, "left_semi"),
-            rows.alias("r").join(ref.alias("k"), cond, "left_anti"))
-
-
 def mirror(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Make ``target`` follow ``source`` (one row per key): delete missing keys, update
     ``update_cols`` of matched rows (nulls too), insert new keys with other columns null.

@@ -15,8 +15,6 @@ and their pairs with similar sets are expanded only for the output.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +70,3 @@ def _set_pairs(d: DataFrame, threshold: float) -> DataFrame:
     sim = (inter / union).cast("double")
     return pairs.select("id_a", "id_b", sim.alias("similarity")).where(F.col("similarity") >= F.lit(threshold))
 
-
-def prefix_length(n: int, threshold: float) -> int:
-    """Prefix size used by :func:`jaccard_pairs` for a set of ``n`` words."""
-    return n - math.ceil(n * threshold - 1e-9) + 1
