@@ -1,22 +1,23 @@
 """Zipped exports and saved catalog pages.
 
-Spark cannot open ZIP archives, so archives are read with ``binaryFile`` and unpacked
-on the executors with ``mapInPandas``: each task streams its archives' XML members and
-cuts them into FICHE records, emitting Arrow batches of a bounded number of rows.
-Nothing passes through the driver.  ``binaryFile`` holds one archive in memory (at
-most 2 GiB) and reads it in one task; the records are redistributed before parsing.
+Spark cannot open ZIP archives, so archives are listed with ``binaryFile`` (paths only,
+the content column is never read) and unpacked on the executors with ``mapInPandas``:
+each task opens its archives through ``pyarrow.fs`` as seekable files, streams their XML
+members and cuts them into FICHE records, emitting Arrow batches of a bounded number of
+rows.  Neither the driver nor a task holds a whole archive in memory; one archive is
+read by one task, and the records are redistributed before parsing.
 """
 
 from __future__ import annotations
 
 import codecs
-import io
 import re
 import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,20 @@ def xml_members(names: list[str], mode: str) -> list[str]:
     return xml[:1] if mode == "first" else xml
 
 
+def open_archive(path: str):
+    """A seekable file for a path as Spark lists it (``file:/...``, ``hdfs://...``, ...)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs.open_input_file(inner)
+
+
 def _unpack(mode: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
+            for path in pdf["path"]:
+                with open_archive(path) as raw, zipfile.ZipFile(raw) as z:
                     for mpos, name in enumerate(xml_members(z.namelist(), mode)):
                         with z.open(name) as f:
                             for rpos, text in enumerate(split_records(f)):
@@ -85,8 +94,10 @@ def read_zip_records(spark: SparkSession, path: str, mode: str = "first") -> Dat
     # The unpacking code needs only the standard library and pandas; shipping it by value
     # lets executors run it without this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.select("path", "content").mapInPandas(_unpack(mode), RECORD_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
+    # Archives are spread over tasks, so that several are unpacked at once.
+    files = files.repartition(max(1, spark.sparkContext.defaultParallelism))
+    return files.mapInPandas(_unpack(mode), RECORD_SCHEMA)
 
 
 def read_catalog_pages(spark: SparkSession, path: str) -> DataFrame:
