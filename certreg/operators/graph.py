@@ -36,6 +36,21 @@ def _small_star(e: DataFrame) -> DataFrame:
                    .unionByName(j.select(F.col("a"), F.col("m").alias("b"))))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour and no centre has one.
+
+    Both rounds keep the components of the graph, so once the oriented edges form stars
+    (each leaf pointing at a centre smaller than it) every centre is the smallest node of
+    its component.  One aggregation answers it: a node seen as a leaf more than once, or
+    both as a leaf and as a centre, means more rounds are needed.
+    """
+    roles = (e.select(F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(e.select(F.col("b").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    bad = (roles.groupBy("node").agg(F.sum("leaf").alias("l"), F.max("centre").alias("c"))
+           .where((F.col("l") > 1) | ((F.col("l") == 1) & (F.col("c") == 1))))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str,
                          max_rounds: int = 200) -> DataFrame:
     """(node, component) with component = the smallest node of its component.
@@ -46,17 +61,12 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     nodes = spark.read.parquet(f"{work_dir}/nodes")
     _orient(edges).write.mode("overwrite").parquet(f"{work_dir}/round=start")
     e = spark.read.parquet(f"{work_dir}/round=start")
-    size = e.count()
     for i in range(max_rounds):
+        if _is_star_forest(e):
+            break
         path = f"{work_dir}/round={i:04d}"
         _small_star(_large_star(e)).write.mode("overwrite").parquet(path)
-        nxt = spark.read.parquet(path)
-        # Both are sets: equal sizes and no new edge mean nothing changed.
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.exceptAll(e).limit(1).count() == 0
-        e, size = nxt, nxt_size
-        if same:
-            break
+        e = spark.read.parquet(path)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Converged: every component is a star whose centre is its smallest node.

@@ -361,3 +361,41 @@ def test_enrich_details_and_key_exists(spark, folder):
         if key is not None:
             want_known[r.record_id] = (key, key in known)
     assert {r.record_id: (r.numero_fiche, r.known) for r in sync.key_exists(spark, folder).collect()} == want_known
+
+
+def test_equivalence_components(spark, folder, current):
+    adj = collections.defaultdict(set)
+    for k, c in current.items():
+        adj[k]
+        for t in X.equiv(c["el"]) or []:
+            if t != k:
+                adj[k].add(t)
+                adj[t].add(k)
+    want, seen = {}, set()
+    for n in adj:
+        if n in seen:
+            continue
+        stack, group = [n], []
+        seen.add(n)
+        while stack:
+            x = stack.pop()
+            group.append(x)
+            for y in adj[x] - seen:
+                seen.add(y)
+                stack.append(y)
+        for x in group:
+            want[x] = (min(group), len(group))
+    got = {r.numero_fiche: (r.component, r.component_size) for r in reports.equivalence_components(spark, folder).collect()}
+    assert got == want
+
+
+def test_components_of_a_long_chain_and_a_hub(spark, scratch):
+    from certreg.operators.graph import connected_components
+    chain = [("n%04d" % i, "n%04d" % (i + 1)) for i in range(300)]
+    hub = [("h", "x%04d" % i) for i in range(500)]
+    edges = spark.createDataFrame(chain + hub, "a string, b string")
+    nodes = spark.createDataFrame([("lonely",)], "node string")
+    got = {r.node: r.component for r in connected_components(spark, nodes, edges, os.path.join(scratch, "cc")).collect()}
+    assert got["lonely"] == "lonely"
+    assert {got["n%04d" % i] for i in range(301)} == {"n0000"}
+    assert {got["x%04d" % i] for i in range(500)} | {got["h"]} == {"h"}
