@@ -88,3 +88,22 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
     assert df.where(F.col("k") == "hot").first().v == "2997"
+
+
+def test_sync_outputs_do_not_depend_on_shuffle_partitions(spark, sf001):
+    from certreg.plans import sync
+
+    def run():
+        return (sorted(tuple(r) for r in sync.explode_partners(spark, sf001).collect()),
+                sorted((tuple(r) for r in sync.upsert(spark, sf001).collect()), key=repr),
+                sorted(tuple(r) for r in sync.coalesce_merge(spark, sf001).collect()))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
