@@ -4,6 +4,7 @@ import pytest
 
 from certreg.operators import catalog as cat
 
+# Catalog rows in these tests are made up for the test; titles only imitate export names.
 SCHEMA = "resource_pos long, title string, url string, created_at string"
 
 
