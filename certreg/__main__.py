@@ -41,12 +41,15 @@ def main() -> None:
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     ap.add_argument("--out", help="write the result here as Parquet instead of showing it")
     ap.add_argument("--master", help="Spark master, when not set by spark-submit")
+    ap.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     ap.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                     help="Spark setting, for example spark.checkpoint.dir=/shared/work")
     args = ap.parse_args()
     spark = build_session(args.master, extra=dict(c.split("=", 1) for c in args.conf))
     df = find(args.query)(spark, args.tables)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(50, truncate=80)
