@@ -146,33 +146,50 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, spans) to the words left, joined by one space, and how many there were."""
+    """(row, text, spans) to the row, the text without the spans, and word counts.
+
+    What stays keeps its white space; the parts on either side of a removed span are put
+    on lines of their own.
+    """
     for batch in batches:
-        kept, total, gone = [], [], []
+        texts, total, gone = [], [], []
         for w in words(batch.column(1)):
-            data = w.data.tobytes()
+            whole = batch.column(1)[w.rows].to_pylist()
             for i, spans in enumerate(batch.column(2)[w.rows].to_pylist()):
-                low, high = w.first[i], w.first[i + 1]
-                stays = np.ones(high - low, bool)
+                low, high = int(w.first[i]), int(w.first[i + 1])
+                text, stays = whole[i], np.ones(high - low + 2, bool)
+                stays[[0, -1]] = False
                 for span in spans or ():
-                    stays[span["from"]:span["to"]] = False
-                at = np.flatnonzero(stays) + low
-                kept.append(b" ".join([data[a:b] for a, b in zip(w.starts[at].tolist(), w.ends[at].tolist(), strict=True)]))
-                total.append(int(high - low))
-                gone.append(int(high - low) - len(at))
-        yield pa.record_batch({"doc_id": batch.column(0), "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+                    stays[span["from"] + 1:span["to"] + 1] = False
+                if spans:
+                    edge = np.flatnonzero(stays[1:] != stays[:-1]) + low
+                    text = b"\n".join(w.data[w.starts[a]:w.ends[b - 1]].tobytes()
+                                      for a, b in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True)).decode()
+                texts.append(text)
+                total.append(high - low)
+                gone.append(high - low - int(stays.sum()))
+        yield pa.record_batch({"row": batch.column(0), "text": pa.array(texts, pa.string()),
                                "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, kept (words left, joined by one space), n_words and n_removed of every row."""
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """row (all columns of ``docs``), text (what is left of it), n_words and n_removed."""
     spans = materialize(repeated_spans(docs), "spans").groupBy("doc_id").agg(
         F.collect_list(F.struct("from", "to")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
-        _remove, "doc_id long, kept string, n_words long, n_removed long")
+    held = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text").join(spans, "doc_id", "left")
+    row = held.schema["row"].dataType.simpleString()
+    return held.select("row", "text", "spans").mapInArrow(_remove, f"row {row}, text string, n_words long, n_removed long")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages; documents that held nothing else are left out."""
+    cut = cut_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    return cut.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document, as a digest of its kept words."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of every document, as a digest of its kept words joined by one space."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    space = r"[\x20\x09-\x0D]+"
+    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), space, " "), "^ | $", "")
+    return cut_repeats(docs).select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -166,6 +166,21 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return sets.mapInArrow(score, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores ``least`` or more."""
+    sets = materialize(docs.select("doc_id", "text").mapInArrow(gram_sets, "doc_id long, grams binary"), "gram-sets")
+    model = docs.sparkSession.sparkContext.broadcast(train(sets, labels))
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.record_batch([pa.nulls(len(batch)), batch.column(at)], ["doc_id", "text"])
+            scores = [model.value.scores(part.column(1).to_pylist()) for part in gram_sets(iter([texts]))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of all ids, whose labels are kept for measuring and never learned from."""
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(3)) == 1
