@@ -8,7 +8,7 @@ independent minima (Ertl 2017).  Most documents need only the first one or two r
 Documents with the same set are one from the start.  The others meet in buckets of equal
 signature bands.  In each bucket every document is compared with the first one only; what
 these links join is settled.  Just the pairs of a bucket that are still in different groups
-are then compared too, so a large group of near copies costs a few comparisons each, and
+and have enough runs in common with others are then compared too, so a large group of near copies costs a few comparisons each, and
 no link between different texts is lost.  Every link is confirmed on the full sets.
 
 With 32 bands of 4 slots a pair at the threshold of 0.75 shares no bucket in about 5 of a
@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certreg.llm.tables import Scratch, split_by_keys
 from certreg.llm.words import distinct, mix, words
 from certreg.operators.graph import connected_components
-from certreg.session import materialize, new_run_dir
+from certreg.session import new_run_dir
 
 RUN, BANDS, ROWS = 5, 32, 4
 SLOTS = BANDS * ROWS
@@ -127,36 +128,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirm(percent), "a long, b long"))
 
 
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = batch.column(1).to_pylist()
+        yield pa.record_batch({"run": pa.array(np.frombuffer(b"".join(sets), np.int64)),
+                               "id": pa.array(np.repeat(batch.column(0).to_numpy(), [len(x) // 8 for x in sets]))})
+
+
+def _open_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(a, b): documents of one bucket that are in different groups and could be linked.
+
+    A run that only one document has is in no intersection but in every union with that
+    document.  These counts bound the similarity of a pair, so that documents which merely
+    share a template are told apart before any pair is formed.
+    """
+    held = buckets.select("bucket", "id").join(group.withColumnRenamed("node", "id"), "id")
+    mixed = scratch.write("mixed", held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                          .where("low < high").select("bucket"))
+    apart = scratch.write("apart", held.join(mixed, "bucket"))
+    near = sets.join(apart.select("id").distinct(), "id", "left_semi")
+    alone = (near.mapInArrow(_run_rows, "run long, id long").groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+             .where("id = last").groupBy("id").agg(F.count("*").alias("own")))
+    size = scratch.write("own-runs", near.select("id", (F.octet_length("runs") / 8).cast("long").alias("size"))
+                         .join(alone, "id", "left").fillna(0, ["own"]))
+    left = apart.join(size, "id")
+    right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "own")))
+    shared = F.least(F.col("size") - F.col("own"), F.col("size_b") - F.col("own_b"))
+    whole = F.greatest(shared + F.col("own") + F.col("own_b"), "size", "size_b")
+    met = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("component_b"))
+                    & (shared * 100 >= whole * percent))
+    return met.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable) for every row of ``docs``."""
-    spark = docs.sparkSession
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "near-copies")
     texts = docs.select("doc_id", "text")
-    signed = materialize(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, one long, two long, bands binary"), "signatures")
+    signed = scratch.write("signatures", texts.mapInArrow(
+        _signatures, "doc_id long, n_shingles long, one long, two long, bands binary"))
     equal = ["n_shingles", "one", "two"]
-    first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("id"))
+    first = scratch.write("first", signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("id")))
     firsts = signed.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     dealt = firsts.select("doc_id", "bands").mapInArrow(_buckets, "bucket long, id long")
     heads = dealt.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    buckets = materialize(dealt.join(heads.drop("last"), "bucket"), "buckets")
-    met = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(texts.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                       .mapInArrow(_full_sets, "id long, runs binary"), "full-sets")
+    buckets = scratch.write("buckets", dealt.join(heads.drop("last"), "bucket"))
+    met = scratch.write("met", buckets.select(F.col("id").alias("doc_id")).distinct())
+    sets = scratch.write("sets", split_by_keys(texts, met, "doc_id")[0].join(met, "doc_id", "left_semi")
+                         .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "id long, runs binary"))
 
-    tried = materialize(buckets.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = materialize(confirmed(tried, sets, percent), "links")
+    tried = scratch.write("tried", buckets.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    links = scratch.write("links", confirmed(tried, sets, percent))
     nodes = sets.select(F.col("id").alias("node"))
-    group = materialize(connected_components(spark, nodes, links, new_run_dir(spark, "groups")), "groups")
-
-    held = buckets.select("bucket", "id").join(group.withColumnRenamed("node", "id"), "id")
-    mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = held.join(mixed.select("bucket"), "bucket")
-    other = apart.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (apart.join(other, "bucket").where("component < other")
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = materialize(confirmed(rest, sets, percent), "links")
+    group = scratch.write("group", connected_components(spark, nodes, links, new_run_dir(spark, "groups")))
+    rest = _open_pairs(buckets, group, sets, percent, scratch).join(tried, ["a", "b"], "left_anti")
+    more = scratch.write("more", confirmed(rest, sets, percent))
     if not more.isEmpty():
-        group = connected_components(spark, nodes, links.unionByName(more), new_run_dir(spark, "groups"))
+        group = scratch.write("groups", connected_components(spark, nodes, links.unionByName(more), new_run_dir(spark, "groups")))
+    scratch.drop("buckets", "met", "sets", "tried", "links", "more", "mixed", "apart", "own-runs")
     return (signed.select("doc_id", *equal).join(first, equal, "left").join(group, F.col("id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.llm.fm_index import FMIndex
+from certreg.llm.tables import Scratch, split_by_keys
 from certreg.llm.words import Words, slice_hashes, words
 from certreg.session import materialize
 
@@ -126,23 +127,28 @@ def _search(table: pa.Table) -> pa.Table:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, from, to): word ranges of ``docs`` (doc_id, text) that an earlier document has."""
-    texts = docs.select("doc_id", "text")
-    cut = materialize(texts.mapInArrow(_list_stretches, "doc_id long, at int, size int, anchor long, content long"), "stretches")
-    shared = (cut.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
-    cut = materialize(cut.join(shared, "anchor"), "shared-stretches")
-    first = materialize(cut.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("size").alias("size")),
-                        "first-stretches")
+    texts, scratch = docs.select("doc_id", "text"), Scratch(docs.sparkSession, "passages")
+    cut = scratch.write("all", texts.mapInArrow(_list_stretches, "doc_id long, at int, size int, anchor long, content long"))
+    shared = scratch.write("anchors", cut.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                           .where("low < high").select("anchor"))
+    cut = scratch.write("shared", cut.join(shared, "anchor"))
+    scratch.drop("all", "anchors")
+    first = scratch.write("first", cut.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("size").alias("size")))
     known = cut.drop("size").join(first, ["anchor", "content"])
-    copies = known.where("doc_id > first").select("doc_id", F.col("at").cast("long").alias("from"),
-                                                  (F.col("at") + F.col("size") + (WINDOW - 1)).cast("long").alias("to"))
-    many = first.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("size") + (WINDOW - 1)).alias("words")).where("n > 1")
+    copies = scratch.write("copies", known.where("doc_id > first").select(
+        "doc_id", F.col("at").cast("long").alias("from"), (F.col("at") + F.col("size") + (WINDOW - 1)).cast("long").alias("to")))
+    crowded = F.count("*") > CROWD
+    many = scratch.write("many", first.groupBy("anchor").agg(
+        F.count("*").alias("n"), crowded.alias("crowded"),
+        F.when(crowded, F.sum("size") * WINDOW).otherwise(F.sum(F.col("size") + (WINDOW - 1))).alias("words")).where("n > 1"))
     shards = max(1, -(-(many.agg(F.sum("words")).first()[0] or 0) // SHARD_WORDS))
-    wanted = known.where("doc_id = first").join(many, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct(
-        "at", "size", "anchor", (F.col("n") > CROWD).alias("crowded"))).alias("wanted"))
-    dealt = texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").mapInArrow(
+    wanted = scratch.write("wanted", known.where("doc_id = first").join(many, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "size", "anchor", "crowded")).alias("wanted")))
+    dealt = split_by_keys(texts, wanted, "doc_id")[0].join(wanted, "doc_id").mapInArrow(
         _deal(shards), "shard long, doc_id long, at long, words binary")
-    return dealt.groupBy("shard").applyInArrow(_search, "doc_id long, from long, to long").unionByName(copies)
+    found = scratch.write("found", dealt.groupBy("shard").applyInArrow(_search, "doc_id long, from long, to long"))
+    scratch.drop("shared", "first", "many", "wanted")
+    return found.unionByName(copies)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +180,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """row (all columns of ``docs``), text (what is left of it), n_words and n_removed."""
-    spans = materialize(repeated_spans(docs), "spans").groupBy("doc_id").agg(
-        F.collect_list(F.struct("from", "to")).alias("spans"))
-    held = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text").join(spans, "doc_id", "left")
+    spans = materialize(repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "spans")
+    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    some, others = split_by_keys(rows, spans, "doc_id")
+    held = some.join(spans, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     row = held.schema["row"].dataType.simpleString()
     return held.select("row", "text", "spans").mapInArrow(_remove, f"row {row}, text string, n_words long, n_removed long")
 

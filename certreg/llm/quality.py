@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certreg.llm.tables import Scratch
 from certreg.llm.words import Words, mix, words
 from certreg.session import materialize
 
@@ -168,8 +169,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text scores ``least`` or more."""
-    sets = materialize(docs.select("doc_id", "text").mapInArrow(gram_sets, "doc_id long, grams binary"), "gram-sets")
+    scratch = Scratch(docs.sparkSession, "quality")
+    sets = scratch.write("sets", docs.select("doc_id", "text").mapInArrow(gram_sets, "doc_id long, grams binary"))
     model = docs.sparkSession.sparkContext.broadcast(train(sets, labels))
+    scratch.drop("sets")
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from certreg.llm.near_copies import near_copy_groups
 from certreg.llm.packing import pack
 from certreg.llm.passages import without_repeats
 from certreg.llm.quality import good_documents, held_out
+from certreg.llm.tables import split_by_keys
 from certreg.llm.templates import without_questions
 from certreg.session import materialize
 
@@ -36,7 +37,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return docs.join(near_copy_groups(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = materialize(near_copy_groups(docs).where("doc_id <> component_id").select("doc_id"), "copies")
+    some, others = split_by_keys(docs, copies, "doc_id")
+    return some.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(others)
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
