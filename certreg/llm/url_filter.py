@@ -30,7 +30,10 @@ UNWANTED = ("cheap-pills", "spam-farm", "casino-bonus", "free-money", "hot-singl
             "cheap-viagra", "win-prizes", "crack-keygen", "payday-cash", "link-farm", "porn-videos")
 ORDINARY = ("city-library", "garden-notes", "open-science", "river-news", "school-board", "history-museum", "bike-repair",
             "weather-station", "cooking-at-home", "music-archive", "travel-diary", "language-course", "thehandler",
-            "therion", "thstone", "tiondale", "theater", "north-county", "public-health", "chess-club")
+            "therion", "thstone", "tiondale", "theater", "north-county", "public-health", "chess-club",
+            "thesis-guide", "threads", "the-reader", "therapy-notes", "thermal-lab", "northern-lights", "other-places", "bathhouse",
+            "earth-watch", "three-rivers", "theory-forum", "thistle", "mother-tongue", "stations", "nations", "thimble", "the-shore",
+            "heron-lake", "weathered", "rest-stop")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
