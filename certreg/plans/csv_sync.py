@@ -81,6 +81,14 @@ def sync_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def publish_records(spark: SparkSession, tables_dir: str, store: SnapshotStore) -> DataFrame:
+    """Mirror the standard export, delete children of deleted fiches, publish the three tables."""
+    fiches, deleted = sync_fiches(*(read_table(spark, tables_dir, t) for t in ("stored_fiches", "csv_fiches")))
+    store.publish({"stored_fiches": fiches, **{
+        t: merge.cascade_delete(read_table(spark, tables_dir, t), deleted) for t in ("stored_certificateurs", "stored_partenaires")}})
+    return store.read("stored_fiches")
+
+
 def sync_certifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_certifier_table(read_table(spark, tables_dir, "stored_certificateurs"),
                                 read_table(spark, tables_dir, "csv_certificateurs"))

@@ -26,6 +26,19 @@ def full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync.full_sync(spark, tables_dir, _store(spark, "full_sync"))
 
 
+def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the upserted fiches next to the child tables; returns the published fiches."""
+    store = _store(spark, "upsert")
+    sync.bootstrap(store, RunInputs(spark, tables_dir))
+    store.publish({"stored_fiches": sync.upsert(spark, tables_dir)})
+    return store.read("stored_fiches")
+
+
+def sync_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mirrored fiches and the child tables without rows of deleted fiches."""
+    return csv_sync.publish_records(spark, tables_dir, _store(spark, "sync_records"))
+
+
 def enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail enrichment from the latest RNCP export; returns updated / not found counts."""
     return sync.enrichment_job(spark, tables_dir, _store(spark, "enrichment"))

@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored_tables(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of the tables that the folder holds now."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in files]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+
+
 class RunInputs:
     """The records one sync run reads: latest export per register, in load order."""
 

@@ -18,7 +18,7 @@ from certreg.functions.xml import element
 from certreg.operators import catalog as cat
 from certreg.operators import merge
 from certreg.operators import records as rec
-from certreg.plans.run import RunInputs, read_table
+from certreg.plans.run import RunInputs, read_table, stored_tables
 from certreg.schemas import DETAIL_COLUMNS, FICHES_COLUMNS, SYNC_STATUS_SCHEMA, TABLE_SCHEMAS
 from certreg.sinks.snapshot import SnapshotStore, new_version
 from certreg.sources.xml import parse_records
@@ -186,10 +186,12 @@ def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered more than once within one export, and whether the copies are identical."""
     df = parse_records(read_table(spark, tables_dir, "fiche_xml"), ["NUMERO_FICHE"],
                        where=lambda f: rec.record_key(f).isNotNull())
-    keyed = df.withColumn("numero_fiche", rec.record_key(F.col("fiche")))
+    # Digests stand for the texts, which then need not move.
+    keyed = df.select("export_id", "record_id", rec.record_key(F.col("fiche")).alias("numero_fiche"),
+                      F.sha2("record_xml", 256).alias("digest"))
     return (keyed.groupBy("export_id", "numero_fiche")
             .agg(F.count("*").alias("occurrences"),
-                 (F.min("record_xml") == F.max("record_xml")).alias("identical"),
+                 (F.min("digest") == F.max("digest")).alias("identical"),
                  F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"))
             .where(F.col("occurrences") > 1))
 
@@ -277,7 +279,7 @@ def daily_detail_update(spark: SparkSession, tables_dir: str, store: SnapshotSto
     """Legacy daily job: the run date's RNCP export overwrites matching rows' details."""
     run = RunInputs(spark, tables_dir)
     bootstrap(store, run)
-    found = cat.export_for_date(run.catalog, cat.RNCP_PREFIX, run_date, run_date).collect()
+    found = cat.export_for_date(run.catalog, cat.RNCP_PREFIX, run_date, run_date).collect() if run_date else []
     schema = "export_id bigint, processed bigint, total bigint"
     if not found:
         return spark.createDataFrame([], schema)
@@ -299,12 +301,13 @@ def current_table(store: SnapshotStore, run: RunInputs, name: str) -> DataFrame:
 
 
 def bootstrap(store: SnapshotStore, run: RunInputs | None = None) -> list[tuple[str, bool]]:
-    """Register each missing table: the folder's copy by location when given, else empty."""
+    """Register each missing table: the folder's copy by location if it has one, else empty."""
     created, known, empty = [], {}, {}
+    held = stored_tables(store.spark, run.tables_dir) if run is not None else []
     for name, schema in TABLE_SCHEMAS.items():
         if store.exists(name):
             created.append((name, False))
-        elif run is not None:
+        elif name in held:
             known[name] = run.table_path(name)
             created.append((name, False))
         else:
@@ -327,12 +330,12 @@ def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
     """
     started = time.monotonic()
     run = run or RunInputs(spark, tables_dir)
-    bootstrap(store, run if run.tables_dir else None)
     keyed = run.keyed(ALL_RUN_PATHS)
     normalized = keyed.select("reg_rank", "record_id", "export_id", "numero_fiche", "fiche")
     staging = f"{store.root}/_staging/{new_version()}"
     normalized.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
+    bootstrap(store, run if run.tables_dir else None)  # only once every record could be read
 
     fiches = upserted_fiches(store.read("stored_fiches"), staged)
     certifiers = merged_certifiers(certifier_rows(staged)).select(

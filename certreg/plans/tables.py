@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from certreg.functions.text import row_bytes as row_bytes_expr
 from certreg.functions.text import siret_digits
 from certreg.operators import merge
-from certreg.plans.run import read_table, table_path
+from certreg.plans.run import read_table, stored_tables, table_path
 from certreg.schemas import EVOLVED_COLUMNS, FICHES_COLUMNS, TABLE_SCHEMAS
 from certreg.sinks.snapshot import SnapshotStore
 
@@ -39,7 +39,7 @@ def table_status(spark: SparkSession, tables_dir: str, names: list[str] | None =
     """For each name: whether a table matches it (ignoring case), its rows, whether it has data."""
     names = names or ["stored_fiches", "STORED_FICHES", "stored_certificateurs", "stored_partenaires",
                       "stored_blocs", "sync_status", "fiches_archive"]
-    existing = {n.lower(): n for n in PUBLISHED}
+    existing = {n.lower(): n for n in stored_tables(spark, tables_dir)}
     counts = {}
     for n in names:
         real = existing.get(n.lower())
@@ -122,10 +122,10 @@ def bootstrap_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
                      existing: list[str] | None = None) -> DataFrame:
     """Create each missing published table with its declared schema; keep existing ones.
 
-    ``existing`` names tables of ``tables_dir`` already published (all by default); they
+    ``existing`` names tables of ``tables_dir`` already published (by default those it holds); they
     are registered in the store unchanged, so their rows are kept.
     """
-    existing = PUBLISHED if existing is None else existing
+    existing = [n for n in stored_tables(spark, tables_dir) if n in PUBLISHED] if existing is None else existing
     known = [n for n in existing if not store.exists(n)]
     if known:
         store.register({n: table_path(tables_dir, n) for n in known})

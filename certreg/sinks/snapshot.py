@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from certreg.session import read_if_present
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("tables", T.ArrayType(T.StringType()), False),
@@ -43,10 +45,7 @@ class SnapshotStore:
         return f"{self.root}/{name}/v={version}"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA)
 
     def _latest(self) -> dict[str, tuple[str, str]]:
         """Per table: latest committed version and its location (one small row per commit).

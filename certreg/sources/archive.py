@@ -25,17 +25,28 @@ from pyspark.sql import functions as F
 RECORD_SCHEMA = "archive string, member string, member_pos int, record_pos long, record_xml string"
 RECORD_COLUMNS = ["archive", "member", "member_pos", "record_pos", "record_xml"]
 BATCH_ROWS = 2000
+#: A document's first element after its prolog.
+ROOT_START = r"^\uFEFF?(?:\s*<\?[^>]*\?>|\s*<!--(?:(?!-->)[\s\S])*-->|\s*<!DOCTYPE[^>]*>)*\s*<([A-Za-z_][\w.:-]*)"
+
+
+class CutMemberError(ValueError):
+    """An archive member ends before the element that it began with is closed."""
 
 
 def split_records(stream, tag: str = "FICHE", chunk: int = 1 << 20) -> Iterator[str]:
-    """Yield each ``<tag>...</tag>`` element of a UTF-8 XML byte stream, in order."""
+    """Yield each ``<tag>...</tag>`` element of a UTF-8 XML byte stream, in order.
+
+    An empty ``<tag/>`` holds nothing and gives no record.  A stream that ends before its
+    root element is closed raises an error, so that a cut export is never taken for whole.
+    """
     decoder = codecs.getincrementaldecoder("utf-8")()
     end = f"</{tag}>"
-    start = re.compile(rf"<{tag}[\s>/]")
-    buf = ""
+    start = re.compile(rf"<{tag}(?:\s[^<>]*)?(?<!/)>")
+    buf, root = "", None
     while True:
         data = stream.read(chunk)
         buf += decoder.decode(data, final=not data)
+        root = root or re.search(ROOT_START, buf)
         while True:
             i = buf.find(end)
             if i < 0:
@@ -45,6 +56,9 @@ def split_records(stream, tag: str = "FICHE", chunk: int = 1 << 20) -> Iterator[
             if m:
                 yield piece[m.start():]
         if not data:
+            closed = re.search(r"</([^<>\s]+)\s*>(?:\s|<!--(?:(?!-->)[\s\S])*-->)*$", buf)
+            if root is None or closed is None or closed[1] != root[1]:
+                raise CutMemberError("an XML member of an archive ends early")
             return
 
 

@@ -3,12 +3,14 @@
 Records travel as text (``record_xml``, one ``<FICHE>`` element per row) with their
 export and delivery position, and are parsed with ``from_xml`` against a fixed schema
 in FAILFAST mode, so a malformed record fails the job instead of being skipped.  Tags
-are matched case-sensitively, which needs ``spark.sql.caseSensitive``; the parser
-switches it on for the session.
+are matched case-sensitively, which needs ``spark.sql.caseSensitive`` until the query has
+run.  ``certreg.session.build_session`` sets it; elsewhere the parser does, with a warning.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,18 @@ from certreg.schemas import fiche_schema
 XML_OPTIONS = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
 
 RECORD_TAG = "FICHE"
+PARSE_PARTITIONS = "spark.certreg.parsePartitions"
+
+#: The start of a record that has content, and a document's first element after its prolog.
+RECORD_START = r"<FICHE(?:\s[^<>]*)?(?<!/)>"
+ROOT_START = r"^\uFEFF?(?:\s*<\?[^>]*\?>|\s*<!--(?:(?!-->)[\s\S])*-->|\s*<!DOCTYPE[^>]*>)*\s*<([A-Za-z_][\w.:-]*)"
 
 
 def use_case_sensitive_tags(spark: SparkSession) -> None:
     """XML tag names are case-sensitive; Spark's XML parser follows spark.sql.caseSensitive."""
     if spark.conf.get("spark.sql.caseSensitive", "false").lower() != "true":
+        warnings.warn("spark.sql.caseSensitive is now on for this session: XML tags need it, and column names "
+                      "must be written in their exact case", stacklevel=3)
         spark.conf.set("spark.sql.caseSensitive", "true")
 
 
@@ -33,18 +42,18 @@ def parse_fiche(xml: Column, paths: list[str] | None = None) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+    """Deal records out evenly before they are parsed, whatever their files look like.
 
-    A record table stored in few large row groups is scanned by few tasks; parsing is
-    far costlier than moving the text, so such a scan is redistributed.  A table that
-    already splits into enough partitions, as any large one does, is left alone.
+    Parsing costs far more than moving the text, and archives or old tables often hold
+    most records in a few partitions.  The number of partitions is the session setting
+    ``spark.certreg.parsePartitions``, by default that of shuffles; 0 parses records where
+    they lie, for tables known to be spread well.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    conf = df.sparkSession.conf
+    partitions = int(conf.get(PARSE_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions) if conf.get(PARSE_PARTITIONS, None) != "0" else df
 
 
 def parse_records(df: DataFrame, paths: list[str] | None = None, where=None,
@@ -69,10 +78,10 @@ def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     across many tasks.  Returns ``export_id`` (position of the file in ``paths``),
     ``record_id`` (increasing in document order within a file), ``record_xml`` and
     ``file_path``.  Assumes UTF-8, no DTD entities and no literal ``</FICHE>`` inside
-    CDATA or comments.  Use :func:`check_complete` before trusting the records.
+    CDATA or comments; an empty ``<FICHE/>`` holds nothing and gives no record.  Use :func:`check_complete` before trusting the records.
     """
     chunks = _read_chunks(spark, paths)
-    body = F.regexp_extract("value", r"(?s)(<FICHE[\s>/].*)$", 1)
+    body = F.regexp_extract("value", f"(?s)({RECORD_START}.*)$", 1)
     return (chunks.where(body != "")
             .select("export_id", "record_id",
                     F.concat(body, F.lit(f"</{RECORD_TAG}>")).alias("record_xml"),
@@ -99,13 +108,14 @@ def _read_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
-def check_complete(spark: SparkSession, paths: list[str], root_tag: str = "FICHES") -> list[str]:
-    """Paths whose text does not end with the closing root tag (cut or truncated files)."""
-    chunks = _read_chunks(spark, paths)
-    closed = (chunks.where(F.col("value").rlike(rf"</{root_tag}>\s*$"))
-              .select("export_id").distinct().collect())
-    seen = {r.export_id for r in closed}
-    return [p for i, p in enumerate(paths) if i not in seen]
+def check_complete(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Paths whose text does not end by closing the element it began with (cut files)."""
+    ends = (_read_chunks(spark, paths).groupBy("export_id")
+            .agg(F.min_by("value", "record_id").alias("head"), F.max_by("value", "record_id").alias("tail")))
+    root = F.regexp_extract("head", ROOT_START, 1)
+    closed = F.regexp_extract("tail", r"</([^<>\s]+)\s*>(?:\s|<!--(?:(?!-->)[\s\S])*-->)*$", 1)
+    whole = {r.export_id for r in ends.where((root != "") & (root == closed)).select("export_id").collect()}
+    return [p for i, p in enumerate(paths) if i not in whole]
 
 
 def read_xml_native(spark: SparkSession, path: str, paths: list[str] | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from certreg.operators import records as rec
 from certreg.plans.run import RunInputs
 from certreg.plans.sync import parse_totals
 from certreg.schemas import FICHES_COLUMNS
-from certreg.session import new_run_dir
+from certreg.session import new_run_dir, read_if_present
 from certreg.sources.xml import parse_records
 
 RECORD_SCHEMA = T.StructType([
@@ -50,11 +50,18 @@ def _versions_writer(out_dir: str):
 
 
 def _latest_version(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(out_dir)
+    df = _versions(spark, out_dir, schema)
     last = df.agg(F.max("batch")).first()[0]
     return df.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
+def _versions(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All written versions, told apart by ``batch``; no rows before the first one is written."""
+    schema = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    found = read_if_present(spark, out_dir, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -121,19 +128,17 @@ def upsert_stream(spark: SparkSession, source: str, exports, stored_fiches: Data
         latest.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
     _run(stream.writeStream.foreachBatch(apply), f"{work_dir}/_ckpt_upsert")
-    try:
-        return _latest_version(spark, out, schema).select(*FICHES_COLUMNS)
-    except Exception:
-        return initial.select(*FICHES_COLUMNS)
-
-
-def _previous(spark: SparkSession, out: str, batch_id: int, schema: T.StructType, initial: DataFrame) -> DataFrame:
-    """The version written by the latest batch before ``batch_id``, or the initial table."""
-    try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(out)
-        last = df.where(F.col("batch") < F.lit(batch_id)).agg(F.max("batch")).first()[0]
-    except Exception:
-        last = None
+    return _previous(spark, out, None, schema, initial).select(*FICHES_COLUMNS)
+
+
+def _previous(spark: SparkSession, out: str, batch_id: int | None, schema: T.StructType, initial: DataFrame) -> DataFrame:
+    """The version of the latest batch (before ``batch_id``, if given), or the initial table.
+
+    A version that cannot be read is an error: starting again from the initial table would
+    lose the updates of all batches.
+    """
+    df = _versions(spark, out, schema)
+    last = (df if batch_id is None else df.where(F.col("batch") < F.lit(batch_id))).agg(F.max("batch")).first()[0]
     if last is None:
         return initial
     return df.where(F.col("batch") == F.lit(last)).drop("batch")
