@@ -27,7 +27,9 @@ N_GRAMS = (3, 4, 5)
 #: and of ordinary ones, each given as several addresses by ``labelled_urls``.
 UNWANTED = ("cheap-pills", "spam-farm", "casino-bonus", "free-money", "hot-singles", "fast-loans", "replica-watches",
             "click-farm", "adult-cams", "miracle-diet", "bet-now", "buy-followers", "pills-online", "spam-links",
-            "cheap-viagra", "win-prizes", "crack-keygen", "payday-cash", "link-farm", "porn-videos")
+            "cheap-viagra", "win-prizes", "crack-keygen", "payday-cash", "link-farm", "porn-videos",
+            "casino-games", "sports-bets", "poker-win", "free-gifts", "lottery-win", "ad-server", "banner-ads", "click-track",
+            "tracking-pixel", "best-bets", "free-trial", "discount-pills")
 ORDINARY = ("city-library", "garden-notes", "open-science", "river-news", "school-board", "history-museum", "bike-repair",
             "weather-station", "cooking-at-home", "music-archive", "travel-diary", "language-course", "thehandler",
             "therion", "thstone", "tiondale", "theater", "north-county", "public-health", "chess-club",
@@ -83,7 +85,9 @@ def _features(urls: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit the classifier on (url, label); the table is small by purpose."""
     rows = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "label")
-    return LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_unwanted",
+    share = labelled.agg(F.avg("label")).first()[0]  # both kinds count alike, however many there are
+    rows = rows.withColumn("_weight", F.when(F.col("label") == 1.0, 1 - share).otherwise(share))
+    return LogisticRegression(weightCol="_weight", featuresCol="_features", labelCol="label", predictionCol="_unwanted",
                               probabilityCol="_probability", rawPredictionCol="_raw",
                               regParam=0.01, maxIter=50).fit(_features(rows).coalesce(1))
 
