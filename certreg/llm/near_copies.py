@@ -100,39 +100,17 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, row, run in _runs(batch.column(1)):
             cut = np.searchsorted(row, np.arange(rows.stop - rows.start + 1))
-            yield pa.record_batch({"id": batch.column(0)[rows], "runs": pa.array(
-                [run[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())})
-
-
-def _confirm(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = np.concatenate([a, b])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+            yield pa.record_batch({"id": batch.column(0)[rows], "runs": pa.ListArray.from_arrays(
+                pa.array(cut.astype(np.int32)), pa.array(run.view(np.int64)))})
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("runs").alias(f"{name}_runs"),
-                                    F.octet_length("runs").alias(f"{name}_size"))
-    close = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-    sized = pairs.join(side("a").drop("a_runs"), "a").join(side("b").drop("b_runs"), "b").where(close).select("a", "b")
-    return (sized.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_runs", "b_runs")
-            .mapInArrow(_confirm(percent), "a long, b long"))
-
-
-def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = batch.column(1).to_pylist()
-        yield pa.record_batch({"run": pa.array(np.frombuffer(b"".join(sets), np.int64)),
-                               "id": pa.array(np.repeat(batch.column(0).to_numpy(), [len(x) // 8 for x in sets]))})
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("runs").alias(f"{name}_runs"))
+    shared = F.size(F.array_intersect("a_runs", "b_runs"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", shared.alias("shared"), (F.size("a_runs") + F.size("b_runs")).alias("both"))
+            .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b"))
 
 
 def _open_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -147,9 +125,9 @@ def _open_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, percent:
                           .where("low < high").select("bucket"))
     apart = scratch.write("apart", held.join(mixed, "bucket"))
     near = sets.join(apart.select("id").distinct(), "id", "left_semi")
-    alone = (near.mapInArrow(_run_rows, "run long, id long").groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    alone = (near.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"))
              .where("id = last").groupBy("id").agg(F.count("*").alias("own")))
-    size = scratch.write("own-runs", near.select("id", (F.octet_length("runs") / 8).cast("long").alias("size"))
+    size = scratch.write("own-runs", near.select("id", F.size("runs").cast("long").alias("size"))
                          .join(alone, "id", "left").fillna(0, ["own"]))
     left = apart.join(size, "id")
     right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "own")))
@@ -174,7 +152,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = scratch.write("buckets", dealt.join(heads.drop("last"), "bucket"))
     met = scratch.write("met", buckets.select(F.col("id").alias("doc_id")).distinct())
     sets = scratch.write("sets", split_by_keys(texts, met, "doc_id")[0].join(met, "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "id long, runs binary"))
+                         .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "id long, runs array<long>"))
 
     tried = scratch.write("tried", buckets.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
     links = scratch.write("links", confirmed(tried, sets, percent))

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes handled at once; a longer document is still handled whole.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _U = np.uint64
 _BASE_BYTE, _BASE_WORD = 0x9E3779B97F4A7C1B, 0xD1342543DE82EF93
@@ -51,7 +51,7 @@ def _power(base: int, n: int) -> np.ndarray:
         row = np.full(max(n, 1 << 16), base, dtype=_U)
         row[0] = 1
         have = np.multiply.accumulate(row)
-        if n <= 4 * CHUNK_BYTES:  # one huge document must not pin its table for good
+        if n <= 8 * CHUNK_BYTES:  # one huge document must not pin its table for good
             _powers[base] = have
     return have[:n]
 
