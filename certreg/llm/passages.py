@@ -158,8 +158,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     on lines of their own.
     """
     for batch in batches:
-        texts, total, gone = [], [], []
         for w in words(batch.column(1)):
+            texts, total, gone = [], [], []
             whole = batch.column(1)[w.rows].to_pylist()
             for i, spans in enumerate(batch.column(2)[w.rows].to_pylist()):
                 low, high = int(w.first[i]), int(w.first[i + 1])
@@ -174,14 +174,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(text)
                 total.append(high - low)
                 gone.append(high - low - int(stays.sum()))
-        yield pa.record_batch({"row": batch.column(0), "text": pa.array(texts, pa.string()),
-                               "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64())})
+            yield pa.record_batch({"row": batch.column(0)[w.rows], "text": pa.array(texts, pa.string()),
+                                   "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64())})
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """row (all columns of ``docs``), text (what is left of it), n_words and n_removed."""
+    """row (the other columns of ``docs``), text (what is left of it), n_words and n_removed."""
     spans = materialize(repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans")), "spans")
-    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"), "text")
     some, others = split_by_keys(rows, spans, "doc_id")
     held = some.join(spans, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     row = held.schema["row"].dataType.simpleString()
