@@ -7,9 +7,10 @@ independent minima (Ertl 2017).  Most documents need only the first one or two r
 
 Documents with the same set are one from the start.  The others meet in buckets of equal
 signature bands.  In each bucket every document is compared with the first one only; what
-these links join is settled.  Just the pairs of a bucket that are still in different groups
-and have enough runs in common with others are then compared too, so a large group of near copies costs a few comparisons each, and
-no link between different texts is lost.  Every link is confirmed on the full sets.
+these links join is settled.  Of the pairs of a bucket that are still in different groups,
+those that bounds on their sets leave open are then compared too.  A large group of near
+copies thus costs a few comparisons each, and no link between different texts is lost.
+Every link is confirmed on the full sets.
 
 With 32 bands of 4 slots a pair at the threshold of 0.75 shares no bucket in about 5 of a
 million cases.  A document of one to four words has its whole sequence as its only run.
@@ -33,6 +34,8 @@ from certreg.session import new_run_dir
 
 RUN, BANDS, ROWS = 5, 32, 4
 SLOTS = BANDS * ROWS
+#: Classes of runs, in 64s, by which pairs are told apart before their sets are compared.
+PARTS = 8
 _LEVEL = 24  # a slot holds rank << 24 | fraction
 
 
@@ -106,35 +109,60 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("runs").alias(f"{name}_runs"))
+    def side(name: str) -> DataFrame:
+        asked = split_by_keys(sets, pairs.select(F.col(name).alias("id")), "id")[0]
+        return asked.select(F.col("id").alias(name), F.col("runs").alias(f"{name}_runs"))
+
     shared = F.size(F.array_intersect("a_runs", "b_runs"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", shared.alias("shared"), (F.size("a_runs") + F.size("b_runs")).alias("both"))
             .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b"))
 
 
-def _open_pairs(buckets: DataFrame, group: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _apart(buckets: DataFrame, group: DataFrame) -> DataFrame:
+    """(bucket, id, component) of the buckets whose documents are in different groups."""
+    held = buckets.select("bucket", "id").join(group.withColumnRenamed("node", "id"), "id")
+    mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return held.join(mixed.select("bucket"), "bucket")
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, size, runs that others have too) to id, size, their number and the classes they fall in."""
+    for batch in batches:
+        runs, n = batch.column(2), len(batch)
+        count = np.diff(runs.offsets.to_numpy())
+        marks = np.zeros((n, 64 * PARTS), bool)
+        marks[np.repeat(np.arange(n), count), mix(runs.flatten().to_numpy().view(np.uint64)) % np.uint64(64 * PARTS)] = True
+        parts = np.packbits(marks, axis=1).view(np.int64)
+        yield pa.record_batch({"id": batch.column(0), "size": batch.column(1), "common": pa.array(count.astype(np.int64)),
+                               **{f"p{i}": pa.array(parts[:, i]) for i in range(PARTS)}})
+
+
+def _outlines(ids: DataFrame, sets: DataFrame) -> DataFrame:
+    """id, size, common (runs that another of ``ids`` has too) and the classes of these runs as bits."""
+    near = split_by_keys(sets, ids, "id")[0].join(ids, "id", "left_semi")
+    alone = (near.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+             .where("id = last").groupBy("id").agg(F.collect_list("run").alias("own")))
+    common = F.coalesce(F.array_except("runs", "own"), "runs")
+    return near.join(alone, "id", "left").select("id", F.size("runs").cast("long").alias("size"), common.alias("runs")).mapInArrow(
+        _fingerprints, ", ".join(["id long, size long, common long", *(f"p{i} long" for i in range(PARTS))]))
+
+
+def _open_pairs(apart: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     """(a, b): documents of one bucket that are in different groups and could be linked.
 
-    A run that only one document has is in no intersection but in every union with that
-    document.  These counts bound the similarity of a pair, so that documents which merely
-    share a template are told apart before any pair is formed.
+    Runs that only one document has are in no intersection.  Of the others, each class that
+    one document has and the other lacks holds a run outside the intersection.  This bounds
+    the similarity from above, so that most pairs below the threshold are never formed.
     """
-    held = buckets.select("bucket", "id").join(group.withColumnRenamed("node", "id"), "id")
-    mixed = scratch.write("mixed", held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                          .where("low < high").select("bucket"))
-    apart = scratch.write("apart", held.join(mixed, "bucket"))
-    near = sets.join(apart.select("id").distinct(), "id", "left_semi")
-    alone = (near.select("id", F.explode("runs").alias("run")).groupBy("run").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-             .where("id = last").groupBy("id").agg(F.count("*").alias("own")))
-    size = scratch.write("own-runs", near.select("id", F.size("runs").cast("long").alias("size"))
-                         .join(alone, "id", "left").fillna(0, ["own"]))
-    left = apart.join(size, "id")
-    right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "own")))
-    shared = F.least(F.col("size") - F.col("own"), F.col("size_b") - F.col("own_b"))
-    whole = F.greatest(shared + F.col("own") + F.col("own_b"), "size", "size_b")
+    left = apart.join(outlines, "id")
+    right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in left.columns if c != "bucket"))
+    lacks = lambda x, y: sum((F.bit_count(F.col(f"p{i}{x}").bitwiseAND(F.bitwise_not(f"p{i}{y}"))) for i in range(PARTS)), F.lit(0))
+    # shared / (size + size_b - shared) >= percent / 100, solved for shared; the cheap tests come first.
+    enough = lambda shared: shared * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent
     met = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("component_b"))
-                    & (shared * 100 >= whole * percent))
+                    & enough(F.col("common")) & enough(F.col("common_b"))
+                    & enough(F.col("common") - lacks("", "_b")) & enough(F.col("common_b") - lacks("_b", "")))
     return met.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
@@ -148,8 +176,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     first = scratch.write("first", signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("id")))
     firsts = signed.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     dealt = firsts.select("doc_id", "bands").mapInArrow(_buckets, "bucket long, id long")
-    heads = dealt.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    buckets = scratch.write("buckets", dealt.join(heads.drop("last"), "bucket"))
+    heads = scratch.write("heads", dealt.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+                          .where("head < last").drop("last"))
+    buckets = scratch.write("buckets", split_by_keys(dealt, heads, "bucket")[0].join(heads, "bucket"))
     met = scratch.write("met", buckets.select(F.col("id").alias("doc_id")).distinct())
     sets = scratch.write("sets", split_by_keys(texts, met, "doc_id")[0].join(met, "doc_id", "left_semi")
                          .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "id long, runs array<long>"))
@@ -158,11 +187,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = scratch.write("links", confirmed(tried, sets, percent))
     nodes = sets.select(F.col("id").alias("node"))
     group = scratch.write("group", connected_components(spark, nodes, links, new_run_dir(spark, "groups")))
-    rest = _open_pairs(buckets, group, sets, percent, scratch).join(tried, ["a", "b"], "left_anti")
+    apart = scratch.write("apart", _apart(buckets, group))
+    outlines = scratch.write("outlines", _outlines(apart.select("id").distinct(), sets))
+    rest = scratch.write("rest", _open_pairs(apart, outlines, percent).join(tried, ["a", "b"], "left_anti"))
     more = scratch.write("more", confirmed(rest, sets, percent))
     if not more.isEmpty():
         group = scratch.write("groups", connected_components(spark, nodes, links.unionByName(more), new_run_dir(spark, "groups")))
-    scratch.drop("buckets", "met", "sets", "tried", "links", "more", "mixed", "apart", "own-runs")
+    scratch.drop("heads", "buckets", "met", "sets", "tried", "links", "apart", "outlines", "rest", "more")
     return (signed.select("doc_id", *equal).join(first, equal, "left").join(group, F.col("id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))
 
