@@ -131,7 +131,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cut = scratch.write("all", texts.mapInArrow(_list_stretches, "doc_id long, at int, size int, anchor long, content long"))
     shared = scratch.write("anchors", cut.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                            .where("low < high").select("anchor"))
-    cut = scratch.write("shared", cut.join(shared, "anchor"))
+    cut = scratch.write("shared", split_by_keys(cut, shared, "anchor")[0].join(shared, "anchor"))
     scratch.drop("all", "anchors")
     first = scratch.write("first", cut.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("size").alias("size")))
     known = cut.drop("size").join(first, ["anchor", "content"])
