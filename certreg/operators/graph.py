@@ -2,8 +2,8 @@
 
 Uses the alternating large-star / small-star rounds of Kiveris et al. (2014,
 "Connected Components in MapReduce and Beyond"), which converge in O(log^2 n) rounds.
-Each round is one aggregation (minimum neighbour per node, combined map-side, so a hub
-node never gathers its edges in one task) and one join.  Edges of every round are
+Each half of a round is one aggregation (minimum neighbour per node, combined map-side)
+and one join, in which adaptive execution can split the edges of a hub node.  Edges of every round are
 written to the work folder and read back, which cuts the lineage and lets a lost
 executor recompute only the current round.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certreg.operators.skew import per_key
+
 
 def _orient(edges: DataFrame) -> DataFrame:
     """Edges as (a, b) with a > b, no loops, no repeats."""
@@ -22,7 +24,7 @@ def _orient(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    m = per_key(sym, "a", F.least(F.min("b"), F.min("a")).alias("m"))
     # For each node u and neighbour v > u: edge (v, m(u)).
     return _orient(sym.where(F.col("b") > F.col("a")).join(m, "a")
                    .select(F.col("b").alias("a"), F.col("m").alias("b")))
@@ -30,7 +32,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # In oriented edges, the neighbours of a below it are exactly its b's.
-    m = e.groupBy("a").agg(F.min("b").alias("m"))
+    m = per_key(e, "a", F.min("b").alias("m"))
     j = e.join(m, "a")
     return _orient(j.select(F.col("b").alias("a"), F.col("m").alias("b"))
                    .unionByName(j.select(F.col("a"), F.col("m").alias("b"))))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certreg.functions.text import WHITESPACE
+from certreg.operators.skew import per_key
 
 
 def word_set(text: Column) -> Column:
@@ -50,7 +51,7 @@ def _set_pairs(d: DataFrame, threshold: float) -> DataFrame:
     """Pairs (id_a < id_b) of distinct word sets with Jaccard similarity >= threshold."""
     d = d.withColumn("n", F.size("words"))
     tokens = d.select("id", "n", F.explode("words").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count("*").alias("f"))
+    freq = per_key(tokens, "w", F.count("*").alias("f"))
     ranked = tokens.join(freq, "w").withColumn(
         "r", F.row_number().over(Window.partitionBy("id").orderBy("f", "w")))
     # Prefix length for threshold t: n - ceil(t * n) + 1 (computed with a tolerance for rounding).

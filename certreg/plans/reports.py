@@ -15,6 +15,7 @@ from certreg.functions.xml import element, elements, first
 from certreg.operators import records as rec
 from certreg.operators.graph import connected_components
 from certreg.operators.similarity import jaccard_pairs, word_set
+from certreg.operators.skew import per_key
 from certreg.plans.run import RunInputs, read_table
 from certreg.session import materialize, new_run_dir
 
@@ -28,28 +29,24 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _current(spark: SparkSession, tables_dir: str, columns: list[str],
-             extra_paths: list[str] | None = None) -> DataFrame:
-    run = RunInputs(spark, tables_dir)
-    cur = run.current(rec.paths_for(columns) + list(extra_paths or []))
-    cols = [c for c in columns if c != "numero_fiche"]
-    return cur.select("numero_fiche", "record_id", "register", *rec.fiche_columns(F.col("fiche"), cols),
-                      "fiche")
+def _current(spark: SparkSession, tables_dir: str, columns: list[str], paths: list[str] | None = None,
+             **values: Column) -> DataFrame:
+    """Current records: the given published columns, and ``values`` read from ``paths`` of each record.
 
-
-def _current_partners(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    cur = _current(spark, tables_dir, columns, rec.PARTNER_PATHS)
-    return cur.select("numero_fiche", *[c for c in columns if c != "numero_fiche"],
-                      F.explode(rec.partner_entries(F.col("fiche"))).alias("p")).select("*", "p.*").drop("p")
+    Both are computed before the latest copy is chosen, so whole records are not shuffled.
+    """
+    keyed = RunInputs(spark, tables_dir).keyed(rec.paths_for(columns) + list(paths or []))
+    return rec.current_records(keyed.select("numero_fiche", "record_id", "register", *rec.fiche_columns(F.col("fiche"), columns),
+                                            *(v.alias(name) for name, v in values.items())))
 
 
 def level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per European level: current records, active ones, partner rows of the active ones."""
-    cur = _current(spark, tables_dir, ["nomenclature_europe_niveau", "actif"], rec.PARTNER_PATHS)
     partners = F.coalesce(F.size(elements(F.col("fiche"), "PARTENAIRES/PARTENAIRE")), F.lit(0))
+    cur = _current(spark, tables_dir, ["nomenclature_europe_niveau", "actif"], rec.PARTNER_PATHS, partners=partners)
     return (cur.groupBy("nomenclature_europe_niveau")
             .agg(F.count("*").alias("records"), _count_if(_active()).alias("active_records"),
-                 F.sum(F.when(_active(), partners).otherwise(0)).cast("long").alias("partner_rows")))
+                 F.sum(F.when(_active(), F.col("partners")).otherwise(0)).cast("long").alias("partner_rows")))
 
 
 def register_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +61,8 @@ def certifier_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     A current record holds at most one row per SIRET, so counting rows per (SIRET, name)
     and summing per SIRET gives distinct records; one chain of aggregations, one parse.
     """
-    cur = _current(spark, tables_dir, ["actif"], rec.CERTIFIER_PATHS)
-    rows = cur.select("actif", F.explode(rec.certifier_entries(F.col("fiche"))).alias("c"))
+    cur = _current(spark, tables_dir, ["actif"], rec.CERTIFIER_PATHS, entries=rec.certifier_entries(F.col("fiche")))
+    rows = cur.select("actif", F.explode("entries").alias("c"))
     by_name = (rows.groupBy("c.siret_certificateur", "c.nom_certificateur")
                .agg(F.count("*").alias("n"), _count_if(_active()).alias("a")))
     named = F.when(F.col("nom_certificateur").isNotNull(), F.struct(-F.col("n"), F.col("nom_certificateur")))
@@ -75,15 +72,22 @@ def certifier_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partner_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per digits-only partner SIRET: records, active records, rows and accreditation kinds."""
-    p = _current_partners(spark, tables_dir, ["actif"])
-    p = p.where(F.col("siret_partenaire").isNotNull()).withColumn(
-        "siret_digits", siret_digits(F.col("siret_partenaire")))
-    return (p.groupBy("siret_digits")
-            .agg(F.count_distinct("numero_fiche").alias("records"),
-                 F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records"),
-                 F.count("*").alias("partner_rows"),
-                 F.array_sort(F.collect_set("habilitation_partenaire")).alias("habilitations")))
+    """Per digits-only partner SIRET: records, active records, rows and accreditation kinds.
+
+    Each record adds one marked row per distinct SIRET to its partner rows.  Counting the
+    marked rows gives distinct records in a single aggregation.
+    """
+    partners = F.transform(
+        F.filter(rec.partner_entries(F.col("fiche")), lambda p: p.siret_partenaire.isNotNull()),
+        lambda p: F.struct(siret_digits(p.siret_partenaire).alias("siret_digits"),
+                           p.habilitation_partenaire.alias("habilitation"), F.lit(False).alias("record")))
+    cur = _current(spark, tables_dir, ["actif"], rec.PARTNER_PATHS, partners=partners)
+    once = F.transform(F.array_distinct("partners.siret_digits"), lambda s: F.struct(
+        s.alias("siret_digits"), F.lit(None).cast("string").alias("habilitation"), F.lit(True).alias("record")))
+    return (cur.select("actif", F.inline(F.concat("partners", once))).groupBy("siret_digits")
+            .agg(_count_if(F.col("record")).alias("records"), _count_if(F.col("record") & _active()).alias("active_records"),
+                 _count_if(~F.col("record")).alias("partner_rows"),
+                 F.array_sort(F.collect_set("habilitation")).alias("habilitations")))
 
 
 def top_partners(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -99,13 +103,13 @@ def top_partners(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
 
 def rome_code_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per occupation code: records listing it, active ones, usual label, record numbers."""
-    cur = _current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["codes_rome"])
+    cur = _current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["codes_rome"], codes=nested.rome_codes(F.col("fiche")))
     # The entries feed two aggregations; they are written once so that records are parsed once.
-    e = materialize(cur.select("numero_fiche", "actif", F.inline(nested.rome_codes(F.col("fiche")))), "rome_entries")
+    e = materialize(cur.select("numero_fiche", "actif", F.inline("codes")), "rome_entries")
     counts = (e.groupBy("code")
-              .agg(F.count_distinct("numero_fiche").alias("records"),
-                   F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records"),
-                   F.array_sort(F.collect_set("numero_fiche")).alias("numero_fiches")))
+              .agg(F.array_sort(F.collect_set("numero_fiche")).alias("numero_fiches"),
+                   F.size(F.collect_set(F.when(_active(), F.col("numero_fiche")))).cast("long").alias("active_records"))
+              .withColumn("records", F.size("numero_fiches").cast("long")))
     labels = (e.where(F.col("libelle").isNotNull()).groupBy("code", "libelle").agg(F.count("*").alias("n"))
               .groupBy("code").agg(F.min_by("libelle", F.struct(-F.col("n"), F.col("libelle"))).alias("libelle")))
     return counts.join(labels, "code", "left").select("code", "records", "active_records", "libelle",
@@ -114,18 +118,15 @@ def rome_code_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nsf_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records per training-field code."""
-    cur = _current(spark, tables_dir, ["actif"], ["CODES_NSF"])
     codes = F.transform(elements(F.col("fiche"), "CODES_NSF/NSF"), lambda x: clean_text(first(x.getField("CODE"))))
-    e = cur.select("numero_fiche", "actif", F.explode(codes).alias("code")).where(F.col("code").isNotNull())
-    return (e.groupBy("code")
-            .agg(F.count_distinct("numero_fiche").alias("records"),
-                 F.count_distinct(F.when(_active(), F.col("numero_fiche"))).alias("active_records")))
+    cur = _current(spark, tables_dir, ["actif"], ["CODES_NSF"], codes=F.array_distinct(codes))
+    e = cur.select("actif", F.explode("codes").alias("code")).where(F.col("code").isNotNull())
+    return e.groupBy("code").agg(F.count("*").alias("records"), _count_if(_active()).alias("active_records"))
 
 
 def _stats_entries(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    cur = _current(spark, tables_dir, columns, rec.NESTED_PATHS["statistiques"])
-    return cur.select("numero_fiche", *[c for c in columns if c != "numero_fiche"],
-                      F.inline(nested.promotion_stats(F.col("fiche"))))
+    cur = _current(spark, tables_dir, columns, rec.NESTED_PATHS["statistiques"], entries=nested.promotion_stats(F.col("fiche")))
+    return cur.select("numero_fiche", *columns, F.inline("entries"))
 
 
 def promotion_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,10 +158,9 @@ def registration_expiry_by_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def route_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per access route: current records open through it, and the active ones (six rows)."""
-    cur = _current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["voies_acces"])
-    flags = nested.route_flags(F.col("fiche"))
     names = [n for n, _ in nested.ROUTES]
-    wide = cur.select("actif", *flags)
+    wide = _current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["voies_acces"],
+                    **dict(zip(names, nested.route_flags(F.col("fiche")), strict=True)))
     sums = []
     for n in names:
         sums += [_count_if(F.col(n)).alias(f"{n}_open"), _count_if(F.col(n) & _active()).alias(f"{n}_active")]
@@ -172,8 +172,8 @@ def route_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broken_equivalences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared equivalences whose target is not a current record."""
-    cur = _current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"])
-    cur = materialize(cur.select("numero_fiche", nested.equivalences(F.col("fiche")).alias("targets")), "equivalences")
+    cur = materialize(_current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"],
+                               targets=nested.equivalences(F.col("fiche"))), "equivalences")
     edges = cur.select("numero_fiche", F.explode("targets").alias("target"))
     keys = cur.select(F.col("numero_fiche").alias("target"))
     return (edges.where(F.col("target") != F.col("numero_fiche"))
@@ -182,7 +182,8 @@ def broken_equivalences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partner_siret_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner SIRETs of current records classed valid, formatted, missing or other."""
-    p = _current_partners(spark, tables_dir, [])
+    cur = _current(spark, tables_dir, [], rec.PARTNER_PATHS, partners=rec.partner_entries(F.col("fiche")))
+    p = cur.select("numero_fiche", F.explode("partners.siret_partenaire").alias("siret_partenaire"))
     s = F.col("siret_partenaire")
     cls = (F.when(s.isNull(), "missing").when(s.rlike(r"^[0-9]{14}\z"), "valid")
            .when(F.replace(s, F.lit(" "), F.lit("")).rlike(r"^[0-9]{14}\z"), "formatted")
@@ -193,11 +194,11 @@ def partner_siret_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def certifier_site_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Certifier SIRETs given more than one distinct website by the current records."""
-    cur = _current(spark, tables_dir, [], rec.CERTIFIER_PATHS)
     entries = F.transform(elements(F.col("fiche"), "CERTIFICATEURS/CERTIFICATEUR"), lambda e: F.struct(
         clean_text(first(e.getField("SIRET_CERTIFICATEUR"))).alias("siret"),
         clean_text(first(e.getField("SITE_INTERNET"))).alias("site")))
-    e = (cur.select("numero_fiche", F.inline(entries))
+    cur = _current(spark, tables_dir, [], rec.CERTIFIER_PATHS, entries=entries)
+    e = (cur.select("numero_fiche", F.inline("entries"))
          .where(F.col("siret").isNotNull() & F.col("site").isNotNull()))
     return (e.groupBy(F.col("siret").alias("siret_certificateur"))
             .agg(F.array_sort(F.collect_set("site")).alias("sites"),
@@ -207,9 +208,8 @@ def certifier_site_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_xml_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose title or raw status differs between the CSV export and the current XML."""
-    cur = _current(spark, tables_dir, ["intitule"], ["ACTIF"])
-    xml = cur.select("numero_fiche", F.col("intitule").alias("intitule_xml"),
-                     clean_text(element(F.col("fiche"), "ACTIF")).alias("actif_xml"))
+    cur = _current(spark, tables_dir, ["intitule"], ["ACTIF"], actif_xml=clean_text(element(F.col("fiche"), "ACTIF")))
+    xml = cur.select("numero_fiche", F.col("intitule").alias("intitule_xml"), "actif_xml")
     csv = read_table(spark, tables_dir, "csv_fiches")
 
     def cleaned(c: str) -> Column:
@@ -229,26 +229,24 @@ def csv_xml_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_partners_per_level(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per European level: exact current records and estimated distinct partner SIRETs.
 
-    Records keep one row even without partners (explode_outer), so both figures come
-    from one aggregation over one parse.
+    Records keep one row even without partners, and the first row of each is counted, so
+    both figures come from one aggregation over one parse.
     """
-    cur = _current(spark, tables_dir, ["nomenclature_europe_niveau"], rec.PARTNER_PATHS)
-    digits = F.transform(F.filter(rec.partner_entries(F.col("fiche")),
-                                  lambda p: p.siret_partenaire.isNotNull()),
+    digits = F.transform(F.filter(rec.partner_entries(F.col("fiche")), lambda p: p.siret_partenaire.isNotNull()),
                          lambda p: siret_digits(p.siret_partenaire))
-    rows = cur.select("nomenclature_europe_niveau", "numero_fiche", F.explode_outer(digits).alias("siret_digits"))
+    cur = _current(spark, tables_dir, ["nomenclature_europe_niveau"], rec.PARTNER_PATHS, digits=digits)
+    rows = cur.select("nomenclature_europe_niveau", F.posexplode_outer("digits").alias("at", "siret_digits"))
     return (rows.groupBy("nomenclature_europe_niveau")
-            .agg(F.count_distinct("numero_fiche").alias("records"),
+            .agg(_count_if(F.coalesce("at", F.lit(0)) == 0).alias("records"),
                  F.approx_count_distinct("siret_digits", rsd).cast("double").alias("distinct_partners")))
 
 
 def detail_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per detail column: non-null texts and approximate 50th, 90th, 99th percentile lengths."""
     from certreg.schemas import DETAIL_COLUMNS
-    cur = _current(spark, tables_dir, DETAIL_COLUMNS)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.char_length(c).alias("len"))
-                      for c in DETAIL_COLUMNS])
-    long = cur.select(F.inline(pairs))
+    lengths = F.array(*[F.struct(F.lit(c).alias("column_name"), F.char_length(v).alias("len"))
+                        for c, v in zip(DETAIL_COLUMNS, rec.fiche_columns(F.col("fiche"), DETAIL_COLUMNS), strict=True)])
+    long = _current(spark, tables_dir, [], rec.paths_for(DETAIL_COLUMNS), lengths=lengths).select(F.inline("lengths"))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     out = long.groupBy("column_name").agg(F.count("len").alias("non_null"), q.alias("q"))
     return out.select("column_name", "non_null", *[F.get("q", i).cast("int").alias(n)
@@ -257,12 +255,12 @@ def detail_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
 
 def equivalence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of transitively equivalent record numbers, with the smallest as class name."""
-    cur = _current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"])
-    cur = materialize(cur.select("numero_fiche", nested.equivalences(F.col("fiche")).alias("targets")), "equivalences")
+    cur = materialize(_current(spark, tables_dir, [], rec.NESTED_PATHS["correspondances"],
+                               targets=nested.equivalences(F.col("fiche"))), "equivalences")
     edges = cur.select(F.col("numero_fiche").alias("a"), F.explode("targets").alias("b"))
     nodes = cur.select(F.col("numero_fiche").alias("node"))
     comp = connected_components(spark, nodes, edges, new_run_dir(spark, "components"))
-    sizes = comp.groupBy("component").agg(F.count("*").alias("component_size"))
+    sizes = per_key(comp, "component", F.count("*").alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("numero_fiche"), "component", "component_size")
 
 

@@ -76,10 +76,3 @@ class RunInputs:
     def current(self, paths: list[str]) -> DataFrame:
         """The current copy (largest record_id) of each key of the run."""
         return rec.current_records(self.keyed(paths))
-
-    def current_fiches(self, columns: list[str]) -> DataFrame:
-        """Current records with the given published columns and ``register``."""
-        cur = self.current(rec.paths_for(columns))
-        cols = [c for c in columns if c != "numero_fiche"]
-        return cur.select("numero_fiche", "record_id", "export_id", "register", "reg_rank",
-                          *rec.fiche_columns(cur.fiche, cols), "fiche")

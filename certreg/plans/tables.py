@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from certreg.functions.text import row_bytes as row_bytes_expr
 from certreg.functions.text import siret_digits
 from certreg.operators import merge
+from certreg.operators.skew import per_key
 from certreg.plans.run import read_table, stored_tables, table_path
 from certreg.schemas import EVOLVED_COLUMNS, FICHES_COLUMNS, TABLE_SCHEMAS
 from certreg.sinks.snapshot import SnapshotStore
@@ -58,7 +59,7 @@ def table_status(spark: SparkSession, tables_dir: str, names: list[str] | None =
 
 def orphan_children(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child rows whose record number has no row in the fiches table."""
-    parents = read_table(spark, tables_dir, "stored_fiches").select("numero_fiche").distinct()
+    parents = per_key(read_table(spark, tables_dir, "stored_fiches"), "numero_fiche")
     frames = [read_table(spark, tables_dir, t).join(parents, "numero_fiche", "left_anti")
               .groupBy("numero_fiche").agg(F.count("*").alias("child_rows"))
               .select(F.lit(t).alias("table_name"), "numero_fiche", "child_rows") for t in CHILD_TABLES]
