@@ -18,7 +18,7 @@ from certreg.streaming import jobs as streaming
 MODULES = [records, reports, sync, csv_sync, tables, lookup, jobs, streaming]
 # Jobs that publish run through their wrappers, which pick a fresh output folder.
 JOB_NAMES = {"full_sync", "enrichment_job", "daily_detail_update", "csv_sync_job", "bootstrap_tables",
-             "schema_evolve", "truncate_tables"}
+             "schema_evolve", "truncate_tables", "upsert", "sync_records"}
 # Names whose function is registered under another name.
 ALIASES = {"csv_scan": csv_sync.csv_scan_partners}
 

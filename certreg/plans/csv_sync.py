@@ -8,6 +8,8 @@ largest existing id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,29 +113,41 @@ def csv_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_files(files)
 
 
+def publish_exports(stored: dict[str, DataFrame], exports: dict[str, DataFrame], store: SnapshotStore) -> DataFrame:
+    """Mirror CSV exports, keyed by their target table, and publish the changed tables together.
+
+    Records go first: children of deleted records are deleted before their own export is
+    mirrored.  Returns the row count of each published table.
+    """
+    tables = dict(stored)
+    last_partner_id = None
+    if "stored_partenaires" in exports:
+        # Serial ids never go back: new partners continue after the last id given before the cascade.
+        last_partner_id = stored["stored_partenaires"].agg(F.max("id")).first()[0] or 0
+    changed = set(exports)
+    if "stored_fiches" in exports:
+        tables["stored_fiches"], deleted = sync_fiches(stored["stored_fiches"], exports["stored_fiches"])
+        for child in ("stored_certificateurs", "stored_partenaires"):
+            tables[child] = merge.cascade_delete(stored[child], deleted)
+            changed.add(child)
+    if "stored_certificateurs" in exports:
+        tables["stored_certificateurs"] = sync_certifier_table(tables["stored_certificateurs"], exports["stored_certificateurs"])
+    if "stored_partenaires" in exports:
+        tables["stored_partenaires"] = sync_partner_table(tables["stored_partenaires"], exports["stored_partenaires"],
+                                                          last_id=last_partner_id)
+    if "stored_blocs" in exports:
+        tables["stored_blocs"] = sync_block_table(tables["stored_blocs"], exports["stored_blocs"])
+    version = store.publish({n: tables[n] for n in stored if n in changed})
+    return reduce(DataFrame.unionByName, [
+        store.spark.read.parquet(store.table_path(n, version)).select(F.lit(n).alias("table_name"), F.count("*").alias("row_count"))
+        for n in stored if n in changed])
+
+
 def csv_sync_job(spark: SparkSession, tables_dir: str, store: SnapshotStore) -> DataFrame:
-    """Mirror the four CSV exports, parent first, and publish the four tables together."""
-    t = {n: read_table(spark, tables_dir, n) for n in
-         ["stored_fiches", "stored_certificateurs", "stored_partenaires", "stored_blocs",
-          "csv_fiches", "csv_certificateurs", "csv_partenaires", "csv_blocs"]}
-    fiches, deleted = sync_fiches(t["stored_fiches"], t["csv_fiches"])
-    certifiers = merge.cascade_delete(t["stored_certificateurs"], deleted)
-    partners = merge.cascade_delete(t["stored_partenaires"], deleted)
-    # Serial ids never go back: new partners continue after the last id given before the cascade.
-    last_partner_id = t["stored_partenaires"].agg(F.max("id")).first()[0] or 0
-    tables = {
-        "stored_fiches": fiches,
-        "stored_certificateurs": sync_certifier_table(certifiers, t["csv_certificateurs"]),
-        "stored_partenaires": sync_partner_table(partners, t["csv_partenaires"], last_id=last_partner_id),
-        "stored_blocs": sync_block_table(t["stored_blocs"], t["csv_blocs"]),
-    }
-    version = store.publish(tables)
-    counts = [spark.read.parquet(store.table_path(n, version)).select(
-        F.lit(n).alias("table_name"), F.count("*").alias("row_count")) for n in tables]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Mirror the four CSV exports of a folder of tables and publish the four tables together."""
+    names = ("fiches", "certificateurs", "partenaires", "blocs")
+    return publish_exports({f"stored_{n}": read_table(spark, tables_dir, f"stored_{n}") for n in names},
+                           {f"stored_{n}": read_table(spark, tables_dir, f"csv_{n}") for n in names}, store)
 
 
 # DuckDB SQL stating what the CSV merges return, for tests.

@@ -46,7 +46,7 @@ def test_cut_files_and_members_are_refused(spark, scratch):
         with zipfile.ZipFile(f"{scratch}/{name}.zip", "w") as z:
             z.writestr("export.xml", cut)
     with pytest.raises(Exception, match="ends early"):
-        files.sync_files(spark, f"{scratch}/a.zip", f"{scratch}/b.zip", f"{scratch}/out")
+        files.sync_files(spark, [f"{scratch}/a.zip", f"{scratch}/b.zip"], f"{scratch}/out")
     assert not SnapshotStore(spark, f"{scratch}/out").versions()
 
 

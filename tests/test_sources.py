@@ -104,7 +104,7 @@ def test_file_profile_and_sync_from_files(spark, scratch):
     rs = _write(os.path.join(scratch, "rs.xml"), f"<FICHES>{rs_body}</FICHES>")
     prof = {r.path: (r.root_tag, r.version_flux, r.records) for r in files.export_file_profile(spark, [rncp, rs]).collect()}
     assert prof == {rncp: ("FICHES", "4.1", 3), rs: ("FICHES", "Unknown", 1)}
-    row = files.sync_files(spark, rncp, rs, os.path.join(scratch, "pub")).first()
+    row = files.sync_files(spark, [rncp, rs], os.path.join(scratch, "pub")).first()
     assert (row.fiches, row.certificateurs, row.partenaires, row.blocs) == (3, 2, 4, 1)
     cut = _write(os.path.join(scratch, "cut.xml"), GOLDEN_EXPORT[:-12])
     with pytest.raises(files.IncompleteExportError):
