@@ -108,4 +108,4 @@ def test_file_profile_and_sync_from_files(spark, scratch):
     assert (row.fiches, row.certificateurs, row.partenaires, row.blocs) == (3, 2, 4, 1)
     cut = _write(os.path.join(scratch, "cut.xml"), GOLDEN_EXPORT[:-12])
     with pytest.raises(files.IncompleteExportError):
-        files.sync_files(spark, cut, rs, os.path.join(scratch, "pub2"))
+        files.sync_files(spark, [cut, rs], os.path.join(scratch, "pub2"))
