@@ -64,7 +64,7 @@ def _encode(path: str):
 
 def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(low, 500) for whole in batches for low in range(0, len(whole), 500)):
             out: dict[str, list] = {k: [] for k in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
             for doc, at, ids in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 n, start = len(ids) // 2, 0

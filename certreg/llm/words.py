@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes handled at once; a longer document is still handled whole.
-CHUNK_BYTES = 1 << 19
+#: Bytes and rows handled at once; a longer document is still handled whole.
+CHUNK_BYTES, CHUNK_ROWS = 1 << 18, 128
 
 _U = np.uint64
 _BASE_BYTE, _BASE_WORD = 0x9E3779B97F4A7C1B, 0xD1342543DE82EF93
@@ -51,17 +52,27 @@ def _power(base: int, n: int) -> np.ndarray:
         row = np.full(max(n, 1 << 16), base, dtype=_U)
         row[0] = 1
         have = np.multiply.accumulate(row)
-        if n <= 8 * CHUNK_BYTES:  # one huge document must not pin its table for good
+        if n <= 4 * CHUNK_BYTES:  # one huge word must not pin its table for good
             _powers[base] = have
     return have[:n]
 
 
 def slice_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Hash of codes[start:end] for each pair; equal slices get equal hashes."""
-    total = np.zeros(len(codes) + 1, dtype=_U)
-    np.cumsum(codes * _power(base, len(codes)), out=total[1:])
-    back = _power(pow(base, -1, 1 << 64), len(codes) + 1)
-    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(_U))
+    """Hash of codes[start:end] for each pair; equal slices get equal hashes.
+
+    ``starts`` ascend, so that a long document needs sums over one part of it at a time.
+    """
+    out = np.zeros(len(starts), dtype=_U)
+    cuts = [*np.searchsorted(starts, np.arange(0, len(codes), CHUNK_BYTES)).tolist(), len(starts)]
+    for a, b in pairwise(cuts):
+        if a < b:
+            low, high = int(starts[a]), int(ends[a:b].max())
+            total = np.zeros(high - low + 1, dtype=_U)
+            np.cumsum(codes[low:high] * _power(base, high - low), out=total[1:])
+            back = _power(pow(base, -1, 1 << 64), high - low + 1)
+            begin, end = starts[a:b] - low, ends[a:b] - low
+            out[a:b] = mix((total[end] - total[begin]) * back[begin] + (end - begin).astype(_U))
+    return out
 
 
 @dataclass
@@ -105,12 +116,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``size`` bytes; every row is in one of them, whole."""
+    """Row ranges of about ``size`` bytes and few rows; every row is in one of them, whole."""
     low, n = 0, len(offsets) - 1
     while low < n:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
-        yield low, min(high, n)
-        low = min(high, n)
+        high = min(high, low + CHUNK_ROWS, n)
+        yield low, high
+        low = high
 
 
 def words(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[Words]:
