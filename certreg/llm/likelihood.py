@@ -9,6 +9,11 @@ class of their own, all others share classes by their form.  Every partition the
 its own copy of the network on all its documents, from the same start, and the copies are
 averaged by their number of words.  Everything that is learned thus covers every document.
 
+A word that shares its class is scored as the class, given the neighbours, times the word,
+given the class.  The second factor comes from the counts of all words, a table that grows
+with the corpus and stays distributed.  Documents ask it for their words in blocks, one
+request for each distinct word of a block.  A word that training never saw counts as seen once.
+
 A class is predicted in two steps of ``SIDE`` choices, the second given the first, which
 costs far less than one choice among ``SIDE ** 2``.
 
@@ -19,15 +24,18 @@ gives an empty result; repeated rows score alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.llm.quality import forms
 from certreg.llm.words import Words, words
+from certreg.session import materialize
 
 SIDE = 32
 CLASSES = SIDE * SIDE
@@ -36,15 +44,29 @@ SHARED = 63
 HIDDEN = 16
 REACH = (-2, -1, 1, 2)
 STEP, BATCH = 0.15, 4096
+#: Words and rows of a block of documents; row numbers in a block take two bytes.
+BLOCK_WORDS, BLOCK_ROWS = 1 << 20, 60_000
+_FORM = np.uint64(0x9FB21C651E98DF25)
+
+
+def _shared_class(w: Words) -> np.ndarray:
+    """Class of every word if it is outside the vocabulary."""
+    return (forms(w) % np.uint64(SHARED)).astype(np.int64) + 1
 
 
 @dataclass
 class Network:
-    """Classes of known words (sorted hashes) and the weights, kept in one flat array."""
+    """Classes of known words (sorted hashes) and the weights, kept in one flat array.
+
+    ``within`` is the logarithm of the number of words in each shared class, 0 for known
+    words; ``counts`` says how often each word occurs in each form.
+    """
 
     known: np.ndarray
     known_class: np.ndarray
     flat: np.ndarray
+    within: np.ndarray
+    counts: DataFrame | None = None
 
     SHAPES = (("near", (len(REACH), CLASSES, HIDDEN)), ("high", (HIDDEN, SIDE)), ("high_bias", (SIDE,)),
               ("low", (HIDDEN, SIDE)), ("low_bias", (SIDE, SIDE)))
@@ -61,8 +83,7 @@ class Network:
     def classes(self, w: Words) -> tuple[np.ndarray, np.ndarray]:
         """Class of every word, with the edge class two places around each row, and where words are."""
         at = np.minimum(np.searchsorted(self.known, w.hashes), len(self.known) - 1)
-        shared = (forms(w) % np.uint64(SHARED)).astype(np.int64) + 1
-        found = np.where(self.known[at] == w.hashes, self.known_class[at], shared)
+        found = np.where(self.known[at] == w.hashes, self.known_class[at], _shared_class(w))
         place = np.arange(len(found)) + 2 * (w.row_of_word() + 1)
         out = np.zeros(len(found) + 2 * len(w.first), np.int64)
         out[place] = found
@@ -74,7 +95,8 @@ def _start(counts: pa.Table) -> Network:
     order = np.argsort(counts["word"].to_numpy())
     known, n = counts["word"].to_numpy()[order].view(np.uint64), counts["n"].to_numpy()[order].astype(float)
     by_hash = np.argsort(known)
-    net = Network(known[by_hash], np.arange(len(known)) + SHARED + 1, np.zeros(sum(int(np.prod(s)) for _, s in Network.SHAPES), np.float32))
+    net = Network(known[by_hash], np.arange(len(known)) + SHARED + 1, np.zeros(sum(int(np.prod(s)) for _, s in Network.SHAPES), np.float32),
+                  np.zeros(CLASSES))
     share = np.full(CLASSES, n.sum() / SHARED)  # about half of all words are outside the vocabulary
     share[[0, *net.known_class]] = 1
     share[net.known_class] += n[by_hash]
@@ -143,22 +165,25 @@ def train_step(net: Network, memory: np.ndarray, text: np.ndarray, place: np.nda
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for w in words(batch.column(0), lower=True):
-            word, n = np.unique(w.hashes, return_counts=True)
-            yield pa.record_batch({"word": pa.array(word.view(np.int64)), "n": pa.array(n)})
+            form = _shared_class(w)
+            _, at, n = np.unique(w.hashes + form.astype(np.uint64) * _FORM, return_index=True, return_counts=True)
+            yield pa.record_batch({"word": pa.array(w.hashes[at].view(np.int64)), "form": pa.array(form[at]), "n": pa.array(n)})
 
 
 def train(docs: DataFrame) -> Network | None:
     """Learn from every text of ``docs``; None if there are no words at all."""
     texts = docs.select("text")
-    counts = (texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(CLASSES - SHARED - 1).toArrow())
-    if not len(counts):
+    counts = materialize(texts.mapInArrow(_count_words, "word long, form long, n long").groupBy("word", "form").agg(F.sum("n").alias("n")), "words")
+    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CLASSES - SHARED - 1).toArrow()
+    if not len(frequent):
         return None
-    start = _start(counts)
+    start = _start(frequent)
+    rare = counts.where(~F.col("word").isin(frequent["word"].to_pylist())).groupBy("form").agg(F.sum("n").alias("n")).toArrow()
+    start.within[rare["form"].to_numpy()] = np.log(rare["n"].to_numpy() + 1)  # one more for words not seen
     held = docs.sparkSession.sparkContext.broadcast(start)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = Network(held.value.known, held.value.known_class, held.value.flat.copy())
+        net = replace(held.value, flat=held.value.flat.copy())
         memory, total, rng = np.zeros_like(net.flat), 0, np.random.default_rng(11)
         for batch in batches:
             for w in words(batch.column(0), lower=True):
@@ -175,21 +200,66 @@ def train(docs: DataFrame) -> Network | None:
             .agg((F.sum("weight") / F.sum("words")).alias("weight")).toArrow())
     flat = np.zeros_like(start.flat)
     flat[mean["at"].to_numpy()] = mean["weight"].to_numpy()
-    return Network(start.known, start.known_class, flat)
+    return replace(start, flat=flat, counts=counts)
+
+
+def _requests(docs: list[pa.RecordBatch], asked: list[tuple[np.ndarray, ...]], block: int) -> Iterator[pa.RecordBatch]:
+    """A block as one row with its documents and one for each distinct word, with the rows that hold it."""
+    rows = pa.Table.from_batches(docs).combine_chunks().to_struct_array().combine_chunks()
+    word, form, row = (np.concatenate(x) for x in zip(*asked, strict=True)) if asked else (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
+    key = word + form.astype(np.uint64) * _FORM
+    order = np.argsort(key, kind="stable")
+    new = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0]) if len(key) else order
+    edge = np.r_[new, len(key)].astype(np.int32) * 2
+    first = order[new]
+    held = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(edge), pa.py_buffer(row[order].astype(np.uint16))])
+    whole = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+    names = ["block", "word", "form", "rows", "docs"]
+    yield pa.record_batch([pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), whole], names)
+    yield pa.record_batch([pa.array(np.full(len(new), block)), pa.array(word[first].view(np.int64)), pa.array(form[first]), held,
+                           pa.nulls(len(new), whole.type)], names)
+
+
+def _add_words(block: pa.Table) -> pa.Table:
+    """The documents of a block, with the logarithms of their words' counts added."""
+    is_word = pc.is_valid(block["word"])
+    docs = pa.Table.from_struct_array(block.filter(pc.invert(is_word))["docs"].combine_chunks().flatten())
+    asked = block.filter(is_word)
+    rows = np.frombuffer(b"".join(asked["rows"].to_pylist()), np.uint16)
+    each = np.repeat(asked["log_n"].to_numpy(), pc.binary_length(asked["rows"]).to_numpy() // 2)
+    total = docs["log_likelihood"].to_numpy() + np.bincount(rows, each, len(docs))
+    return docs.set_column(2, "log_likelihood", pa.array(total))
 
 
 def score_documents(docs: DataFrame, net: Network | None) -> DataFrame:
     """doc_id, n_words, log_likelihood (sum over all words) and mean_log_probability."""
-    held = docs.sparkSession.sparkContext.broadcast(net)
+    spark, row = docs.sparkSession, "doc_id long, n_words long, log_likelihood double"
+    held = spark.sparkContext.broadcast(net and replace(net, counts=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, done, asked, n_rows, n_words = TaskContext.get().partitionId() << 32, [], [], 0, 0
         for batch in batches:
             for w in words(batch.column(1), lower=True):
-                each = log_probabilities(held.value, *held.value.classes(w)) if len(w.hashes) else np.zeros(0)
-                yield pa.record_batch({"doc_id": batch.column(0)[w.rows], "n_words": pa.array(w.counts.astype(np.int64)),
-                                       "log_likelihood": pa.array(np.bincount(w.row_of_word(), each, len(w.counts)).astype(float))})
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double").withColumn(
+                each, row = np.zeros(0), w.row_of_word()
+                if len(w.hashes):
+                    text, place = held.value.classes(w)
+                    each = log_probabilities(held.value, text, place) - held.value.within[text[place]]
+                    rare = np.flatnonzero(text[place] <= SHARED)
+                    asked.append((w.hashes[rare], text[place][rare], row[rare] + n_rows))
+                done.append(pa.record_batch({"doc_id": batch.column(0)[w.rows], "n_words": pa.array(w.counts.astype(np.int64)),
+                                             "log_likelihood": pa.array(np.bincount(row, each, len(w.counts)).astype(float))}))
+                n_rows, n_words = n_rows + len(w.counts), n_words + len(w.hashes)
+                if n_words >= BLOCK_WORDS or n_rows >= BLOCK_ROWS:
+                    yield from _requests(done, asked, block)
+                    block, done, asked, n_rows, n_words = block + 1, [], [], 0, 0
+        if done:
+            yield from _requests(done, asked, block)
+
+    blocks = docs.select("doc_id", "text").mapInArrow(run, f"block long, word long, form long, rows binary, docs array<struct<{row}>>")
+    counts = net.counts if net else spark.createDataFrame([], "word long, form long, n long")
+    seen = counts.where("n > 1").select("word", "form", F.log("n").alias("log_n"))  # the logarithm of 1 adds nothing
+    whole = blocks.join(seen, ["word", "form"], "left").select("block", "word", "rows", "docs", F.coalesce("log_n", F.lit(0.0)).alias("log_n"))
+    return whole.groupBy("block").applyInArrow(_add_words, row).withColumn(
         "mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

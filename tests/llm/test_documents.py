@@ -144,6 +144,16 @@ def test_likely_neighbours_score_higher(documents):
     assert slope_of(net) < 0
 
 
+def test_rare_words_of_one_form_score_by_their_own_frequency(documents):
+    """More words than the vocabulary holds occur ten times; of two others, one is more usual."""
+    usual = " ".join("".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(1000))
+    rows = [(i, usual) for i in range(10)] + [(20, "aaa baa zorpal caa daa"), (21, "aaa baa zorpil caa daa"), (22, "zorpal x zorpal"), (23, "x zorpal")]
+    docs = documents([*rows, (24, None)])
+    got = {r.doc_id: r for r in likelihood.score_documents(docs, likelihood.train(docs)).collect()}
+    assert len(got) == 15 and got[24].log_likelihood == 0
+    assert got[20].log_likelihood - got[21].log_likelihood == pytest.approx(np.log(4), abs=1e-4)
+
+
 def test_empty_tables_give_empty_results(spark, documents, tokenizers):
     none = documents([])
     items = spark.createDataFrame([], "item_id long, text string")
