@@ -15,7 +15,9 @@ equal anchors, hence:
    smallest document that has it.
 
 An anchor with many different stretches, such as a license line followed by other text
-each time, would overload a shard.  Its windows go to shards one by one, by their own hash.
+each time, would overload a shard.  Its windows are grouped by their own hash instead: the
+first document that has a window keeps it, and the others find theirs by a join.  Distinct
+windows have nothing more in common, so they need no shard.
 
 Null and empty texts have no words.  Texts shorter than a window stay as they are.  Rows of
 one doc_id count as one document; each keeps its row.  An empty table gives an empty result.
@@ -27,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,18 +88,39 @@ def _deal(shards: int):
                 wanted = batch.column(2)[w.rows].to_pylist()
                 for doc, first, many in zip(batch.column(0)[w.rows].to_pylist(), w.first, wanted, strict=False):
                     for s in many:
-                        at, size, key = s["at"], s["size"], s["anchor"]
-                        single = s["crowded"]
-                        for i in range(size if single else 1):
-                            held = w.hashes[first + at + i:first + at + i + (WINDOW if single else size + WINDOW - 1)]
-                            if single:
-                                key = int(held.sum(dtype=np.uint64) >> np.uint64(1))
-                            for k, v in zip(out, (key % shards, doc, at + i, held.tobytes()), strict=True):
-                                out[k].append(v)
+                        held = w.hashes[first + s["at"]:first + s["at"] + s["size"] + WINDOW - 1]
+                        for k, v in zip(out, (s["anchor"] % shards, doc, s["at"], held.tobytes()), strict=True):
+                            out[k].append(v)
                 yield pa.record_batch({k: pa.array(v, pa.binary() if k == "words" else pa.int64()) for k, v in out.items()})
     return run
 
 
+def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, wanted stretches) to one row for every window of the stretches."""
+    for batch in batches:
+        for w in words(batch.column(1)):
+            wanted = batch.column(2)[w.rows]
+            row = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
+            at, size = (wanted.flatten().field(k).to_numpy().astype(np.int64) for k in ("at", "size"))
+            at = np.repeat(at, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            row = np.repeat(row, size)
+            start = np.unique((w.first[row] + at)[at + WINDOW <= w.counts[row]])
+            row = np.searchsorted(w.first, start, "right") - 1
+            yield pa.record_batch({"doc_id": batch.column(0)[w.rows].take(pa.array(row)), "from": pa.array(start - w.first[row]),
+                                   "window": pa.array(slice_hashes(w.hashes, start, start + WINDOW, _STRETCH).view(np.int64))})
+
+
+def _common_windows(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+    """(doc_id, from, to): windows of the ``wanted`` stretches that an earlier document has."""
+    windows = scratch.write("windows", split_by_keys(texts, wanted, "doc_id")[0].join(wanted, "doc_id").mapInArrow(
+        _list_windows, "doc_id long, from long, window long"))
+    common = scratch.write("common", windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    again = scratch.write("again", split_by_keys(windows, common, "window")[0].join(common, "window").where("doc_id > low").select(
+        "doc_id", "from", (F.col("from") + WINDOW).alias("to")))
+    scratch.drop("windows", "common")
+    return again
+
+
 def search_shard(docs: np.ndarray, at: np.ndarray, held: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """(doc_id, from, to): words of each stretch that an earlier document of the shard has."""
     size = np.array([len(x) // 8 for x in held])
@@ -137,18 +161,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     known = cut.drop("size").join(first, ["anchor", "content"])
     copies = scratch.write("copies", known.where("doc_id > first").select(
         "doc_id", F.col("at").cast("long").alias("from"), (F.col("at") + F.col("size") + (WINDOW - 1)).cast("long").alias("to")))
-    crowded = F.count("*") > CROWD
     many = scratch.write("many", first.groupBy("anchor").agg(
-        F.count("*").alias("n"), crowded.alias("crowded"),
-        F.when(crowded, F.sum("size") * WINDOW).otherwise(F.sum(F.col("size") + (WINDOW - 1))).alias("words")).where("n > 1"))
-    shards = max(1, -(-(many.agg(F.sum("words")).first()[0] or 0) // SHARD_WORDS))
-    wanted = scratch.write("wanted", known.where("doc_id = first").join(many, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "size", "anchor", "crowded")).alias("wanted")))
-    dealt = split_by_keys(texts, wanted, "doc_id")[0].join(wanted, "doc_id").mapInArrow(
+        (F.count("*") > CROWD).alias("crowded"), F.sum(F.col("size") + (WINDOW - 1)).alias("words"), F.count("*").alias("n")).where("n > 1"))
+    total = many.agg(F.sum(F.when(~F.col("crowded"), F.col("words"))).alias("words"), F.max("crowded").alias("crowded")).first()
+    shards = max(1, -(-(total["words"] or 0) // SHARD_WORDS))
+
+    def wanted(name: str, anchors: DataFrame) -> DataFrame:
+        return scratch.write(name, known.where("doc_id = first").join(anchors, "anchor").groupBy("doc_id").agg(
+            F.collect_list(F.struct("at", "size", "anchor")).alias("wanted")))
+
+    some = wanted("wanted", many.where(~F.col("crowded")))
+    dealt = split_by_keys(texts, some, "doc_id")[0].join(some, "doc_id").mapInArrow(
         _deal(shards), "shard long, doc_id long, at long, words binary")
-    found = scratch.write("found", dealt.groupBy("shard").applyInArrow(_search, "doc_id long, from long, to long"))
-    scratch.drop("shared", "first", "many", "wanted")
-    return found.unionByName(copies)
+    found = scratch.write("found", dealt.groupBy("shard").applyInArrow(_search, "doc_id long, from long, to long")).unionByName(copies)
+    if total["crowded"]:
+        found = found.unionByName(_common_windows(texts, wanted("crowded", many.where("crowded")), scratch))
+    scratch.drop("shared", "first", "many", "wanted", "crowded")
+    return found
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

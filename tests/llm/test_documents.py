@@ -97,6 +97,19 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, crowd):
     assert {r.doc_id for r in left.collect()} == {i for i in held if want[i] or not held[i]}
 
 
+def test_a_common_notice_is_not_searched_once_per_document(documents, monkeypatch):
+    search, notice = passages._search, prose(60, 1)
+
+    def search_few(stretches):
+        assert len(stretches) < 50
+        return search(stretches)
+
+    monkeypatch.setattr(passages, "CROWD", 20)
+    monkeypatch.setattr(passages, "_search", search_few)
+    rows = documents([(i, f"{prose(40, i + 2)} a{i} {notice} b{i} {prose(40, i + 500)}") for i in range(60)])
+    assert {r.row.doc_id: r.n_removed for r in passages.cut_repeats(rows).collect()} == {i: 60 * (i > 0) for i in range(60)}
+
+
 def test_pieces_restore_every_document(documents, tokenizers):
     from tokenizers import Tokenizer
     exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
