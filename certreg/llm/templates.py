@@ -1,11 +1,14 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Every word becomes its lower-case core, or a typed placeholder if it is a number, a
-capitalised name (not a word all in capitals) or a unit of measurement.  A question is present where at least 75 % of
-its five-word template windows occur at the same offset, and where its slots are filled
-consistently: a name that occurs twice in the question must be replaced by the same word
-both times.  A window with fewer than two ordinary words says little about a question, so
-there the filled-in words themselves must agree.
+capitalised name (not a word all in capitals) or a unit of measurement.  A run of names or of
+numbers is one placeholder, so that "Uncle Tom" can stand for "Tom".  A question is present
+where at least 75 % of its five-word windows occur, in places that differ by a few words at
+most, and where its slots are filled consistently: a name that occurs twice in the question
+must be replaced by the same word both times.
+
+A window with fewer than two ordinary words says little about a question, so there the
+filled-in words themselves must agree.
 
 Questions are broadcast in blocks of bounded size; documents stream past each block where
 they lie, so no document is shuffled and any number of questions can be searched.
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from certreg.llm.words import Words, mix, slice_hashes, words
 
 RUN = 5
+#: Words by which the parts of a question may have moved against each other.
+BAND = 8
 #: Questions broadcast at once.
 BLOCK = 20_000
 #: Units that a question may exchange for one another.
@@ -45,13 +50,20 @@ _LOWER = mix(_LOWER)
 
 @dataclass
 class Templates:
-    """Per word: the filled-in core and its template; per window: row, first word and hash."""
+    """Cores of words, which of them fill a slot, and where each word or run of names or numbers begins.
+
+    ``typed`` and ``plain`` hold the hashes of windows of such parts and of cores; ``part`` and
+    ``at`` say with which part or word they begin.
+    """
 
     core: np.ndarray
-    template: np.ndarray
-    row: np.ndarray
+    slot: np.ndarray
+    begins: np.ndarray
+    part: np.ndarray
+    typed: np.ndarray
+    telling: np.ndarray
     at: np.ndarray
-    window: np.ndarray
+    plain: np.ndarray
 
 
 def _cores(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,55 +88,96 @@ def templates(w: Words, units: np.ndarray) -> Templates:
     template[(first >= 65) & (first < 91) & (second >= 97) & (end - start > 1)] = NAME
     template[np.isin(core, units)] = UNIT
     template[(first >= 48) & (first < 58)] = NUMBER
-    counts = np.maximum(w.counts - RUN + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + w.first[row]
-    ordinary = np.r_[0, np.cumsum(template == core)]
-    by_word = ordinary[at + RUN] - ordinary[at] < 2
-    window = slice_hashes(template, at, at + RUN, _WORD)
-    window[by_word] = slice_hashes(core, at[by_word], at[by_word] + RUN, _WORD) + np.uint64(1)
-    return Templates(core, template, row, at, window)
+    row = w.row_of_word()
+    more = np.zeros(len(core), bool)
+    more[1:] = (template[1:] == template[:-1]) & np.isin(template[1:], (NAME, NUMBER)) & (row[1:] == row[:-1])
+    begins = np.flatnonzero(~more)
+
+    def starts(row: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(row[RUN - 1:] == row[:max(len(row) - RUN + 1, 0)])
+
+    part, at = starts(row[begins]), starts(row)
+    ordinary = np.r_[0, np.cumsum(template[begins] == core[begins])]
+    return Templates(core, template != core, np.r_[begins, len(core)], part, slice_hashes(template[begins], part, part + RUN, _WORD),
+                     ordinary[part + RUN] - ordinary[part] >= 2, at, slice_hashes(core, at, at + RUN, _WORD) + np.uint64(1))
 
 
 class Questions:
-    """Template windows of some questions, sorted for lookup."""
+    """Windows of some questions, sorted for lookup."""
 
     def __init__(self, ids: list[int], texts: pa.Array, share: float):
         self.units, self.share = _unit_hashes(), share
-        self.ids, self.core, self.slot, self.first, held = np.array(ids, np.int64), [], [], [0], []
+        self.ids, self.first, self.windows, held, done = np.array(ids, np.int64), [0], np.zeros(len(ids), np.int64), [], 0
+        core, slot, begins = [], [], []
         for w in words(texts):
-            t = templates(w, self.units)
-            held.append((t.window, t.row + w.rows.start, t.at - w.first[t.row]))
-            self.core.append(t.core)
-            self.slot.append(t.core != t.template)
-            self.first.extend((w.first[1:] + self.first[-1]).tolist())
-        self.core, self.slot, self.first = np.concatenate(self.core), np.concatenate(self.slot), np.array(self.first)
+            t, row = templates(w, self.units), w.row_of_word()
+            size = np.diff(t.begins)[t.part]
+            typed = np.repeat(t.begins[t.part], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            # A question of fewer parts than a window has can only be told by its words.
+            few = ~np.isin(row[t.at], row[typed])
+            counted = few | np.isin(t.at, typed)
+            telling = np.repeat(t.telling, size)
+            by_word = few | np.isin(t.at, typed[~telling])
+            self.windows += np.bincount(row[t.at[counted]] + w.rows.start, minlength=len(ids))
+            for at, window in ((typed[telling], np.repeat(t.typed, size)[telling]), (t.at[by_word], t.plain[by_word])):
+                held.append((window, row[at] + w.rows.start, at - w.first[row[at]]))
+            core.append(t.core)
+            slot.append(t.slot)
+            begins.append(t.begins[:-1] + done)
+            self.first.extend((w.first[1:] + done).tolist())
+            done += len(t.core)
+        self.core, self.slot, self.begins, self.first = *(np.concatenate(x) for x in (core, slot, [*begins, [done]])), np.array(self.first)
         window, item, at = (np.concatenate(x) for x in zip(*held, strict=True))
         order = np.argsort(window, kind="stable")
         self.window, self.item, self.at = window[order], item[order], at[order]
-        self.windows = np.bincount(item, minlength=len(ids))
 
     def find(self, w: Words) -> Iterator[tuple[int, int, int, float]]:
         """(row, question, first word, share of its windows) for every question that some rows hold."""
         t = templates(w, self.units)
-        low, high = np.searchsorted(self.window, t.window, "left"), np.searchsorted(self.window, t.window, "right")
+        window, at = np.r_[t.typed[t.telling], t.plain], np.r_[t.begins[t.part[t.telling]], t.at]
+        low, high = np.searchsorted(self.window, window, "left"), np.searchsorted(self.window, window, "right")
         n = high - low
+        if not n.any():
+            return
         hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        row, item = np.repeat(t.row, n), self.item[hit]
-        begin = np.repeat(t.at, n) - self.at[hit]  # where the question would start
-        place, count = np.unique(np.stack([row, item, begin]), axis=1, return_counts=True) if len(hit) else (np.zeros((3, 0), int), n[:0])
-        enough = count >= self.share * self.windows[place[1]]
-        for row, item, begin, count in zip(*place[:, enough].tolist(), count[enough].tolist(), strict=True):
-            if self.consistent(t, item, begin, int(w.first[row]), int(w.first[row + 1])):
-                yield row, item, begin - int(w.first[row]), count / int(self.windows[item])
-
-    def consistent(self, t: Templates, item: int, begin: int, low: int, high: int) -> bool:
-        """Whether each filled-in word of the question became one and the same word throughout."""
-        mine = slice(self.first[item], self.first[item + 1])
-        at = np.flatnonzero(self.slot[mine]) + begin
-        inside = (at >= low) & (at < high)
-        asked, given = self.core[mine][self.slot[mine]][inside], t.core[at[inside]]
-        return len(np.unique(np.stack([asked, given]), axis=1).T) <= len(np.unique(asked))
+        item, asked, given = self.item[hit], self.at[hit], np.repeat(at, n)
+        row, typed, begin = w.row_of_word()[given], np.repeat(np.arange(len(at)) < t.telling.sum(), n), given - asked
+        order = np.lexsort((begin, item, row))
+        row, item, asked, given, typed, begin = (x[order] for x in (row, item, asked, given, typed, begin))
+        group = np.cumsum(np.r_[0, (np.diff(row) != 0) | (np.diff(item) != 0)])
+        key = group * (np.ptp(begin) + BAND + 1) + begin - begin.min()
+        end = np.searchsorted(key, key + BAND, "right")
+        maybe = np.flatnonzero((end - np.arange(len(key)) >= self.share * self.windows[item]) & np.r_[True, np.diff(key) != 0])
+        places = [(-len(np.unique(asked[i:end[i]])), i) for i in maybe.tolist()]
+        taken: dict[int, list[int]] = {}
+        for count, i in sorted(places):  # the fullest place first; others near it are the same question again
+            here, mine, near = slice(i, end[i]), int(item[i]), taken.setdefault(int(group[i]), [])
+            if -count < self.share * self.windows[mine] or any(abs(begin[i] - x) <= BAND for x in near):
+                continue
+            offset, many = np.unique(begin[here], return_counts=True)
+            main = int(offset[many.argmax()])
+            by_distance = np.argsort(np.abs(begin[here] - main), kind="stable")
+            by_distance = by_distance[typed[here][by_distance]]
+            if self.consistent(t, asked[here][by_distance] + self.first[mine], given[here][by_distance]):
+                near.append(int(begin[i]))
+                yield int(row[i]), mine, max(0, main - int(w.first[row[i]])), -count / int(self.windows[mine])
+
+    def consistent(self, t: Templates, asked: np.ndarray, given: np.ndarray) -> bool:
+        """Whether each filled-in word of the question became one and the same word throughout.
+
+        Windows that begin at ``asked`` and ``given`` match.  A run of names or numbers that
+        became longer or shorter is not compared, as its words have no counterparts.
+        """
+        ours, theirs = ((np.searchsorted(begins, at, "right") - 1)[:, None] + np.arange(RUN)
+                        for begins, at in ((self.begins, asked), (t.begins, given)))
+        ours, first = np.unique(ours, return_index=True)
+        theirs = theirs.ravel()[first]
+        size = self.begins[ours + 1] - self.begins[ours]
+        same = self.slot[self.begins[ours]] & (size == t.begins[theirs + 1] - t.begins[theirs])
+        size, ours, theirs = size[same], self.begins[ours[same]], t.begins[theirs[same]]
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        pairs = np.stack([self.core[np.repeat(ours, size) + within], t.core[np.repeat(theirs, size) + within]])
+        return len(np.unique(pairs, axis=1).T) <= len(np.unique(pairs[0]))
 
 
 def _blocks(items: DataFrame, share: float) -> Iterator[Questions]:

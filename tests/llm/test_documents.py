@@ -134,6 +134,13 @@ def test_changed_questions_are_found_if_they_change_consistently(spark, document
     assert kept.columns == documents(rows).columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 7}
 
 
+def test_questions_are_found_with_more_or_fewer_words(spark, documents):
+    ask = "how many red apples does the old farmer {} carry to the market each day if he sells {} of them and eats the rest at home"
+    items = spark.createDataFrame([(1, ask.format("Tom", "5"))], "item_id long, text string")
+    rows = [(1, ask.format("Uncle Tom", "1 000")), (2, ask.format("Tom", "5").replace("market", "big market")), (3, prose(90, 1))]
+    assert {r.doc_id for r in templates.find_questions(documents(rows), items).collect()} == {1, 2}
+
+
 def test_quality_is_learned_from_labels(spark, documents):
     good = [(i, prose(40, i).capitalize() + ".") for i in range(60)]
     bad = [(i, " ".join(f"{w}!!" for w in prose(40, i).upper().split())) for i in range(60, 120)]
