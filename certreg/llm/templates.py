@@ -7,8 +7,9 @@ where at least 75 % of its five-word windows occur, in places that differ by a f
 most, and where its slots are filled consistently: a name that occurs twice in the question
 must be replaced by the same word both times.
 
-A window with fewer than two ordinary words says little about a question, so there the
-filled-in words themselves must agree.
+A window also counts if its words agree in any case, so that a text in lower case or in
+capitals is found.  One with fewer than two ordinary words says little about a question and
+counts only then.
 
 Questions are broadcast in blocks of bounded size; documents stream past each block where
 they lie, so no document is shuffled and any number of questions can be searched.
@@ -73,7 +74,9 @@ def _cores(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.r_[place, n]
     has = high > low
     start, end = np.where(has, place[low], w.starts), np.where(has, place[high - 1] + 1, w.ends)
-    return start, end, slice_hashes(_LOWER[w.data], start, end, _CORE)
+    data = w.data.copy()
+    data[1:][(w.data[:-1] == 0xC3) & (w.data[1:] < 0x9F) & (w.data[1:] != 0x97)] += 32  # accented capitals
+    return start, end, slice_hashes(_LOWER[data], start, end, _CORE)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -117,7 +120,7 @@ class Questions:
             few = ~np.isin(row[t.at], row[typed])
             counted = few | np.isin(t.at, typed)
             telling = np.repeat(t.telling, size)
-            by_word = few | np.isin(t.at, typed[~telling])
+            by_word = counted
             self.windows += np.bincount(row[t.at[counted]] + w.rows.start, minlength=len(ids))
             for at, window in ((typed[telling], np.repeat(t.typed, size)[telling]), (t.at[by_word], t.plain[by_word])):
                 held.append((window, row[at] + w.rows.start, at - w.first[row[at]]))

@@ -141,6 +141,13 @@ def test_questions_are_found_with_more_or_fewer_words(spark, documents):
     assert {r.doc_id for r in templates.find_questions(documents(rows), items).collect()} == {1, 2}
 
 
+def test_questions_are_found_in_any_case(spark, documents):
+    ask = "Does Mary meet Tom in Paris? Élodie and Paul say No. When Anna asks Lisa, Mark nods."
+    items = spark.createDataFrame([(1, ask)], "item_id long, text string")
+    found = templates.find_questions(documents([(1, ask.lower()), (2, ask.upper()), (3, ask)]), items).collect()
+    assert {(r.doc_id, r.share) for r in found} == {(1, 1.0), (2, 1.0), (3, 1.0)}
+
+
 def test_quality_is_learned_from_labels(spark, documents):
     good = [(i, prose(40, i).capitalize() + ".") for i in range(60)]
     bad = [(i, " ".join(f"{w}!!" for w in prose(40, i).upper().split())) for i in range(60, 120)]
