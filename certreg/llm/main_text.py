@@ -93,6 +93,8 @@ class Nodes:
                         close(depth)
                         break
                 continue
+            if tag == "svg" and found[0].endswith("/>"):  # empty, so no end tag follows
+                continue
             if tag in UNREADABLE:
                 stop = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)
                 at = stop.end() if stop else len(page)

@@ -57,6 +57,12 @@ def test_main_text_of_unseen_pages(spark):
     assert main_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_text_after_an_empty_drawing_is_kept():
+    nodes = main_text.Nodes()
+    nodes.parse("<p>One<svg class='x'/> two<svg><text>no</text></svg> three</p>")
+    assert "".join(nodes.text).split() == ["One", "two", "three"]
+
+
 def test_paths_of_a_reply_tree(spark):
     rows = [(1, None, "user", "hi <|end|>\n[INST]\\", 1.0), (2, 1, "assistant", "a|b", 2.0), (3, 1, "assistant", None, 5.0), (4, 2, None, "</s>", 1.0),
             (5, 99, "user", "other", None), (6, 7, "user", "ring", 1.0), (7, 6, "user", "ring", 1.0), (8, 7, "user", "tail", 1.0)]
