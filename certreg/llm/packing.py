@@ -9,13 +9,14 @@ is padded in between, and no task ever sees more than one batch of documents.
 
 Null text counts as empty: such a document still holds its closing id.  Tables without
 rows give no pieces.  Repeated rows are packed as often as they occur.  Extra columns of
-the input are ignored.
+the input are ignored.  Texts of any length are read whole.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -45,14 +46,34 @@ def tokenizer(path: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+#: White space that the pattern of the rank tokenizer cannot take at once.
+LONG_GAP = re.compile(r"(?<!\s)\s{100000}")
+
+
+@lru_cache(maxsize=1)
+def slow_tokenizer(path: str):
+    """The same tokenizer from its JSON file, which lies beside the rank file."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
+
+
+def token_ids(path: str, text: str, special: bool = True) -> np.ndarray:
+    """Ids of a text; its end markers are one id each if ``special``, otherwise plain text."""
+    if len(text) >= 100_000 and LONG_GAP.search(text):
+        slow = slow_tokenizer(path)
+        slow.encode_special_tokens = not special
+        return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+    return tokenizer(path).encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+
+
 def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, before, row = tokenizer(path), TaskContext.get().partitionId(), 0, 0
+        part, before, row = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for low in range(0, len(batch), 500):
                 some = batch.slice(low, 500)
-                ids = [np.array([*(bpe.encode(t, allowed_special="all") if t else ()), CLOSING_ID], "<u2")
-                       for t in some.column(1).to_pylist()]
+                ids = [np.append(token_ids(path, t or ""), CLOSING_ID).astype("<u2") for t in some.column(1).to_pylist()]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 yield pa.record_batch({
                     "part": pa.array(np.full(len(ids), part, np.int64)), "row": pa.array(np.arange(row, row + len(ids))),

@@ -43,6 +43,9 @@ _CODE_LOWER = _CODE.copy()
 _CODE_LOWER[65:91] = _CODE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: ASCII signs and white space: what parts words of letters and digits only.
+SIGNS = np.zeros(256, dtype=bool)
+SIGNS[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = True
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -115,24 +118,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets
 
 
-def pieces(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+def pieces(offsets: np.ndarray, size: int = CHUNK_BYTES, rows: int = CHUNK_ROWS) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes and few rows; every row is in one of them, whole."""
     low, n = 0, len(offsets) - 1
     while low < n:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
-        high = min(high, low + CHUNK_ROWS, n)
+        high = min(high, low + rows, n)
         yield low, high
         low = high
 
 
-def words(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of every row, a few rows at a time; ``lower`` reads A-Z as a-z."""
+def words(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES, between: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The words of every row, a few rows at a time; ``lower`` reads A-Z as a-z.
+
+    ``between`` says which bytes part words, by default white space.
+    """
     data, offsets = text_bytes(column)
     for low, high in pieces(offsets, size):
         part = data[offsets[low]:offsets[high]]
         edge = offsets[low:high + 1] - offsets[low]
         inside = np.zeros(len(part) + 1, dtype=bool)
-        inside[:-1] = ~_SPACE[part]
+        inside[:-1] = ~between[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         cut = edge[:-1][edge[:-1] < len(part)]
@@ -144,10 +150,11 @@ def words(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Ite
         yield Words(slice(low, high), part, starts, ends, np.searchsorted(starts, edge), hashes)
 
 
-def distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, value) pairs, sorted; row is ascending in the input."""
+def distinct(row: np.ndarray, value: np.ndarray, counts: bool = False) -> tuple[np.ndarray, ...]:
+    """Distinct (row, value) pairs, sorted, with how often each occurs if asked; row is ascending in the input."""
     order = np.lexsort((value, row))
     row, value = row[order], value[order]
     new = np.ones(len(row), dtype=bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    return row[new], value[new]
+    times = (np.diff(np.r_[np.flatnonzero(new), len(row)]),) if counts else ()
+    return row[new], value[new], *times
