@@ -51,6 +51,11 @@ ENCODED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links lo
            "pairs array<long>, links array<long>")
 
 
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... for size[i] numbers each."""
+    return np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+
+
 class Vocabularies:
     """Both tokenizers, the bytes of every id and its text in a written group."""
 
@@ -62,18 +67,21 @@ class Vocabularies:
         first = [bpe.decode_single_token_bytes(i) for i in range(bpe.n_vocab)]
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         second = [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
-        self.bytes, self.sizes = (first, second), tuple(np.array([len(x) for x in side]) for side in (first, second))
+        self.sizes = tuple(np.array([len(x) for x in side]) for side in (first, second))
+        self.second_bytes, self.second_at = np.frombuffer(b"".join(second), np.uint8), np.cumsum(self.sizes[1]) - self.sizes[1]
         # Each id followed by a comma or by the sign that ends its side of a group.
         self.written = [f"{i}{end}" for side, last in ((first, "|"), (second, ";")) for i in range(len(side)) for end in (",", last)]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both sides; none if either side stands for other bytes than the text."""
-        first, second = token_ids(self.path, f" {text}", special=False), self.second.encode(text)
+        first = token_ids(self.path, f" {text}", special=False).astype(np.int64)
+        second = self.second.encode(text, return_type="numpy").astype(np.int64)
         whole = b" " + text.encode()
-        for ids, held in ((first.tolist(), self.bytes[0]), (second, self.bytes[1])):
-            if b"".join(map(held.__getitem__, ids)) != whole:
-                return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return first.astype(np.int64), np.array(second, np.int64)
+        # The first side cuts the text's own bytes, so that it can only lack some.
+        if (self.sizes[0][first].sum() != len(whole)
+                or self.second_bytes[_spread(self.second_at[second], self.sizes[1][second])].tobytes() != whole):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return first, second
 
 
 @lru_cache(maxsize=1)
@@ -113,11 +121,6 @@ def cut_points(a_end: np.ndarray, b_end: np.ndarray, a: np.ndarray, b: np.ndarra
     return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
 
 
-def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """first[i], first[i] + 1, ... for size[i] numbers each."""
-    return np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-
-
 def linked_ids(a: np.ndarray, b: np.ndarray, starts: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray],
                doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, pair, links) for the distinct id pairs that the groups of each document link."""
@@ -134,10 +137,11 @@ def linked_ids(a: np.ndarray, b: np.ndarray, starts: tuple[np.ndarray, np.ndarra
         links.append((many_x[:, None] * many_y).ravel())
         docs.append(np.full(len(pairs[-1]), doc[g]))
     docs, pairs, links = (np.concatenate(x) for x in (docs, pairs, links))
-    order = np.lexsort((pairs, docs))
-    docs, pairs, links = docs[order], pairs[order], links[order]
-    new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (pairs[1:] != pairs[:-1])]) if len(docs) else order
-    return docs[new], pairs[new], np.add.reduceat(links, new) if len(new) else links
+    key = docs * SIDE ** 2 + pairs  # few documents at a time
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else order
+    return key[new] // SIDE ** 2, key[new] % SIDE ** 2, np.add.reduceat(links[order], new) if len(new) else links
 
 
 def _align(v: Vocabularies, texts: list[str | None]) -> dict[str, pa.Array]:
