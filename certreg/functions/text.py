@@ -1,12 +1,14 @@
 """Scalar text functions over Columns: cleaning, dates, status codes, integers, SIRETs.
 
-All are native Spark expressions, so they stay inside whole-stage code generation.
+All but ``decomposed`` are native Spark expressions, so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space stripped from register values: the code points that Python's str.strip()
 # removes, U+0009-000D, 001C-0020, 0085, 00A0, 1680, 2000-200A, 2028, 2029, 202F, 205F, 3000.
@@ -91,3 +93,20 @@ def row_bytes(cols: list[Column], null_text: str = "None") -> Column:
     for p in parts[1:]:
         total = total + p
     return total.cast("long")
+
+
+@F.pandas_udf(StringType())
+def decomposed(text: pd.Series) -> pd.Series:
+    """Canonical decomposition (NFD), which Spark has no function for: an accent becomes a character of its own."""
+    return text.str.normalize("NFD")
+
+
+def without_markup(c: Column) -> Column:
+    """Text with a space for each HTML tag; a '<' that begins no tag stays."""
+    return F.regexp_replace(c, "</?[A-Za-z][^>]*>", " ")
+
+
+def search_words(c: Column) -> Column:
+    """The runs of letters and decimal digits of a text, in lower case and without accents; null has none."""
+    plain = F.lower(F.regexp_replace(decomposed(c), r"\p{Mn}+", ""))
+    return F.coalesce(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.array().cast("array<string>"))

@@ -10,10 +10,17 @@ executor recompute only the current round.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.operators.skew import per_key
+from certreg.session import materialize
+
+#: Edges of the components that one task searches together; larger components are searched in rounds.
+LOCAL_EDGES = 200_000
 
 
 def _orient(edges: DataFrame) -> DataFrame:
@@ -77,3 +84,63 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         .unionByName(e.select(F.col("b").alias("node"))).distinct()
     return (all_nodes.join(centre.withColumnRenamed("a", "node"), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _search_backwards(edges: pd.DataFrame) -> pd.DataFrame:
+    """Nearest goals over whole components: all nodes one step before those known, step by step."""
+    before, found, steps = defaultdict(list), [], 0
+    for a, b in zip(edges["a"], edges["b"], strict=True):
+        before[b].append(a)
+    reached = {b: {b} for b in edges.loc[edges["is_goal"], "b"]}
+    known = set(reached)
+    while reached:
+        steps, last, reached = steps + 1, reached, {}
+        for node, goals in last.items():
+            for a in before[node]:
+                if a not in known:
+                    reached.setdefault(a, set()).update(goals)
+        known.update(reached)
+        found += [(node, goal, steps) for node, goals in reached.items() for goal in goals]
+    return pd.DataFrame(found, columns=["node", "goal", "steps"])
+
+
+def nearest_goals(spark: SparkSession, edges: DataFrame, goals: DataFrame, work_dir: str, local_edges: int = LOCAL_EDGES) -> DataFrame:
+    """(node, goal, steps): the goals that each other node reaches in the fewest steps along ``edges`` (a to b).
+
+    ``goals`` has a column ``node``.  A step costs a round of Spark jobs, so that long chains
+    would take very long.  Nodes that can reach each other lie in one component, and a task
+    searches many small components at once, whatever the length of their paths.  Only
+    components of more than ``local_edges`` edges are searched in rounds, which need one
+    round per step of the longest shortest path.
+    """
+    targets = goals.select(F.col("node").alias("b"), F.lit(True).alias("is_goal"))
+    # No shortest path leads through a goal, so edges that leave one are not needed.
+    edges = materialize(edges.where("a <> b").distinct().join(goals.select(F.col("node").alias("a")), "a", "left_anti")
+                        .join(targets, "b", "left").select("a", "b", F.coalesce("is_goal", F.lit(False)).alias("is_goal")), "steps")
+    # A goal does not connect the paths that end in it: each side keeps the goal for itself.
+    inner = edges.where("not is_goal")
+    component = connected_components(spark, edges.select(F.col("a").alias("node")), inner.select("a", "b"), f"{work_dir}/components")
+    placed = materialize(edges.join(component.select(F.col("node").alias("a"), "component"), "a"), "placed_steps")
+    sizes = placed.groupBy("component").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > local_edges).select("component")
+    tasks = max(1, -(-placed.count() // local_edges))
+    small = placed.join(large, "component", "left_anti").withColumn("task", F.pmod(F.xxhash64("component"), F.lit(tasks)))
+    schema = "node string, goal string, steps long"
+    found = [small.groupBy("task").applyInPandas(lambda some: _search_backwards(some), schema)]
+    rest = placed.join(large, "component", "left_semi")
+    reached, steps = rest.where("is_goal").select(F.col("a").alias("node"), F.col("b").alias("goal")), 1
+    known = None
+    while True:
+        reached = materialize(reached, f"reached-{steps}")
+        if reached.isEmpty():
+            break
+        found.append(reached.withColumn("steps", F.lit(steps).cast("long")))
+        done = reached.select("node").distinct()
+        known = done if known is None else known.unionByName(done)
+        reached = (rest.join(reached.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "goal").distinct()
+                   .join(known, "node", "left_anti"))
+        steps += 1
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out

@@ -62,13 +62,15 @@ def coalesce_merge(rows: DataFrame, keys: list[str], order: list[str],
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def mirror(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def mirror(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
+           change: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Make ``target`` follow ``source`` (one row per key): delete missing keys, update
     ``update_cols`` of matched rows (nulls too), insert new keys with other columns null.
 
     Matched rows come from an inner join, which AQE can split on either side when one
     key is hot; new and deleted keys come from anti joins against distinct keys, which
-    combine map-side.  Returns (result, deleted target rows).
+    combine map-side.  Returns (result, deleted target rows).  A column named ``change``,
+    if asked for, says of each row whether it was updated or inserted.
     """
     cond = _null_safe_on("s", "t", keys)
     matched = source.alias("s").join(target.alias("t"), cond, "inner").select(*[
@@ -78,6 +80,8 @@ def mirror(target: DataFrame, source: DataFrame, keys: list[str], update_cols: l
         (F.col(c) if c in keys or c in update_cols else F.lit(None).cast(f.dataType)).alias(c)
         for c, f in zip(target.columns, target.schema)])
     deleted = target.alias("t").join(source.select(*keys).alias("s"), _null_safe_on("t", "s", keys), "left_anti")
+    if change:
+        matched, new = matched.withColumn(change, F.lit("updated")), new.withColumn(change, F.lit("inserted"))
     return matched.unionByName(new), deleted
 
 
@@ -89,13 +93,14 @@ def cascade_delete(children: DataFrame, deleted_parents: DataFrame, key: str = "
 
 def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update_col: str,
                    order: str = "row_id", delete_missing: bool = False, id_col: str = "id",
-                   last_id: int | None = None) -> DataFrame:
+                   last_id: int | None = None, change: str | None = None) -> DataFrame:
     """Merge source rows into a child table with serial ids.
 
     Matched target rows take ``update_col`` from the last source row of their key.
     Source rows with an unknown key are all inserted (duplicates too), with ids
     continuing after the largest target id (or ``last_id``, the last id ever given, when
     rows were removed before) in ``order``.  Stale target rows stay unless ``delete_missing``.
+    A column named ``change``, if asked for, says whether a row was kept, updated or inserted.
     """
     latest = latest_per_key(source, keys, order, [update_col]).withColumn("_hit", F.lit(True))
     j = target.alias("t").join(latest.alias("s"), _null_safe_on("t", "s", keys),
@@ -103,7 +108,7 @@ def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update
     hit = F.col("s._hit").isNotNull()
     updated = j.select(*[
         (F.when(hit, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c == update_col else F.col(f"t.{c}")).alias(c)
-        for c in target.columns])
+        for c in target.columns], *([F.when(hit, "updated").otherwise("kept").alias(change)] if change else []))
     new_rows = source.alias("s").join(target.select(*keys).distinct().alias("t"), _null_safe_on("s", "t", keys),
                                       "left_anti")
     # The largest existing id is a single value, read once on the driver.
@@ -113,7 +118,7 @@ def merge_children(target: DataFrame, source: DataFrame, keys: list[str], update
     inserted = numbered.select(*[
         ((F.col("offset") + F.lit(max_id + 1)).cast("long") if f.name == id_col
          else F.col(f.name) if f.name in new_rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in target.schema])
+        for f in target.schema], *([F.lit("inserted").alias(change)] if change else []))
     return updated.unionByName(inserted)
 
 

@@ -16,7 +16,7 @@ from certreg.functions.text import (
     certifier_key, clean_text, format_date, raw_text, recode_status)
 from certreg.functions.xml import element, elements, first
 from certreg.schemas import DETAIL_COLUMNS, FICHES_COLUMNS
-from certreg.session import materialize as write_once
+from certreg.session import materialize
 from certreg.sources.xml import parse_records
 
 KEY_PATH = "NUMERO_FICHE"
@@ -197,21 +197,22 @@ def running_offsets(rows: DataFrame, weight: str, rank: str = "reg_rank", order:
             .drop("_bucket", "_start", "_local"))
 
 
-def numbered_children(records: DataFrame, entries: Column, first_id: int = 1, materialize: bool = True) -> DataFrame:
+def numbered_children(records: DataFrame, entries: Column, first_id: int = 1, write_first: bool = True) -> DataFrame:
     """Explode child entries and number them first_id, first_id+1, ... in load order.
 
     ``records`` holds one row per run record with ``reg_rank``, ``record_id`` and
     ``numero_fiche``.  Output: ``id``, ``numero_fiche``, ``record_id`` and the entry fields.
-    The children feed both the per-range totals and the numbering, so they are written
-    once (unless ``records`` already reads a written table, ``materialize=False``).
+    Only the numbers of children pass through the windows that order them; the children
+    are joined to their record's first number afterwards.  They are read twice and thus
+    written once, unless ``records`` already reads a written table (``write_first=False``).
     """
-    with_children = records.select("reg_rank", "record_id", "numero_fiche", entries.alias("_children"))
-    sized = with_children.withColumn("_n", F.coalesce(F.size("_children"), F.lit(0)).cast("long"))
-    if materialize:
-        sized = write_once(sized, "children")
-    offsets = running_offsets(sized, "_n")
-    exploded = offsets.select("record_id", "numero_fiche", "offset",
-                              F.posexplode("_children").alias("_pos", "_c"))
+    with_children = records.select("reg_rank", "record_id", "numero_fiche", entries.alias("_children")).where(F.size("_children") > 0)
+    if write_first:
+        with_children = materialize(with_children, "children")
+    sizes = with_children.select("reg_rank", "record_id", F.size("_children").cast("long").alias("_n"))
+    offsets = running_offsets(sizes, "_n").select("reg_rank", "record_id", "offset")
+    exploded = with_children.join(offsets, ["reg_rank", "record_id"]).select(
+        "record_id", "numero_fiche", "offset", F.posexplode("_children").alias("_pos", "_c"))
     return exploded.select(
         (F.col("offset") + F.col("_pos") + F.lit(first_id)).cast("long").alias("id"),
         "numero_fiche", "record_id", "_c.*")

@@ -8,9 +8,7 @@ largest existing id.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.functions.text import MISSING_TOKENS, WHITESPACE, partner_siret_default
@@ -33,21 +31,21 @@ def fiches_source(csv_fiches: DataFrame) -> DataFrame:
     return _source(csv_fiches, CSV_FICHES_COLUMNS)
 
 
-def sync_fiches(stored: DataFrame, csv_fiches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sync_fiches(stored: DataFrame, csv_fiches: DataFrame, change: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Mirror on id_fiche: (result, deleted rows).  The last row per id counts."""
     cols = [c.lower() for c in CSV_FICHES_COLUMNS]
     src = fiches_source(csv_fiches)
     latest = merge.latest_per_key(src, ["id_fiche"], "row_id", [c for c in cols if c != "id_fiche"])
     target = merge.add_missing_columns(stored, FICHES_COLUMNS)
-    return merge.mirror(target, latest, ["id_fiche"], [c for c in cols if c != "id_fiche"])
+    return merge.mirror(target, latest, ["id_fiche"], [c for c in cols if c != "id_fiche"], change)
 
 
-def sync_certifier_table(stored: DataFrame, csv_certifiers: DataFrame) -> DataFrame:
+def sync_certifier_table(stored: DataFrame, csv_certifiers: DataFrame, change: str | None = None) -> DataFrame:
     """Mirror on (numero_fiche, siret_certificateur), updating the name."""
     src = _source(csv_certifiers, CSV_CERTIFIERS_COLUMNS)
     keys = ["numero_fiche", "siret_certificateur"]
     latest = merge.latest_per_key(src, keys, "row_id", ["nom_certificateur"])
-    result, _ = merge.mirror(stored, latest, keys, ["nom_certificateur"])
+    result, _ = merge.mirror(stored, latest, keys, ["nom_certificateur"], change)
     return result
 
 
@@ -57,16 +55,17 @@ def partners_source(csv_partners: DataFrame) -> DataFrame:
 
 
 def sync_partner_table(stored: DataFrame, csv_partners: DataFrame, delete_missing: bool = False,
-                       last_id: int | None = None) -> DataFrame:
+                       last_id: int | None = None, change: str | None = None) -> DataFrame:
     keys = ["numero_fiche", "siret_partenaire", "nom_partenaire"]
     return merge.merge_children(stored, partners_source(csv_partners), keys, "habilitation_partenaire",
-                                delete_missing=delete_missing, last_id=last_id)
+                                delete_missing=delete_missing, last_id=last_id, change=change)
 
 
-def sync_block_table(stored: DataFrame, csv_blocks: DataFrame, delete_missing: bool = False) -> DataFrame:
+def sync_block_table(stored: DataFrame, csv_blocks: DataFrame, delete_missing: bool = False,
+                     change: str | None = None) -> DataFrame:
     keys = ["numero_fiche", "bloc_competences_code"]
     src = _source(csv_blocks, CSV_BLOCKS_COLUMNS)
-    return merge.merge_children(stored, src, keys, "bloc_competences_libelle", delete_missing=delete_missing)
+    return merge.merge_children(stored, src, keys, "bloc_competences_libelle", delete_missing=delete_missing, change=change)
 
 
 # Registered views over a folder of tables -------------------------------------------------
@@ -117,37 +116,49 @@ def publish_exports(stored: dict[str, DataFrame], exports: dict[str, DataFrame],
     """Mirror CSV exports, keyed by their target table, and publish the changed tables together.
 
     Records go first: children of deleted records are deleted before their own export is
-    mirrored.  Returns the row count of each published table.
+    mirrored.  Returns what happened to each published table: source_rows of its export,
+    rows deleted, updated (their key is in the export) and inserted, and row_count.  All
+    but the rows of the files themselves are counted while the tables are written.
     """
-    tables = dict(stored)
+    tables, change = dict(stored), "_change"
     last_partner_id = None
     if "stored_partenaires" in exports:
         # Serial ids never go back: new partners continue after the last id given before the cascade.
         last_partner_id = stored["stored_partenaires"].agg(F.max("id")).first()[0] or 0
     changed = set(exports)
     if "stored_fiches" in exports:
-        tables["stored_fiches"], deleted = sync_fiches(stored["stored_fiches"], exports["stored_fiches"])
+        tables["stored_fiches"], deleted = sync_fiches(stored["stored_fiches"], exports["stored_fiches"], change)
         for child in ("stored_certificateurs", "stored_partenaires"):
             tables[child] = merge.cascade_delete(stored[child], deleted)
             changed.add(child)
     if "stored_certificateurs" in exports:
-        tables["stored_certificateurs"] = sync_certifier_table(tables["stored_certificateurs"], exports["stored_certificateurs"])
+        tables["stored_certificateurs"] = sync_certifier_table(tables["stored_certificateurs"], exports["stored_certificateurs"], change)
     if "stored_partenaires" in exports:
         tables["stored_partenaires"] = sync_partner_table(tables["stored_partenaires"], exports["stored_partenaires"],
-                                                          last_id=last_partner_id)
+                                                          last_id=last_partner_id, change=change)
     if "stored_blocs" in exports:
-        tables["stored_blocs"] = sync_block_table(tables["stored_blocs"], exports["stored_blocs"])
-    version = store.publish({n: tables[n] for n in stored if n in changed})
-    return reduce(DataFrame.unionByName, [
-        store.spark.read.parquet(store.table_path(n, version)).select(F.lit(n).alias("table_name"), F.count("*").alias("row_count"))
-        for n in stored if n in changed])
+        tables["stored_blocs"] = sync_block_table(tables["stored_blocs"], exports["stored_blocs"], change=change)
+    names = [n for n in stored if n in changed]
+    seen = {n: Observation(n) for n in names}
+
+    def observed(name: str) -> DataFrame:
+        rows = tables[name] if change in tables[name].columns else tables[name].withColumn(change, F.lit("kept"))
+        kinds = [F.count(F.when(F.col(change) == k, 1)).alias(k) for k in ("kept", "updated", "inserted")]
+        return rows.observe(seen[name], *kinds).drop(change)
+
+    store.publish({n: observed(n) for n in names})
+    account = []
+    for n in names:
+        kept, updated, inserted = (seen[n].get[k] for k in ("kept", "updated", "inserted"))
+        account.append((n, exports[n].count() if n in exports else 0, stored[n].count() - kept - updated, updated, inserted, kept + updated + inserted))
+    return store.spark.createDataFrame(account, "table_name string, source_rows long, deleted long, updated long, inserted long, row_count long")
 
 
 def csv_sync_job(spark: SparkSession, tables_dir: str, store: SnapshotStore) -> DataFrame:
     """Mirror the four CSV exports of a folder of tables and publish the four tables together."""
     names = ("fiches", "certificateurs", "partenaires", "blocs")
     return publish_exports({f"stored_{n}": read_table(spark, tables_dir, f"stored_{n}") for n in names},
-                           {f"stored_{n}": read_table(spark, tables_dir, f"csv_{n}") for n in names}, store)
+                           {f"stored_{n}": read_table(spark, tables_dir, f"csv_{n}") for n in names}, store).select("table_name", "row_count")
 
 
 # DuckDB SQL stating what the CSV merges return, for tests.

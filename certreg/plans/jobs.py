@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certreg.plans import csv_sync, sync, tables
+from certreg.plans import csv_sync, history, sync, tables
 from certreg.plans.run import RunInputs
 from certreg.session import new_run_dir
 from certreg.sinks.snapshot import SnapshotStore
@@ -28,9 +28,9 @@ def full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the upserted fiches next to the child tables; returns the published fiches."""
-    store = _store(spark, "upsert")
-    sync.bootstrap(store, RunInputs(spark, tables_dir))
-    store.publish({"stored_fiches": sync.upsert(spark, tables_dir)})
+    store, run = _store(spark, "upsert"), RunInputs(spark, tables_dir)
+    children = ("stored_certificateurs", "stored_partenaires", "stored_blocs")
+    store.publish({"stored_fiches": sync.upsert(spark, tables_dir)}, beside={t: run.table_path(t) for t in children})
     return store.read("stored_fiches")
 
 
@@ -72,3 +72,7 @@ def truncate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty the fiches, certifier and partner tables; returns counts and column counts."""
     return tables.truncate_tables(spark, tables_dir, _store(spark, "truncate"))
 
+
+def certification_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every record over the delivered exports, and when it held."""
+    return history.certification_history(spark, tables_dir, _store(spark, "history"))

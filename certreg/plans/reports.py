@@ -13,7 +13,7 @@ from certreg.functions import nested
 from certreg.functions.text import MISSING_TOKENS, clean_text, siret_digits
 from certreg.functions.xml import element, elements, first
 from certreg.operators import records as rec
-from certreg.operators.graph import connected_components
+from certreg.operators.graph import connected_components, nearest_goals
 from certreg.operators.similarity import jaccard_pairs, word_set
 from certreg.operators.skew import per_key
 from certreg.plans.run import RunInputs, read_table
@@ -31,13 +31,7 @@ def _count_if(cond: Column) -> Column:
 
 def _current(spark: SparkSession, tables_dir: str, columns: list[str], paths: list[str] | None = None,
              **values: Column) -> DataFrame:
-    """Current records: the given published columns, and ``values`` read from ``paths`` of each record.
-
-    Both are computed before the latest copy is chosen, so whole records are not shuffled.
-    """
-    keyed = RunInputs(spark, tables_dir).keyed(rec.paths_for(columns) + list(paths or []))
-    return rec.current_records(keyed.select("numero_fiche", "record_id", "register", *rec.fiche_columns(F.col("fiche"), columns),
-                                            *(v.alias(name) for name, v in values.items())))
+    return RunInputs(spark, tables_dir).current_values(columns, paths, **values)
 
 
 def level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +258,18 @@ def equivalence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("numero_fiche"), "component", "component_size")
 
 
+def active_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest active records that each inactive one's declared equivalences lead to, and in how many steps."""
+    cur = materialize(_current(spark, tables_dir, ["actif"], rec.NESTED_PATHS["correspondances"],
+                               targets=nested.equivalences(F.col("fiche"))), "equivalences")
+    known = cur.select(F.col("numero_fiche").alias("b"))
+    edges = cur.select(F.col("numero_fiche").alias("a"), F.explode("targets").alias("b")).join(known, "b", "left_semi")
+    active = cur.where(_active()).select(F.col("numero_fiche").alias("node"))
+    found = nearest_goals(spark, edges, active, new_run_dir(spark, "replacements"))
+    return (cur.where(F.col("actif") == "INACTIVE").select("numero_fiche")
+            .join(found.select(F.col("node").alias("numero_fiche"), F.col("goal").alias("replacement"), "steps"), "numero_fiche", "left"))
+
+
 def near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current records whose title word sets have Jaccard similarity >= threshold."""
     cur = _current(spark, tables_dir, ["intitule"]).where(F.col("intitule").isNotNull())

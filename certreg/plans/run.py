@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from certreg.operators import catalog as cat
 from certreg.operators import records as rec
@@ -20,12 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def listed(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files and folders that lie directly in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().toString() for f in files)
+
+
 def stored_tables(spark: SparkSession, tables_dir: str) -> list[str]:
     """Names of the tables that the folder holds now."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    names = [f.getPath().getName() for f in files]
-    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+    return [p.rsplit("/", 1)[-1].removesuffix(".parquet") for p in listed(spark, tables_dir) if p.endswith(".parquet")]
 
 
 class RunInputs:
@@ -76,3 +81,12 @@ class RunInputs:
     def current(self, paths: list[str]) -> DataFrame:
         """The current copy (largest record_id) of each key of the run."""
         return rec.current_records(self.keyed(paths))
+
+    def current_values(self, columns: list[str], paths: list[str] | None = None, **values: Column) -> DataFrame:
+        """Current records: the given published columns, and ``values`` read from ``paths`` of each record.
+
+        Both are computed before the latest copy is chosen, so whole records are not shuffled.
+        """
+        keyed = self.keyed(rec.paths_for(columns) + list(paths or []))
+        return rec.current_records(keyed.select("numero_fiche", "record_id", "register", *rec.fiche_columns(F.col("fiche"), columns),
+                                                *(v.alias(name) for name, v in values.items())))

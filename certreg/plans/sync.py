@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.functions.text import raw_text
@@ -20,6 +20,7 @@ from certreg.operators import merge
 from certreg.operators import records as rec
 from certreg.plans.run import RunInputs, read_table, stored_tables
 from certreg.schemas import DETAIL_COLUMNS, FICHES_COLUMNS, SYNC_STATUS_SCHEMA, TABLE_SCHEMAS
+from certreg.session import materialize
 from certreg.sinks.snapshot import SnapshotStore, new_version
 from certreg.sources.xml import parse_records
 
@@ -44,28 +45,29 @@ def merged_certifiers(certifiers: DataFrame) -> DataFrame:
                                 ["reg_rank", "record_id", "pos"], ["nom_certificateur"], ["site_internet"])
 
 
-def partner_table(keyed: DataFrame, materialize: bool = True) -> DataFrame:
-    rows = rec.numbered_children(keyed, rec.partner_entries(F.col("fiche")), materialize=materialize)
+def partner_table(keyed: DataFrame, write_first: bool = True) -> DataFrame:
+    rows = rec.numbered_children(keyed, rec.partner_entries(F.col("fiche")), write_first=write_first)
     return rows.select("id", "numero_fiche", "nom_partenaire", "siret_partenaire", "habilitation_partenaire")
 
 
-def block_table(keyed: DataFrame, materialize: bool = True) -> DataFrame:
-    rows = rec.numbered_children(keyed, rec.block_entries(F.col("fiche")), materialize=materialize)
+def block_table(keyed: DataFrame, write_first: bool = True) -> DataFrame:
+    rows = rec.numbered_children(keyed, rec.block_entries(F.col("fiche")), write_first=write_first)
     return rows.select("id", "numero_fiche", "bloc_competences_code", "bloc_competences_libelle",
                        "liste_competences", "modalites_evaluation")
 
 
-def parse_totals(keyed: DataFrame) -> DataFrame:
-    """Records and child rows parsed by a run (after key filter and SIRET collapse)."""
-    f = F.col("fiche")
-
+def total_columns(f: Column) -> list[Column]:
+    """Aggregates over parsed records: how many there are, and their child rows."""
     def total(arr: Column) -> Column:
-        return F.sum(F.coalesce(F.size(arr), F.lit(0))).cast("long")
+        return F.coalesce(F.sum(F.coalesce(F.size(arr), F.lit(0))), F.lit(0)).cast("long")
+
+    return [F.count(F.lit(1)).alias("fiches"), total(rec.certifier_entries(f)).alias("certificateurs"),
+            total(rec.partner_entries(f)).alias("partenaires"), total(rec.block_entries(f)).alias("blocs")]
 
-    return keyed.agg(F.count("*").alias("fiches"),
-                     total(rec.certifier_entries(f)).alias("certificateurs"),
-                     total(rec.partner_entries(f)).alias("partenaires"),
-                     total(rec.block_entries(f)).alias("blocs")).na.fill(0)
+
+def parse_totals(keyed: DataFrame) -> DataFrame:
+    """Records and child rows parsed by a run (after key filter and SIRET collapse)."""
+    return keyed.agg(*total_columns(F.col("fiche")))
 
 
 def upsert_source(keyed: DataFrame) -> DataFrame:
@@ -243,12 +245,20 @@ def enrich_fiches(stored_fiches: DataFrame, detail_rows: DataFrame) -> DataFrame
     return merge.update_matched(target, latest, "numero_fiche", DETAIL_COLUMNS)
 
 
-def enrichment_counts(detail_rows: DataFrame, stored_fiches: DataFrame) -> DataFrame:
-    """Occurrences with a known key (updated) and with an unknown key (not found)."""
-    known = stored_fiches.select("numero_fiche").distinct().withColumn("_known", F.lit(True))
-    j = detail_rows.select("numero_fiche").join(known, "numero_fiche", "left")
-    return j.agg(F.count(F.when(F.col("_known").isNotNull(), 1)).alias("updated"),
-                 F.count(F.when(F.col("_known").isNull(), 1)).alias("not_found"))
+def publish_enrichment(stored: DataFrame, detail_rows: DataFrame, store: SnapshotStore) -> tuple[int, int]:
+    """Publish the enriched fiches; returns how many records met a known key, and how many did not.
+
+    Both are counted while the rows are written, so the export is parsed once.
+    """
+    read, met = Observation("read"), Observation("met")
+    last = F.max_by(F.struct(*DETAIL_COLUMNS), "record_id").alias("last")
+    per_key = detail_rows.groupBy("numero_fiche").agg(last, F.count("*").alias("records")).select("numero_fiche", "last.*", "records")
+    per_key = materialize(per_key.observe(read, F.sum("records").alias("n")), "details")
+    target = merge.add_missing_columns(stored, FICHES_COLUMNS).withColumn("records", F.lit(None).cast("long"))
+    enriched = merge.update_matched(target, per_key, "numero_fiche", [*DETAIL_COLUMNS, "records"])
+    store.publish({"stored_fiches": enriched.observe(met, F.sum("records").alias("n")).drop("records")})
+    updated = met.get["n"] or 0
+    return updated, (read.get["n"] or 0) - updated
 
 
 def _export_records(run: RunInputs, export_id: int) -> DataFrame:
@@ -270,8 +280,7 @@ def enrichment_job(spark: SparkSession, tables_dir: str, store: SnapshotStore,
     export_id = run.export_id("RNCP") if export_id is None else export_id
     stored = current_table(store, run, "stored_fiches")
     rows = raw_detail_rows(_export_records(run, export_id))
-    store.publish({"stored_fiches": enrich_fiches(stored, rows)})
-    return enrichment_counts(rows, stored)
+    return spark.createDataFrame([publish_enrichment(stored, rows, store)], "updated long, not_found long")
 
 
 def daily_detail_update(spark: SparkSession, tables_dir: str, store: SnapshotStore,
@@ -320,17 +329,15 @@ def bootstrap(store: SnapshotStore, run: RunInputs | None = None) -> list[tuple[
     return created
 
 
-def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
-              clock=lambda: datetime.now(timezone.utc), run: RunInputs | None = None) -> DataFrame:
-    """Scheduled sync: latest exports → upserted fiches, rebuilt children, one run-log row.
+def publish_run(run: RunInputs, store: SnapshotStore, clock=lambda: datetime.now(timezone.utc)) -> tuple[DataFrame, DataFrame]:
+    """Publish the four tables of a run, then log it; returns the log row and the run's parsed records.
 
     The run's records are parsed once and written as a staging table next to the
-    snapshot; the four tables are built from it and published together, and the
-    run-log row is appended only after publication.
+    snapshot, and counted on the way; the four tables are built from it and published
+    together, and the run-log row is appended only after publication.
     """
-    started = time.monotonic()
-    run = run or RunInputs(spark, tables_dir)
-    keyed = run.keyed(ALL_RUN_PATHS)
+    started, spark, totals = time.monotonic(), store.spark, Observation("totals")
+    keyed = run.keyed(ALL_RUN_PATHS).observe(totals, *total_columns(F.col("fiche")))
     normalized = keyed.select("reg_rank", "record_id", "export_id", "numero_fiche", "fiche")
     staging = f"{store.root}/_staging/{new_version()}"
     normalized.write.mode("overwrite").parquet(staging)
@@ -343,15 +350,30 @@ def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
     store.publish({
         "stored_fiches": fiches,
         "stored_certificateurs": certifiers,
-        "stored_partenaires": partner_table(staged, materialize=False),
-        "stored_blocs": block_table(staged, materialize=False),
+        "stored_partenaires": partner_table(staged, write_first=False),
+        "stored_blocs": block_table(staged, write_first=False),
     })
-    totals = parse_totals(staged).first()
-    duration = int(time.monotonic() - started)
-    log = store.read("sync_status")
-    next_id = (log.agg(F.max("id")).first()[0] or 0) + 1
-    now = clock()
-    row = spark.createDataFrame([(next_id, now, totals.fiches, totals.certificateurs, totals.partenaires,
-                                  totals.blocs, duration, SYNC_SOURCE)], SYNC_STATUS_SCHEMA)
+    counts, duration = totals.get, int(time.monotonic() - started)
+    next_id = (store.read("sync_status").agg(F.max("id")).first()[0] or 0) + 1
+    row = spark.createDataFrame([(next_id, clock(), *(counts[c] for c in ("fiches", "certificateurs", "partenaires", "blocs")),
+                                  duration, SYNC_SOURCE)], SYNC_STATUS_SCHEMA)
     store.append("sync_status", row)
-    return row.drop("id")
+    return row.drop("id"), staged
+
+
+def full_sync(spark: SparkSession, tables_dir: str | None, store: SnapshotStore,
+              clock=lambda: datetime.now(timezone.utc), run: RunInputs | None = None) -> DataFrame:
+    """Scheduled sync: latest exports → upserted fiches, rebuilt children, one run-log row."""
+    return publish_run(run or RunInputs(spark, tables_dir), store, clock)[0]
+
+
+def published_records(store: SnapshotStore, staged: DataFrame) -> DataFrame:
+    """Every published record with the export of the run that gave it (null if none) and its child rows."""
+    out = store.read("stored_fiches").select("numero_fiche", "intitule", "actif")
+    given = F.max_by("export_id", F.struct("reg_rank", "record_id")).alias("export_id")
+    out = out.join(staged.groupBy("numero_fiche").agg(given), "numero_fiche", "left")
+    names = ("certificateurs", "partenaires", "blocs")
+    for name in names:
+        rows = store.read(f"stored_{name}").groupBy("numero_fiche").agg(F.count("*").alias(name))
+        out = out.join(rows, "numero_fiche", "left")
+    return out.na.fill(0, list(names))

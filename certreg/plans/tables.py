@@ -113,10 +113,10 @@ def schema_evolve(df: DataFrame) -> DataFrame:
 
 
 def schema_evolve_job(spark: SparkSession, tables_dir: str, store: SnapshotStore) -> DataFrame:
-    """Publish the widened fiches table and return it."""
-    widened = schema_evolve(read_table(spark, tables_dir, "stored_fiches"))
-    version = store.publish({"stored_fiches": widened})
-    return spark.read.parquet(store.table_path("stored_fiches", version))
+    """Declare the widened fiches schema for the files as they are, and return the table."""
+    current = read_table(spark, tables_dir, "stored_fiches")
+    store.register({"stored_fiches": table_path(tables_dir, "stored_fiches")}, {"stored_fiches": schema_evolve(current).schema})
+    return store.read("stored_fiches")
 
 
 def bootstrap_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
@@ -152,8 +152,9 @@ def truncate_tables(spark: SparkSession, tables_dir: str, store: SnapshotStore,
     names = TRUNCATED if names is None else names
     inputs = {n: read_table(spark, tables_dir, n)
               for n in ["stored_fiches", "stored_certificateurs", "stored_partenaires", "stored_blocs"]}
-    version = store.publish({n: (df.limit(0) if n in names else df) for n, df in inputs.items()})
-    return _union([spark.read.parquet(store.table_path(n, version)).select(
+    store.publish({n: df.limit(0) for n, df in inputs.items() if n in names},
+                  beside={n: table_path(tables_dir, n) for n in inputs if n not in names})
+    return _union([store.read(n).select(
         F.lit(n).alias("table_name"), F.count("*").alias("row_count"),
         F.lit(len(df.columns)).alias("column_count")) for n, df in inputs.items()])
 

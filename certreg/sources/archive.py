@@ -111,7 +111,8 @@ def read_zip_records(spark: SparkSession, path: str, mode: str = "first") -> Dat
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
     # Archives are spread over tasks, so that several are unpacked at once.
     files = files.repartition(max(1, spark.sparkContext.defaultParallelism))
-    return files.mapInPandas(_unpack(mode), RECORD_SCHEMA)
+    # One task unpacks an archive whole, so its records are dealt out before anyone parses them.
+    return files.mapInPandas(_unpack(mode), RECORD_SCHEMA).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def read_catalog_pages(spark: SparkSession, path: str) -> DataFrame:

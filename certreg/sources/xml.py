@@ -42,18 +42,14 @@ def parse_fiche(xml: Column, paths: list[str] | None = None) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal records out evenly before they are parsed, whatever their files look like.
+    """Deal records out before they are parsed, if the session asks for it; normally they stay where they lie.
 
-    Parsing costs far more than moving the text, and archives or old tables often hold
-    most records in a few partitions.  The number of partitions is the session setting
-    ``spark.certreg.parsePartitions``, by default that of shuffles; 0 parses records where
-    they lie, for tables known to be spread well.
+    A table of many files is read by many tasks, and moving its texts would cost a shuffle
+    of the whole table.  ``spark.certreg.parsePartitions`` names a number of partitions for
+    small tables that lie in a single file, whose records would all be parsed by one task.
     """
-    if df.isStreaming:
-        return df
-    conf = df.sparkSession.conf
-    partitions = int(conf.get(PARSE_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions) if conf.get(PARSE_PARTITIONS, None) != "0" else df
+    partitions = int(df.sparkSession.conf.get(PARSE_PARTITIONS, None) or 0)
+    return df.repartition(partitions) if partitions and not df.isStreaming else df
 
 
 def parse_records(df: DataFrame, paths: list[str] | None = None, where=None,
@@ -80,7 +76,7 @@ def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     ``file_path``.  Assumes UTF-8, no DTD entities and no literal ``</FICHE>`` inside
     CDATA or comments; an empty ``<FICHE/>`` holds nothing and gives no record.  Use :func:`check_complete` before trusting the records.
     """
-    chunks = _read_chunks(spark, paths)
+    chunks = read_parts(spark, paths)
     body = F.regexp_extract("value", f"(?s)({RECORD_START}.*)$", 1)
     return (chunks.where(body != "")
             .select("export_id", "record_id",
@@ -88,7 +84,8 @@ def read_export_files(spark: SparkSession, paths: list[str]) -> DataFrame:
                     "file_path"))
 
 
-def _read_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Text of XML files in parts (``value``), each up to the end of a record, in order of ``record_id``."""
     frames = []
     for rank, path in enumerate(paths):
         df = (spark.read.option("lineSep", f"</{RECORD_TAG}>").text(path)
@@ -110,7 +107,7 @@ def _read_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def check_complete(spark: SparkSession, paths: list[str]) -> list[str]:
     """Paths whose text does not end by closing the element it began with (cut files)."""
-    ends = (_read_chunks(spark, paths).groupBy("export_id")
+    ends = (read_parts(spark, paths).groupBy("export_id")
             .agg(F.min_by("value", "record_id").alias("head"), F.max_by("value", "record_id").alias("tail")))
     root = F.regexp_extract("head", ROOT_START, 1)
     closed = F.regexp_extract("tail", r"</([^<>\s]+)\s*>(?:\s|<!--(?:(?!-->)[\s\S])*-->)*$", 1)

@@ -46,14 +46,18 @@ def test_cut_files_and_members_are_refused(spark, scratch):
         with zipfile.ZipFile(f"{scratch}/{name}.zip", "w") as z:
             z.writestr("export.xml", cut)
     with pytest.raises(Exception, match="ends early"):
-        files.sync_files(spark, [f"{scratch}/a.zip", f"{scratch}/b.zip"], f"{scratch}/out")
+        files.sync_files(spark, [f"{scratch}/a.zip", f"{scratch}/b.zip"], SnapshotStore(spark, f"{scratch}/out"))
     assert not SnapshotStore(spark, f"{scratch}/out").versions()
 
 
-def test_records_are_dealt_out_before_parsing(spark):
+def test_records_are_dealt_out_before_parsing_if_asked(spark):
     one = spark.createDataFrame([(_fiche(f"RNCP{i}"),) for i in range(400)], "record_xml string").coalesce(1)
-    filled = [n for n in xml.parse_records(one, ["NUMERO_FICHE"]).rdd.glom().map(len).collect() if n]
-    assert len(filled) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(xml.PARSE_PARTITIONS, "8")
+    try:
+        filled = [n for n in xml.parse_records(one, ["NUMERO_FICHE"]).rdd.glom().map(len).collect() if n]
+    finally:
+        spark.conf.unset(xml.PARSE_PARTITIONS)
+    assert len(filled) == 8
 
 
 def test_tables_that_are_missing_are_reported_and_made(spark, sf001, scratch):

@@ -25,7 +25,8 @@ def test_catalog_pages_lead_to_the_latest_archives(spark, scratch):
         _archive(f"{scratch}/{name}", *keys)
     with open(f"{scratch}/page.json", "w") as f:
         json.dump({"data": [{"title": t, "url": f"https://files.example/{n}"} for n, (t, _) in listed.items()]}, f)
-    files.sync_catalog(spark, f"{scratch}/page.json", f"{scratch}/out", scratch)
+    store = SnapshotStore(spark, f"{scratch}/out")
+    files.sync_catalog(spark, f"{scratch}/page.json", store, lambda entry: f"{scratch}/{entry.url.rsplit('/', 1)[-1]}")
     stored = SnapshotStore(spark, f"{scratch}/out").read("stored_fiches")
     assert sorted(r.numero_fiche for r in stored.collect()) == ["RNCP1", "RNCP2", "RS1"]
 
@@ -33,7 +34,8 @@ def test_catalog_pages_lead_to_the_latest_archives(spark, scratch):
 def test_any_number_of_exports(spark, scratch):
     for i in range(3):
         _archive(f"{scratch}/{i}.zip", f"RNCP{i}", "RNCP7")
-    files.sync_files(spark, [f"{scratch}/{i}.zip" for i in range(3)], f"{scratch}/out")
+    _, records = files.sync_files(spark, [f"{scratch}/{i}.zip" for i in range(3)], SnapshotStore(spark, f"{scratch}/out"))
+    assert {r.numero_fiche: r.export_id for r in records.collect()} == {"RNCP0": 0, "RNCP1": 1, "RNCP2": 2, "RNCP7": 2}
     stored = SnapshotStore(spark, f"{scratch}/out").read("stored_fiches")
     assert sorted(r.numero_fiche for r in stored.collect()) == ["RNCP0", "RNCP1", "RNCP2", "RNCP7"]
 
@@ -43,14 +45,14 @@ def test_csv_files_reach_their_tables(spark, scratch):
         f.write("Id_Fiche;Numero_Fiche;Intitule\n1;RNCP1;Boulanger\n2;RNCP2;Soudeur\n")
     with open(f"{scratch}/export_Partenaires.csv", "w") as f:
         f.write("Numero_Fiche;Nom_Partenaire;Siret_Partenaire;Habilitation_Partenaire\nRNCP1;Lycee;123;HABILITATION_FORMER\n")
-    paths = [f"{scratch}/export_Partenaires.csv", f"{scratch}/export_Standard.csv"]
-    counts = files.sync_csv_files(spark, paths, scratch, f"{scratch}/out")
+    paths = [f"{scratch}/{n}" for n in ("export_Partenaires.csv", "other.csv", "export_Standard.csv")]
+    counts = files.sync_csv_files(spark, paths, SnapshotStore(spark, f"{scratch}/out"))
     assert {r.table_name: r.row_count for r in counts.collect()} == {
         "stored_fiches": 2, "stored_certificateurs": 0, "stored_partenaires": 1}
     titles = SnapshotStore(spark, f"{scratch}/out").read("stored_fiches").select("numero_fiche", "intitule").collect()
     assert sorted(map(tuple, titles)) == [("RNCP1", "Boulanger"), ("RNCP2", "Soudeur")]
-    with pytest.raises(ValueError, match="no table"):
-        files.sync_csv_files(spark, [f"{scratch}/other.csv"], scratch, f"{scratch}/out")
+    with pytest.raises(ValueError, match="second file"):
+        files.sync_csv_files(spark, [paths[0], paths[0]], SnapshotStore(spark, f"{scratch}/out"))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):

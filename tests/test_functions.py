@@ -20,13 +20,6 @@ def py_clean(v):
     return v.strip() or None
 
 
-def py_date(v):
-    if v is None:
-        return None
-    m = re.match(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", v)
-    return f"{m.group(3)}/{m.group(2)}/{m.group(1)}" if m else v
-
-
 def py_int(v):
     if v is None or not re.fullmatch(r"[0-9]+", v, re.ASCII):
         return None
@@ -39,14 +32,13 @@ def py_int(v):
 def test_scalar_functions(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     c = F.col("v")
-    out = df.select("i", T.clean_text(c).alias("clean"), T.format_date(T.clean_text(c)).alias("date"),
+    out = df.select("i", T.clean_text(c).alias("clean"),
                     T.digits_to_int(T.clean_text(c)).alias("n"), T.recode_status(T.clean_text(c)).alias("status"),
                     T.siret_digits(c).alias("digits"), T.text_preview(c, 5).alias("preview"),
                     T.null_tokens(c).alias("tokens")).orderBy("i").collect()
     for v, r in zip(values, out):
         cleaned = py_clean(v)
         assert r.clean == cleaned
-        assert r.date == py_date(cleaned)
         assert r.n == py_int(cleaned)
         assert r.status == {"Oui": "ACTIVE", "Non": "INACTIVE"}.get(cleaned, cleaned)
         assert r.digits == (None if v is None else re.sub(r"[^0-9]", "", v))
@@ -57,3 +49,10 @@ def test_scalar_functions(spark, values):
 def test_row_bytes_counts_utf8_and_null_text(spark):
     df = spark.createDataFrame([("é", None, "ab ")], "a string, b string, c string")
     assert df.select(T.row_bytes([F.col("a"), F.col("b"), F.col("c")]).alias("n")).first().n == 2 + 4 + 4
+
+
+def test_dates_are_rewritten_whatever_follows_them(spark):
+    pairs = {"2024-01-31": "31/01/2024", "2024-13-45T10:00": "45/13/2024", "2019-03-04 \nx": "04/03/2019", "31/01/2024": "31/01/2024",
+             "24-01-31": "24-01-31", "x2024-01-31": "x2024-01-31", "2024-1-31": "2024-1-31", "": "", None: None}
+    rows = spark.createDataFrame([(k, v) for k, v in pairs.items()], "given string, want string")
+    assert rows.where(~T.format_date(F.col("given")).eqNullSafe(F.col("want"))).count() == 0

@@ -7,7 +7,6 @@ import re
 
 import pandas as pd
 from pyspark.sql import functions as F
-import pytest
 
 import xml_oracle as X
 from certreg.functions.text import MISSING_TOKENS
@@ -15,27 +14,6 @@ from certreg.plans import lookup, reports, sync
 from certreg.plans.run import RunInputs
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
-
-
-@pytest.fixture(scope="module")
-def current(spark, folder):
-    """Current records: latest export per register, keyed, largest record_id per key."""
-    exports = {r.resource_pos: r.register for r in RunInputs(spark, folder).exports}
-    df = pd.read_parquet(os.path.join(folder, "fiche_xml.parquet"))
-    best = {}
-    for r in df.itertuples():
-        if r.export_id not in exports:
-            continue
-        el = X.parse(r.record_xml)
-        key = X.clean(el, "NUMERO_FICHE")
-        if key and (key not in best or r.record_id > best[key][0]):
-            best[key] = (r.record_id, exports[r.export_id], el)
-    return {k: {"register": reg, "el": el, "flat": X.flatten(el)} for k, (_, reg, el) in best.items()}
-
-
 def _rows(df):
     return sorted((tuple(x) if not isinstance(x, list) else tuple(x) for x in r) for r in df.collect())
 

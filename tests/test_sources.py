@@ -7,6 +7,8 @@ import zipfile
 
 import pytest
 
+from certreg.plans import files
+from certreg.sinks.snapshot import SnapshotStore
 from certreg.sources import archive, csv, xml
 from tests_support import GOLDEN_EXPORT
 
@@ -97,15 +99,24 @@ def test_catalog_pages(spark, scratch):
 
 
 def test_file_profile_and_sync_from_files(spark, scratch):
-    from certreg.plans import files
-
     rncp = _write(os.path.join(scratch, "rncp.xml"), GOLDEN_EXPORT)
     rs_body = "<FICHE><NUMERO_FICHE>RS7</NUMERO_FICHE><PARTENAIRES><PARTENAIRE/></PARTENAIRES></FICHE>"
     rs = _write(os.path.join(scratch, "rs.xml"), f"<FICHES>{rs_body}</FICHES>")
-    prof = {r.path: (r.root_tag, r.version_flux, r.records) for r in files.export_file_profile(spark, [rncp, rs]).collect()}
+    prof = {r.path: (r.root_tag, r.version, r.records) for r in files.export_file_profile(spark, [rncp, rs]).collect()}
     assert prof == {rncp: ("FICHES", "4.1", 3), rs: ("FICHES", "Unknown", 1)}
-    row = files.sync_files(spark, [rncp, rs], os.path.join(scratch, "pub")).first()
+    row = files.sync_files(spark, [rncp, rs], SnapshotStore(spark, os.path.join(scratch, "pub")))[0].first()
     assert (row.fiches, row.certificateurs, row.partenaires, row.blocs) == (3, 2, 4, 1)
     cut = _write(os.path.join(scratch, "cut.xml"), GOLDEN_EXPORT[:-12])
     with pytest.raises(files.IncompleteExportError):
-        files.sync_files(spark, [cut, rs], os.path.join(scratch, "pub2"))
+        files.sync_files(spark, [cut, rs], SnapshotStore(spark, os.path.join(scratch, "pub2")))
+
+
+def test_a_profile_counts_only_below_the_root(spark, scratch):
+    """Made-up exports with empty records and with tags inside comments, other elements and records."""
+    inside = "<NOTE><FICHE/><VERSION_FLUX>9</VERSION_FLUX></NOTE>"
+    texts = {"a": f"<?xml version='1.0'?>\n<!-- <X> --><EXPORT a='1'>{inside}<FICHE/>\n<FICHE a='b'/><!-- <FICHE/> --><FICHE>{inside}</FICHE>"
+                  "<VERSION_FLUX>4.2</VERSION_FLUX><FICHE><A/></FICHE><VERSION_FLUX>5</VERSION_FLUX><FICHE/></EXPORT>",
+             "b": "<FICHES><FICHE/><FICHE /></FICHES>", "c": "<FICHES></FICHES>", "d": "<FICHES>\n<FICHE><VERSION_FLUX>1</VERSION_FLUX></FICHE>\n</FICHES>\n"}
+    paths = {_write(os.path.join(scratch, f"{k}.xml"), t): k for k, t in texts.items()}
+    got = {paths[r.path]: (r.root_tag, r.version, r.records) for r in files.export_file_profile(spark, list(paths)).collect()}
+    assert got == {"a": ("EXPORT", "4.2", 5), "b": ("FICHES", "Unknown", 2), "c": ("FICHES", "Unknown", 0), "d": ("FICHES", "Unknown", 1)}
