@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.llm.packing import token_ids, tokenizer
-from certreg.llm.tables import Scratch
+from certreg.llm.tables import Scratch, least_frequent_known
 from certreg.llm.words import pieces, text_bytes
 
 #: Tokens after which a long document gets a further place in the state vector.
@@ -219,14 +219,7 @@ def align_tokenizers(docs: DataFrame, ranks_path: str, pieces_path: str) -> tupl
     counts = scratch.write("counts", encoded.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")))
     first = F.expr(f"pair div {SIDE}")
     top = counts.groupBy(first.alias("first_id")).agg(F.max("n").alias("highest"))  # one row an id of the vocabulary
-    # Frequent pairs are those above a power of two that leaves no more than can be broadcast.
-    sizes = counts.where("n > 1").groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
-    least, total = 1 << 62, 0
-    for size in sizes:
-        total += size["count"]
-        if total > KNOWN_PAIRS:
-            break
-        least = 1 << size["power"]
+    least, more_pairs = least_frequent_known(counts, KNOWN_PAIRS)
     frequent, highest = counts.where(F.col("n") >= least).orderBy("pair").toArrow(), top.toArrow()
     most = np.zeros(1 + max(highest["first_id"].to_pylist(), default=0), np.int64)
     most[highest["first_id"].to_numpy()] = highest["highest"].to_numpy()
@@ -234,7 +227,7 @@ def align_tokenizers(docs: DataFrame, ranks_path: str, pieces_path: str) -> tupl
     known = spark.sparkContext.broadcast((np.r_[frequent["pair"].to_numpy(), 1 << 62], np.r_[frequent["n"].to_numpy(), 0], most))
     kept = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     summed = encoded.mapInArrow(_add_counts(known), f"row long, {kept}, others array<struct<pair: long, links: long>>")
-    if total > len(frequent):
+    if more_pairs:
         summed = scratch.write("summed", summed)
         rarer = counts.where((F.col("n") > 1) & (F.col("n") < least)).join(F.broadcast(top), first == F.col("first_id"))
         more = summed.select("row", F.inline("others")).join(rarer, "pair").groupBy("row").agg(

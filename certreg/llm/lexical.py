@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from certreg.llm.tables import FILTER_BITS, Scratch
+from certreg.llm.tables import Scratch, has_bit, key_bits
 from certreg.llm.words import SIGNS, distinct, words
 
 #: Documents and word places of a block; a longer document has a block of its own.
@@ -49,16 +49,6 @@ def _question_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"item_id": batch.column(0)[w.rows].take(pa.array(w.row_of_word())), "word": pa.array(w.hashes.view(np.int64))})
 
 
-def _asked(asked: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bit of every word of a question is set."""
-    place = F.pmod("word", F.lit(FILTER_BITS))
-    held = asked.select(place.alias("bit")).groupBy(F.expr("bit div 64").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[held["at"].to_numpy()] = held["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
 def _block(docs: list[pa.Array], sizes: list[np.ndarray], held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     doc, word, times = (np.concatenate(x) for x in zip(*held, strict=True))
     order = np.argsort(word, kind="stable")  # documents stay in order within a word
@@ -76,8 +66,7 @@ def _invert(asked) -> Iterator[pa.RecordBatch]:
         docs, sizes, held, n_docs, n_places = [], [], [], 0, 0
         for batch in batches:
             for w in words(batch.column(1), lower=True, between=SIGNS):
-                at = w.hashes % np.uint64(FILTER_BITS)
-                wanted = (asked.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+                wanted = has_bit(asked.value, w.hashes)
                 row, word, times = distinct(w.row_of_word()[wanted], w.hashes[wanted], counts=True)
                 docs.append(batch.column(0)[w.rows])
                 sizes.append(w.counts.astype(np.int64))
@@ -157,7 +146,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     scratch = Scratch(spark, "lexical")
     asked = scratch.write("asked", items.select("item_id", "text").distinct().mapInArrow(_question_words, "item_id long, word long")
                           .groupBy("item_id", "word").agg(F.count("*").alias("times")))
-    wanted = spark.sparkContext.broadcast(_asked(asked))
+    wanted = spark.sparkContext.broadcast(key_bits(asked, "word"))
     blocks = scratch.write("blocks", docs.select("doc_id", "text").mapInArrow(_invert(wanted), BLOCKS))
     add = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     total = blocks.agg(F.sum(F.size(F.filter("sizes", lambda n: n > 0))).alias("documents"), F.sum(add).alias("length")).first()

@@ -11,8 +11,9 @@ averaged by their number of words.  Everything that is learned thus covers every
 
 A word that shares its class is scored as the class, given the neighbours, times the word,
 given the class.  The second factor comes from the counts of all words, a table that grows
-with the corpus and stays distributed.  Documents ask it for their words in blocks, one
-request for each distinct word of a block.  A word that training never saw counts as seen once.
+with the corpus and stays distributed.  The counts of the most frequent words, a fixed number,
+are broadcast; only the rarer words of a document that occur elsewhere too are joined with the
+table.  A word that training never saw counts as seen once.
 
 A class is predicted in two steps of ``SIDE`` choices, the second given the first, which
 costs far less than one choice among ``SIDE ** 2``.
@@ -28,12 +29,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certreg.llm.quality import forms
+from certreg.llm.tables import FILTER_BITS, has_bit, key_bits, least_frequent_known
 from certreg.llm.words import Words, words
 from certreg.session import materialize
 
@@ -44,8 +45,8 @@ SHARED = 63
 HIDDEN = 16
 REACH = (-2, -1, 1, 2)
 STEP, BATCH = 0.15, 4096
-#: Words and rows of a block of documents; row numbers in a block take two bytes.
-BLOCK_WORDS, BLOCK_ROWS = 1 << 20, 60_000
+#: Words outside the vocabulary whose counts are broadcast: 12 MB.
+KNOWN_WORDS = 1_000_000
 _FORM = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -203,64 +204,58 @@ def train(docs: DataFrame) -> Network | None:
     return replace(start, flat=flat, counts=counts)
 
 
-def _requests(docs: list[pa.RecordBatch], asked: list[tuple[np.ndarray, ...]], block: int) -> Iterator[pa.RecordBatch]:
-    """A block as one row with its documents and one for each distinct word, with the rows that hold it."""
-    rows = pa.Table.from_batches(docs).combine_chunks().to_struct_array().combine_chunks()
-    word, form, row = (np.concatenate(x) for x in zip(*asked, strict=True)) if asked else (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
-    key = word + form.astype(np.uint64) * _FORM
-    order = np.argsort(key, kind="stable")
-    new = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0]) if len(key) else order
-    edge = np.r_[new, len(key)].astype(np.int32) * 2
-    first = order[new]
-    held = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(edge), pa.py_buffer(row[order].astype(np.uint16))])
-    whole = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-    names = ["block", "word", "form", "rows", "docs"]
-    yield pa.record_batch([pa.array([block]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), whole], names)
-    yield pa.record_batch([pa.array(np.full(len(new), block)), pa.array(word[first].view(np.int64)), pa.array(form[first]), held,
-                           pa.nulls(len(new), whole.type)], names)
-
-
-def _add_words(block: pa.Table) -> pa.Table:
-    """The documents of a block, with the logarithms of their words' counts added."""
-    is_word = pc.is_valid(block["word"])
-    docs = pa.Table.from_struct_array(block.filter(pc.invert(is_word))["docs"].combine_chunks().flatten())
-    asked = block.filter(is_word)
-    rows = np.frombuffer(b"".join(asked["rows"].to_pylist()), np.uint16)
-    each = np.repeat(asked["log_n"].to_numpy(), pc.binary_length(asked["rows"]).to_numpy() // 2)
-    total = docs["log_likelihood"].to_numpy() + np.bincount(rows, each, len(docs))
-    return docs.set_column(2, "log_likelihood", pa.array(total))
+def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and logarithms of the counts of words that occur ``least`` times or more."""
+    held = counts.where(F.col("n") >= least).toArrow()
+    # The last key belongs to no word and keeps the search from an empty list.
+    key = np.r_[held["word"].to_numpy().view(np.uint64) + held["form"].to_numpy().astype(np.uint64) * _FORM, np.uint64(2 ** 64 - 1)]
+    order = np.argsort(key)
+    return key[order], np.r_[np.log(held["n"].to_numpy()), 0].astype(np.float32)[order]
 
 
 def score_documents(docs: DataFrame, net: Network | None) -> DataFrame:
     """doc_id, n_words, log_likelihood (sum over all words) and mean_log_probability."""
-    spark, row = docs.sparkSession, "doc_id long, n_words long, log_likelihood double"
-    held = spark.sparkContext.broadcast(net and replace(net, counts=None))
+    spark = docs.sparkSession
+    counts = net.counts if net else spark.createDataFrame([], "word long, form long, n long")
+    least, more_words = least_frequent_known(counts, KNOWN_WORDS)
+    rarer = counts.where((F.col("n") > 1) & (F.col("n") < least)).select("word", "form", F.log("n").alias("log_n"))
+    bits = key_bits(rarer, "word") if more_words else np.zeros(FILTER_BITS // 64, np.uint64)
+    held = spark.sparkContext.broadcast((net and replace(net, counts=None), *_frequent(counts, least), bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, done, asked, n_rows, n_words = TaskContext.get().partitionId() << 32, [], [], 0, 0
+        (net, keys, log_n, bits), done = held.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             for w in words(batch.column(1), lower=True):
-                each, row = np.zeros(0), w.row_of_word()
+                each, row = np.zeros(len(w.hashes)), w.row_of_word()
+                asked, form = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if len(w.hashes):
-                    text, place = held.value.classes(w)
-                    each = log_probabilities(held.value, text, place) - held.value.within[text[place]]
+                    text, place = net.classes(w)
+                    each = log_probabilities(net, text, place) - net.within[text[place]]
                     rare = np.flatnonzero(text[place] <= SHARED)
-                    asked.append((w.hashes[rare], text[place][rare], row[rare] + n_rows))
-                done.append(pa.record_batch({"doc_id": batch.column(0)[w.rows], "n_words": pa.array(w.counts.astype(np.int64)),
-                                             "log_likelihood": pa.array(np.bincount(row, each, len(w.counts)).astype(float))}))
-                n_rows, n_words = n_rows + len(w.counts), n_words + len(w.hashes)
-                if n_words >= BLOCK_WORDS or n_rows >= BLOCK_ROWS:
-                    yield from _requests(done, asked, block)
-                    block, done, asked, n_rows, n_words = block + 1, [], [], 0, 0
-        if done:
-            yield from _requests(done, asked, block)
-
-    blocks = docs.select("doc_id", "text").mapInArrow(run, f"block long, word long, form long, rows binary, docs array<struct<{row}>>")
-    counts = net.counts if net else spark.createDataFrame([], "word long, form long, n long")
-    seen = counts.where("n > 1").select("word", "form", F.log("n").alias("log_n"))  # the logarithm of 1 adds nothing
-    whole = blocks.join(seen, ["word", "form"], "left").select("block", "word", "rows", "docs", F.coalesce("log_n", F.lit(0.0)).alias("log_n"))
-    return whole.groupBy("block").applyInArrow(_add_words, row).withColumn(
-        "mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                    form = text[place][rare]
+                    key = w.hashes[rare] + form.astype(np.uint64) * _FORM
+                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                    known = keys[at] == key
+                    each[rare[known]] += log_n[at[known]]
+                    unknown = ~known & has_bit(bits, w.hashes[rare])
+                    asked, form = rare[unknown], form[unknown]
+                n = len(w.counts)
+                others = pa.StructArray.from_arrays([pa.array(w.hashes[asked].view(np.int64)), pa.array(form)], ["word", "form"])
+                edge = pa.array(np.searchsorted(row[asked], np.arange(n + 1)).astype(np.int32))
+                yield pa.record_batch({"row": pa.array(np.arange(done, done + n)), "doc_id": batch.column(0)[w.rows],
+                                       "n_words": pa.array(w.counts.astype(np.int64)),
+                                       "log_likelihood": pa.array(np.bincount(row, each, n).astype(float)),
+                                       "others": pa.ListArray.from_arrays(edge, others)})
+                done += n
+
+    scored = docs.select("doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_words long, log_likelihood double, others array<struct<word: long, form: long>>")
+    if more_words:
+        scored = materialize(scored, "scored")
+        more = scored.select("row", F.inline("others")).join(rarer, ["word", "form"]).groupBy("row").agg(F.sum("log_n").alias("more"))
+        scored = scored.join(more, "row", "left").withColumn("log_likelihood", F.expr("log_likelihood + coalesce(more, 0)"))
+    return scored.select("doc_id", "n_words", "log_likelihood", F.when(
+        F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_probability"))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

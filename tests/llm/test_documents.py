@@ -171,8 +171,10 @@ def test_likely_neighbours_score_higher(documents):
     assert slope_of(net) < 0
 
 
-def test_rare_words_of_one_form_score_by_their_own_frequency(documents):
+@pytest.mark.parametrize("known", [1_000_000, 0])
+def test_rare_words_of_one_form_score_by_their_own_frequency(documents, monkeypatch, known):
     """More words than the vocabulary holds occur ten times; of two others, one is more usual."""
+    monkeypatch.setattr(likelihood, "KNOWN_WORDS", known)
     usual = " ".join("".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(1000))
     rows = [(i, usual) for i in range(10)] + [(20, "aaa baa zorpal caa daa"), (21, "aaa baa zorpil caa daa"), (22, "zorpal x zorpal"), (23, "x zorpal")]
     docs = documents([*rows, (24, None)])
