@@ -31,6 +31,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 WORD = re.compile(r"[a-z]+")
 #: Elements without content, without readable text, and those that end a line.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+XHTML = re.compile(r"<!doctype[^>]*\bxhtml\b|<html[^>]*\bxmlns\s*=", re.I)
 UNREADABLE = frozenset("script style template noscript iframe svg object canvas select textarea".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
@@ -65,6 +66,7 @@ class Nodes:
     def parse(self, page: str) -> None:
         """Add the nodes of one page below one node that stands for the page."""
         at, block = 0, 0
+        xhtml = XHTML.search(page[:2000]) is not None
         open_ = [self.add(-1, "#page", (), "", 0)]
 
         def close(depth: int) -> None:
@@ -93,7 +95,7 @@ class Nodes:
                         close(depth)
                         break
                 continue
-            if tag == "svg" and found[0].endswith("/>"):  # empty, so no end tag follows
+            if found[0].endswith("/>") and (tag == "svg" or (xhtml and tag in UNREADABLE)):  # empty, so no end tag follows
                 continue
             if tag in UNREADABLE:
                 stop = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)

@@ -10,6 +10,9 @@ Whatever shares a visited cell is compared with the query exactly, in double pre
 Queries are handled in blocks of a fixed size.  A block's visited cells and vectors are
 broadcast, all rows stream past them where they lie, and each batch of rows returns at
 most ``k`` rows a query; no vector is shuffled and no list of candidates is ever stored.
+What a block finds is written before the next one starts, so that neither the driver nor the
+plan ever holds more than one.  Queries whose cells held fewer than ``k`` rows, as happens in
+small tables, are compared with all rows.
 
 Vectors that are null, of another length than most, all zero, or that hold a null or a
 non-finite component take no part.  Equal scores go to the smaller id; repeated ids are
@@ -28,6 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from certreg.llm.tables import Scratch
+
 RESULT = "query_id long, vec_id long, score double"
 #: Queries broadcast at once: with 1,000 dimensions a block holds 16 MB.
 BLOCK = 2048
@@ -136,19 +141,30 @@ def candidates(cells: Cells, probe_keys: np.ndarray, probe_query: np.ndarray, n_
         start = end
 
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, cells: Cells, k: int):
+def all_pairs(n_queries: int, n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every (query, row) pair, some rows at a time."""
+    step = max(1, PAIRS // n_queries)
+    for low in range(0, n_rows, step):
+        rows = np.arange(low, min(low + step, n_rows))
+        yield np.tile(np.arange(n_queries), len(rows)), np.repeat(rows, n_queries)
+
+
+def _search(query_ids: np.ndarray, queries: np.ndarray, cells: Cells | None, k: int):
+    """Compare a block of queries with rows that share a visited cell, or with all rows if there are no cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = _unit(queries)
-        visits = np.concatenate([cells.visits(asked[i:i + 64]) for i in range(0, len(asked), 64)])
-        probe_query = np.repeat(np.arange(len(queries)), visits[0].size)
-        order = np.argsort(visits.ravel(), kind="stable")
-        probe_keys, probe_query = visits.ravel()[order], probe_query[order]
+        if cells:
+            visits = np.concatenate([cells.visits(asked[i:i + 64]) for i in range(0, len(asked), 64)])
+            probe_query = np.repeat(np.arange(len(queries)), visits[0].size)
+            order = np.argsort(visits.ravel(), kind="stable")
+            probe_keys, probe_query = visits.ravel()[order], probe_query[order]
         best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             if len(ids):
                 unit = _unit(_matrix(batch.column(1)))
-                for q, row in candidates(cells, probe_keys, probe_query, len(queries), unit):
+                pairs = candidates(cells, probe_keys, probe_query, len(queries), unit) if cells else all_pairs(len(queries), len(unit))
+                for q, row in pairs:
                     other = query_ids[q] != ids[row]
                     q, row = q[other], row[other]
                     score = np.einsum("ij,ij->i", asked[q], unit[row])
@@ -160,24 +176,34 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, cells: Cells, k: int):
     return run
 
 
+def _search_blocks(rows: DataFrame, asked: DataFrame, cells: Cells | None, k: int, scratch: Scratch, name: str) -> DataFrame:
+    """What all rows answer to all queries, ``BLOCK`` queries at a time."""
+    blocks = -(-asked.count() // BLOCK)
+    found = rows.sparkSession.createDataFrame([], RESULT)
+    for block in range(blocks):
+        some = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
+        if len(some):
+            search = _search(some["vec_id"].to_numpy(), _matrix(some["embedding"].combine_chunks()), cells, k)
+            found = scratch.write(f"{name}/block={block}", rows.mapInArrow(search, RESULT))
+    return found if blocks < 2 else rows.sparkSession.read.parquet(f"{scratch.root}/{name}").drop("block")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cells: Cells | None = None) -> DataFrame:
     """The k nearest found of each query: query_id, rank (from 1), vec_id, score.
 
-    Both tables hold vec_id and embedding; a row is never its own neighbour.  Queries are
-    taken block by block through the driver, ``BLOCK`` of them at a time.
+    Both tables hold vec_id and embedding; a row is never its own neighbour.
     """
-    spark, cells = vectors.sparkSession, cells or Cells()
+    spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "nearest")
     rows, asked = (t.select("vec_id", "embedding").where(usable(F.col("embedding"))) for t in (vectors, queries))
     size = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     found = spark.createDataFrame([], RESULT)
     if size is not None:
         rows, asked = (t.where(F.size("embedding") == size["n"]) for t in (rows, asked))
-        blocks = -(-asked.count() // BLOCK)
-        for block in range(blocks):
-            some = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-            if len(some):
-                search = _search(some["vec_id"].to_numpy(), _matrix(some["embedding"].combine_chunks()), cells, k)
-                found = found.unionByName(rows.mapInArrow(search, RESULT))
+        found = _search_blocks(rows, asked, cells or Cells(), k, scratch, "near")
+        full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+        lacking = scratch.write("lacking", asked.join(full, "vec_id", "left_anti"))
+        again = _search_blocks(rows, lacking, None, k, scratch, "all")
+        found = found.join(lacking.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(again)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

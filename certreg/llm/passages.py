@@ -227,5 +227,5 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document, as a digest of its kept words joined by one space."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     space = r"[\x20\x09-\x0D]+"
-    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), space, " "), "^ | $", "")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), space, " "))  # takes spaces only
     return cut_repeats(docs).select(F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -12,7 +12,9 @@ capitals is found.  One with fewer than two ordinary words says little about a q
 counts only then.
 
 Questions are broadcast in blocks of bounded size; documents stream past each block where
-they lie, so no document is shuffled and any number of questions can be searched.
+they lie, so no document is shuffled and any number of questions can be searched.  A text is
+first searched for each question's rarest windows, just so many that a question without any
+of them cannot be present.  A phrase that thousands of questions share thus costs nothing.
 
 Null and empty texts hold no question.  Questions of fewer than five words are too short
 to tell and are ignored.  Repeated rows on either side are reported for each.
@@ -35,6 +37,8 @@ RUN = 5
 BAND = 8
 #: Questions broadcast at once.
 BLOCK = 20_000
+#: Matching windows handled at once.
+HITS = 1 << 20
 #: Units that a question may exchange for one another.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound "
          "pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week "
@@ -105,6 +109,25 @@ def templates(w: Words, units: np.ndarray) -> Templates:
                      ordinary[part + RUN] - ordinary[part] >= 2, at, slice_hashes(core, at, at + RUN, _WORD) + np.uint64(1))
 
 
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... for size[i] numbers each."""
+    return np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+
+
+def _parts(size: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to about ``HITS``, and one entry at least."""
+    total, low = np.cumsum(size), 0
+    while low < len(size):
+        high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + HITS, "right")))
+        yield slice(low, high)
+        low = high
+
+
+def _in_row(window: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """One number for a window in a row."""
+    return mix(window + row.astype(np.uint64) * np.uint64(_WORD))
+
+
 class Questions:
     """Windows of some questions, sorted for lookup."""
 
@@ -131,20 +154,70 @@ class Questions:
             done += len(t.core)
         self.core, self.slot, self.begins, self.first = *(np.concatenate(x) for x in (core, slot, [*begins, [done]])), np.array(self.first)
         window, item, at = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.argsort(window, kind="stable")
+        order = np.argsort(item, kind="stable")
         self.window, self.item, self.at = window[order], item[order], at[order]
+        self.first_window = np.searchsorted(self.item, np.arange(len(ids) + 1))
+        rare = self._rarest()
+        order = np.argsort(self.window[rare], kind="stable")
+        self.rare_window, self.rare_item = self.window[rare][order], self.item[rare][order]
+
+    def _rarest(self) -> np.ndarray:
+        """Windows of which each question that is present has at least one: the rarest places beyond the share that may be missing."""
+        if not len(self.window):
+            return np.zeros(0, bool)
+        _, same, many = np.unique(self.window, return_inverse=True, return_counts=True)
+        place, of = np.unique(self.item * (int(self.at.max()) + 1) + self.at, return_inverse=True)
+        item = place // (int(self.at.max()) + 1)
+        usual = np.bincount(of, many[same])
+        order = np.lexsort((usual, item))
+        rank = np.empty(len(place), np.int64)
+        rank[order] = np.arange(len(place)) - np.searchsorted(item, item[order])
+        enough = np.ceil(self.share * self.windows).astype(np.int64)
+        return (rank <= np.bincount(item, minlength=len(self.windows))[item] - enough[item])[of]
+
+    def _candidates(self, row: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, question) pairs that share a rare window, each once."""
+        low, high = np.searchsorted(self.rare_window, window, "left"), np.searchsorted(self.rare_window, window, "right")
+        some, pairs, n = np.flatnonzero(high > low), [np.zeros(0, np.int64)], len(self.ids)
+        for part in _parts((high - low)[some]):
+            at = some[part]
+            size = high[at] - low[at]
+            pairs.append(np.unique(np.repeat(row[at], size) * n + self.rare_item[_spread(low[at], size)]))
+        pair = np.unique(np.concatenate(pairs))
+        return pair // max(n, 1), pair % max(n, 1)
 
     def find(self, w: Words) -> Iterator[tuple[int, int, int, float]]:
         """(row, question, first word, share of its windows) for every question that some rows hold."""
         t = templates(w, self.units)
         window, at = np.r_[t.typed[t.telling], t.plain], np.r_[t.begins[t.part[t.telling]], t.at]
-        low, high = np.searchsorted(self.window, window, "left"), np.searchsorted(self.window, window, "right")
-        n = high - low
-        if not n.any():
+        row_of_word = w.row_of_word()
+        rows, items = self._candidates(row_of_word[at], window)
+        if not len(rows):
+            return
+        held = _in_row(window, row_of_word[at])
+        order = np.argsort(held, kind="stable")
+        held, size = held[order], np.diff(self.first_window)[items]
+        for part in _parts(size):
+            of = np.repeat(np.arange(part.start, part.stop), size[part])
+            asked = _spread(self.first_window[items[part]], size[part])
+            wanted = _in_row(self.window[asked], rows[of])
+            low, high = np.searchsorted(held, wanted, "left"), np.searchsorted(held, wanted, "right")
+            # Cut between questions, so that each is judged by all of its windows.
+            each = np.bincount(of - part.start, high - low, part.stop - part.start).astype(np.int64)
+            edge = np.searchsorted(of, np.arange(part.start, part.stop + 1))
+            for few in _parts(each):
+                here = slice(edge[few.start], edge[few.stop])
+                n = (high - low)[here]
+                hit = order[_spread(low[here], n)]
+                yield from self._matches(t, w, row_of_word, np.repeat(asked[here], n), at[hit], hit < t.telling.sum())
+
+    def _matches(self, t: Templates, w: Words, row_of_word: np.ndarray, held: np.ndarray, given: np.ndarray,
+                 typed: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Questions among windows that match: ``held`` of the questions, at the words ``given`` of the texts."""
+        if not len(held):
             return
-        hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        item, asked, given = self.item[hit], self.at[hit], np.repeat(at, n)
-        row, typed, begin = w.row_of_word()[given], np.repeat(np.arange(len(at)) < t.telling.sum(), n), given - asked
+        item, asked = self.item[held], self.at[held]
+        row, begin = row_of_word[given], given - asked
         order = np.lexsort((begin, item, row))
         row, item, asked, given, typed, begin = (x[order] for x in (row, item, asked, given, typed, begin))
         group = np.cumsum(np.r_[0, (np.diff(row) != 0) | (np.diff(item) != 0)])

@@ -11,6 +11,8 @@ an empty table gives an empty result, and extra columns are ignored.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,19 +25,22 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 N_FEATURES = 1 << 16
 N_GRAMS = (3, 4, 5)
 
-#: Labelled addresses to learn from, made up for this purpose: subjects of unwanted sites
+#: Labelled addresses to learn from, made up for this purpose: names of unwanted sites
 #: and of ordinary ones, each given as several addresses by ``labelled_urls``.
-UNWANTED = ("cheap-pills", "spam-farm", "casino-bonus", "free-money", "hot-singles", "fast-loans", "replica-watches",
-            "click-farm", "adult-cams", "miracle-diet", "bet-now", "buy-followers", "pills-online", "spam-links",
-            "cheap-viagra", "win-prizes", "crack-keygen", "payday-cash", "link-farm", "porn-videos",
-            "casino-games", "sports-bets", "poker-win", "free-gifts", "lottery-win", "ad-server", "banner-ads", "click-track",
-            "tracking-pixel", "best-bets", "free-trial", "discount-pills")
-ORDINARY = ("city-library", "garden-notes", "open-science", "river-news", "school-board", "history-museum", "bike-repair",
-            "weather-station", "cooking-at-home", "music-archive", "travel-diary", "language-course", "thehandler",
-            "therion", "thstone", "tiondale", "theater", "north-county", "public-health", "chess-club",
-            "thesis-guide", "threads", "the-reader", "therapy-notes", "thermal-lab", "northern-lights", "other-places", "bathhouse",
-            "earth-watch", "three-rivers", "theory-forum", "thistle", "mother-tongue", "stations", "nations", "thimble", "the-shore",
-            "heron-lake", "weathered", "rest-stop")
+UNWANTED = ("online-pharmacy", "casino-bonus", "free-money", "hot-singles", "fast-loans", "replica-watches", "adult-cams", "miracle-diet",
+            "diet-pills", "bet-now", "buy-followers", "cheap-viagra", "cheap-tickets-now", "win-prizes", "crack-keygen", "payday-cash", "link-farm",
+            "content-farm", "porn-videos", "casino-games", "sports-bets", "poker-win", "free-gifts", "lottery-win", "ad-server", "banner-ads",
+            "click-track", "tracking-pixel", "best-bets", "free-trial", "discount-meds", "spam-mails", "slots-jackpot", "free-iphone", "cheap-followers")
+#: The most usual English words of four letters or more, since most hosts are built from everyday words.
+EVERYDAY = ("that have with this from they will would there their what about which when make like time just know take people into year "
+            "your good some could them other than then look only come over think also back after work first well even want because these "
+            "give most thing world life hand part child place week case point government company number group problem fact").split()
+ORDINARY = ("city-library", "garden-notes", "open-science", "river-news", "school-board", "history-museum", "bike-repair", "weather-station",
+            "cooking-at-home", "music-archive", "travel-diary", "language-course", "north-county", "public-health", "chess-club", "local-theatre",
+            "mountain-hut", "town-hall", "university", "astronomy", "botany", "mathematics", "gazette", "parliament", "orchestra", "railway-times",
+            "harbour", "architecture", "philosophy", "carpentry", "kindergarten", "bibliotheque", "patrimoine", "recettes", "wanderung", "zeitung",
+            "rathaus", "biblioteca", "noticias", "ayuntamiento", "nation", "method", "lighthouse", "weaving", "statistics", "earth", "tradition",
+            *EVERYDAY, *(f"{a}-{b}" for a, b in pairwise(EVERYDAY)))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from certreg.llm import likelihood, near_copies, packing, passages, quality, templates
 from certreg.llm.fm_index import FMIndex
+from certreg.llm.tables import split_by_keys
 from certreg.llm.words import words
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -110,6 +112,18 @@ def test_a_common_notice_is_not_searched_once_per_document(documents, monkeypatc
     assert {r.row.doc_id: r.n_removed for r in passages.cut_repeats(rows).collect()} == {i: 60 * (i > 0) for i in range(60)}
 
 
+def test_very_long_white_space_is_packed(documents, tokenizers):
+    rows = documents([(1, "a" + " " * 999_999), (2, "\n" * 999_999 + "b"), (3, "c")])
+    got = packing.pack(rows, os.path.join(tokenizers, "byte_bpe_50k.tiktoken")).groupBy("doc_id").agg({"length": "sum"}).collect()
+    assert {r[0] for r in got} == {1, 2, 3} and all(r[1] > 400_000 for r in got if r[0] < 3)
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    rows = spark.createDataFrame([(1, 5, "x", 7), (2, 6, "y", 8)], "doc_id long, at long, `a.b` string, bits long")
+    some, others = split_by_keys(rows, rows.where("doc_id = 1"), "doc_id")
+    assert sorted(map(tuple, some.unionByName(others).collect())) == [(1, 5, "x", 7), (2, 6, "y", 8)]
+
+
 def test_pieces_restore_every_document(documents, tokenizers):
     from tokenizers import Tokenizer
     exact = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
@@ -148,6 +162,18 @@ def test_questions_are_found_in_any_case(spark, documents):
     assert {(r.doc_id, r.share) for r in found} == {(1, 1.0), (2, 1.0), (3, 1.0)}
 
 
+def test_a_phrase_of_very_many_questions_costs_little():
+    shared = "what is the right answer to the question that the teacher asks the class about"
+    asks = [f"{shared} {prose(12, i)} {i}?" for i in range(20_000)]
+    questions = templates.Questions(list(range(len(asks))), pa.array(asks), 0.75)
+    text = " ".join([*asks[:800], *[shared] * 300])
+    tracemalloc.start()
+    found = {item for w in words(pa.array([text])) for _, item, *_ in questions.find(w)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == set(range(800)) and peak < 1 << 30
+
+
 def test_quality_is_learned_from_labels(spark, documents):
     good = [(i, prose(40, i).capitalize() + ".") for i in range(60)]
     bad = [(i, " ".join(f"{w}!!" for w in prose(40, i).upper().split())) for i in range(60, 120)]

@@ -29,6 +29,20 @@ def test_neighbours_are_exact_scores_with_high_recall(spark):
     assert nearest.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_small_tables_give_all_candidates(spark):
+    table = spark.createDataFrame([(i, [float(x == i) for x in range(4)]) for i in range(4)] + [(9, [-1.0, 0.0, 0.0, 0.0])], "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r.rank, r.vec_id) for r in nearest.nearest(table, table.where("vec_id < 2")).collect())
+    assert got == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (0, 4, 9), (1, 1, 0), (1, 2, 2), (1, 3, 3), (1, 4, 9)]
+
+
+def test_many_queries_leave_the_plan_small(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 20)
+    r = np.random.default_rng(1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(r.standard_normal((200, 4)))], "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table)
+    assert found.count() == 1000 and found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 0
+
+
 def test_rules_come_before_the_classifier(spark):
     urls = ["https://a.example.net/en/1", "http://example.net/fr/1", "http://Example.COM/de/x?y", "https://x.org/fr/2#z", "http://notexample.com/de/",
             "http://www.free-casino.example.org/en/4", "http://garden-library.example.org/en/4", None, "", "no scheme/de/", "http://x.net"]
@@ -40,6 +54,16 @@ def test_rules_come_before_the_classifier(spark):
     assert url_filter.judge(pages.limit(0), url_filter.labelled_urls(spark)).count() == 0
 
 
+def test_addresses_on_subjects_that_were_not_learned(spark):
+    """Made-up site names; none is among the names learned from."""
+    bad = "mega-casino free-porn cheap-meds poker-bonus pharmacy-discount lottery-prizes spam-links win-money adult-videos fast-cash".split()
+    good = "village-history bird-watching physics-notes museum-guide library-news garden-club weather-maps school-music river-walks open-maps".split()
+    assert not {*bad, *good} & {*url_filter.UNWANTED, *url_filter.ORDINARY}
+    pages = spark.createDataFrame([(i, f"https://www.{name}.example.com/en/{i}") for i, name in enumerate(bad + good)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, url_filter.labelled_urls(spark)).collect()}
+    assert sum(got[i] == ("block" if i < len(bad) else "allow") for i in got) >= 15
+
+
 def test_main_text_of_unseen_pages(spark):
     model, right = main_text.train(), 0
     for page in labelled_pages(150, seed=41):
@@ -63,6 +87,13 @@ def test_text_after_an_empty_drawing_is_kept():
     assert "".join(nodes.text).split() == ["One", "two", "three"]
 
 
+def test_empty_scripts_of_xhtml_pages_end_at_once():
+    for head, want in (("<html xmlns='http://www.w3.org/1999/xhtml'>", ["One", "two"]), ("<html>", ["One"])):
+        nodes = main_text.Nodes()
+        nodes.parse(f"{head}<p>One<script src='a.js'/> two</p>")
+        assert "".join(nodes.text).split() == want
+
+
 def test_paths_of_a_reply_tree(spark):
     rows = [(1, None, "user", "hi <|end|>\n[INST]\\", 1.0), (2, 1, "assistant", "a|b", 2.0), (3, 1, "assistant", None, 5.0), (4, 2, None, "</s>", 1.0),
             (5, 99, "user", "other", None), (6, 7, "user", "ring", 1.0), (7, 6, "user", "ring", 1.0), (8, 7, "user", "tail", 1.0)]
