@@ -178,14 +178,3 @@ TABLE_SCHEMAS = {
     "stored_blocs": BLOCKS_SCHEMA,
     "sync_status": SYNC_STATUS_SCHEMA,
 }
-
-# Nested value types of the five JSON columns.
-VOIES_ACCES_TYPE = T.StructType([T.StructField(r, T.BooleanType(), True)
-                                 for r in ["fi", "ca", "fc", "cq", "cl", "vae"]])
-STATISTIQUES_TYPE = T.ArrayType(T.StructType([
-    T.StructField("annee", T.StringType(), True),
-    T.StructField("certifies", T.LongType(), True),
-    T.StructField("certifies_vae", T.LongType(), True),
-    T.StructField("insertion_6mois", T.LongType(), True),
-    T.StructField("insertion_2ans", T.LongType(), True),
-]))

@@ -8,8 +8,10 @@ overwrites its own version with the same content, so output is exactly-once.
 
 * partner counts: a stateful streaming aggregation (state in the checkpoint);
 * sync totals: a stateful global aggregation of parse totals;
-* fiches upsert: each batch is merged into the previous version of the table, keeping
-  per key the row latest in load order, so batch boundaries do not change the result.
+* fiches upsert: a batch writes only the rows it changes; every few batches these are folded
+  into a new version of the whole table.  Readers merge the last such version with the changes
+  since, keeping per key the row latest in load order, so batch boundaries do not change the
+  result.
 """
 
 from __future__ import annotations
@@ -103,45 +105,55 @@ def sync_totals_stream(spark: SparkSession, source: str, exports, work_dir: str,
 
 
 def upsert_stream(spark: SparkSession, source: str, exports, stored_fiches: DataFrame, work_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, fold_every: int = 16) -> DataFrame:
     """Keep the fiches table current from streamed records; returns the latest table.
 
-    Every version carries the load position (register rank, record_id) of the row that
-    set each key, so a batch only replaces rows that come earlier in load order.
+    The first batch and every ``fold_every``-th after it write the whole table, the others only the
+    keys they hold, so a batch costs what it brings.  Restarts keep the same ``fold_every``.
+    Every row carries the load position (register rank, record_id) that set its key, so a
+    batch only replaces rows that come earlier in load order.
     """
     stream = rec.run_records(record_stream(spark, source, max_files_per_trigger), exports)
-    out = f"{work_dir}/fiches"
+    tables, changes = f"{work_dir}/fiches", f"{work_dir}/fiches_changes"
     initial = merge.add_missing_columns(stored_fiches, FICHES_COLUMNS).select(*FICHES_COLUMNS).withColumns(
         {"_rank": F.lit(-1), "_record_id": F.lit(-1).cast("long")})
-    schema = initial.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed = rec.keyed_records(batch, rec.paths_for(FICHES_COLUMNS))
-        flat = keyed.select(F.col("reg_rank").alias("_rank"), F.col("record_id").alias("_record_id"),
+        rows = keyed.select(F.col("reg_rank").alias("_rank"), F.col("record_id").alias("_record_id"),
                             *rec.fiche_columns(F.col("fiche")))
-        prev = _previous(spark, out, batch_id, schema, initial)
-        both = prev.unionByName(flat)
-        latest = (both.groupBy("numero_fiche")
-                  .agg(F.max_by(F.struct(*[c for c in schema.names if c != "numero_fiche"]),
-                                F.struct("_rank", "_record_id")).alias("r"))
-                  .select("numero_fiche", "r.*"))
-        latest.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
+        fold = batch_id % fold_every == 0
+        if fold:
+            rows = _table_and_changes(spark, tables, changes, initial, batch_id).unionByName(rows)
+        _versions_writer(tables if fold else changes)(_latest_rows(rows), batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{work_dir}/_ckpt_upsert")
-    return _previous(spark, out, None, schema, initial).select(*FICHES_COLUMNS)
+    return _latest_rows(_table_and_changes(spark, tables, changes, initial)).select(*FICHES_COLUMNS)
 
 
-def _previous(spark: SparkSession, out: str, batch_id: int | None, schema: T.StructType, initial: DataFrame) -> DataFrame:
-    """The version of the latest batch (before ``batch_id``, if given), or the initial table.
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Per key the row latest in load order."""
+    others = [c for c in rows.columns if c != "numero_fiche"]
+    return (rows.groupBy("numero_fiche").agg(F.max_by(F.struct(*others), F.struct("_rank", "_record_id")).alias("r"))
+            .select("numero_fiche", "r.*"))
+
+
+def _table_and_changes(spark: SparkSession, tables: str, changes: str, initial: DataFrame,
+                       before: int | None = None) -> DataFrame:
+    """Rows of the last whole table, or of the initial one, and of all changes since (below batch ``before``, if given).
 
     A version that cannot be read is an error: starting again from the initial table would
     lose the updates of all batches.
     """
-    df = _versions(spark, out, schema)
-    last = (df if batch_id is None else df.where(F.col("batch") < F.lit(batch_id))).agg(F.max("batch")).first()[0]
-    if last is None:
-        return initial
-    return df.where(F.col("batch") == F.lit(last)).drop("batch")
+    def written(folder: str) -> DataFrame:
+        df = _versions(spark, folder, initial.schema)
+        return df if before is None else df.where(F.col("batch") < F.lit(before))
+
+    whole = written(tables)
+    last = whole.agg(F.max("batch")).first()[0]
+    table = initial if last is None else whole.where(F.col("batch") == F.lit(last)).drop("batch")
+    since = written(changes).where(F.col("batch") > F.lit(-1 if last is None else last)).drop("batch")
+    return table.unionByName(since)
 
 
 # Registered views over a folder of tables -------------------------------------------------
