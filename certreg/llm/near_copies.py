@@ -34,8 +34,8 @@ from certreg.session import new_run_dir
 
 RUN, BANDS, ROWS = 5, 32, 4
 SLOTS = BANDS * ROWS
-#: Classes of runs, in 64s, by which pairs are told apart before their sets are compared.
-PARTS = 8
+#: Classes of runs, in 64s, by which pairs are told apart before their sets are compared: a few for every pair, more for what these leave.
+PARTS, FINE = 8, 32
 _LEVEL = 24  # a slot holds rank << 24 | fraction
 
 
@@ -131,10 +131,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         runs, n = batch.column(2), len(batch)
         count = np.diff(runs.offsets.to_numpy())
-        marks = np.zeros((n, 64 * PARTS), bool)
-        marks[np.repeat(np.arange(n), count), mix(runs.flatten().to_numpy().view(np.uint64)) % np.uint64(64 * PARTS)] = True
-        parts = np.packbits(marks, axis=1).view(np.int64)
+        marks = np.zeros((n, 64 * FINE), bool)
+        marks[np.repeat(np.arange(n), count), mix(runs.flatten().to_numpy().view(np.uint64)) % np.uint64(64 * FINE)] = True
+        fine = np.packbits(marks, axis=1).view(np.int64)
+        parts = np.bitwise_or.reduce(fine.reshape(n, FINE // PARTS, PARTS), axis=1)
         yield pa.record_batch({"id": batch.column(0), "size": batch.column(1), "common": pa.array(count.astype(np.int64)),
+                               "fine": pa.FixedSizeListArray.from_arrays(pa.array(fine.reshape(-1)), FINE).cast(pa.list_(pa.int64())),
                                **{f"p{i}": pa.array(parts[:, i]) for i in range(PARTS)}})
 
 
@@ -145,7 +147,7 @@ def _outlines(ids: DataFrame, sets: DataFrame) -> DataFrame:
              .where("id = last").groupBy("id").agg(F.collect_list("run").alias("own")))
     common = F.coalesce(F.array_except("runs", "own"), "runs")
     return near.join(alone, "id", "left").select("id", F.size("runs").cast("long").alias("size"), common.alias("runs")).mapInArrow(
-        _fingerprints, ", ".join(["id long, size long, common long", *(f"p{i} long" for i in range(PARTS))]))
+        _fingerprints, ", ".join(["id long, size long, common long, fine array<long>", *(f"p{i} long" for i in range(PARTS))]))
 
 
 def _open_pairs(apart: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
@@ -154,15 +156,19 @@ def _open_pairs(apart: DataFrame, outlines: DataFrame, percent: int) -> DataFram
     Runs that only one document has are in no intersection.  Of the others, each class that
     one document has and the other lacks holds a run outside the intersection.  This bounds
     the similarity from above, so that most pairs below the threshold are never formed.
+    In a large group of near copies a run often shares its class with another one, so pairs
+    that few classes leave open are held against more of them.
     """
     left = apart.join(outlines, "id")
     right = left.select("bucket", *(F.col(c).alias(f"{c}_b") for c in left.columns if c != "bucket"))
     lacks = lambda x, y: sum((F.bit_count(F.col(f"p{i}{x}").bitwiseAND(F.bitwise_not(f"p{i}{y}"))) for i in range(PARTS)), F.lit(0))
+    lacks_fine = lambda x, y: F.aggregate(F.zip_with(f"fine{x}", f"fine{y}", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda n, k: n + k)
     # shared / (size + size_b - shared) >= percent / 100, solved for shared; the cheap tests come first.
     enough = lambda shared: shared * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent
     met = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component") < F.col("component_b"))
                     & enough(F.col("common")) & enough(F.col("common_b"))
-                    & enough(F.col("common") - lacks("", "_b")) & enough(F.col("common_b") - lacks("_b", "")))
+                    & enough(F.col("common") - lacks("", "_b")) & enough(F.col("common_b") - lacks("_b", ""))
+                    & enough(F.col("common") - lacks_fine("", "_b")) & enough(F.col("common_b") - lacks_fine("_b", "")))
     return met.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 

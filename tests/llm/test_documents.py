@@ -8,6 +8,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from certreg.llm import likelihood, near_copies, packing, passages, quality, templates
 from certreg.llm.fm_index import FMIndex
@@ -217,3 +218,16 @@ def test_empty_tables_give_empty_results(spark, documents, tokenizers):
                    packing.pack(none, os.path.join(tokenizers, "byte_bpe_50k.tiktoken")), quality.score_documents(none, labels),
                    quality.good_documents(none, labels), likelihood.score_documents(none, likelihood.train(none))):
         assert result.count() == 0
+
+
+def test_near_copies_below_the_threshold_are_told_apart_before_their_sets_are_compared(spark):
+    # Documents 0 to 19 hold runs 0 to 399; the others have replaced 80 of these by runs that others have too.
+    own = [(i, list(range(400))) for i in range(20)]
+    own += [(20 + i, [*range(320), *(1000 + (40 * i + j) % 320 for j in range(80))]) for i in range(20)]
+    own.append((40, [*range(380), *range(1000, 1020)]))
+    sets = spark.createDataFrame(own, "id long, runs array<long>")
+    apart = sets.select(F.lit(7).cast("long").alias("bucket"), "id", F.when(F.col("id") < 20, 0).otherwise(F.col("id")).cast("long").alias("component"))
+    found = near_copies._open_pairs(apart, near_copies._outlines(apart.select("id"), sets), 75)
+    pairs = {(r.a, r.b) for r in found.collect()}
+    linked = {(a, b) for a, x in own for b, y in own if a < b and b >= 20 and 4 * len({*x} & {*y}) >= 3 * len({*x} | {*y})}
+    assert linked <= pairs and len(pairs - linked) < 40
