@@ -5,7 +5,8 @@ All but ``decomposed`` are native Spark expressions, so they stay inside whole-s
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -95,10 +96,13 @@ def row_bytes(cols: list[Column], null_text: str = "None") -> Column:
     return total.cast("long")
 
 
-@F.pandas_udf(StringType())
-def decomposed(text: pd.Series) -> pd.Series:
-    """Canonical decomposition (NFD), which Spark has no function for: an accent becomes a character of its own."""
-    return text.str.normalize("NFD")
+@F.arrow_udf(StringType())
+def decomposed(text: pa.Array) -> pa.Array:
+    """Canonical decomposition (NFD), which Spark has no function for: an accent becomes a character of its own.
+
+    The texts stay in Arrow's memory, a fraction of what they would take as Python strings.
+    """
+    return pc.utf8_normalize(text, "NFD")
 
 
 def without_markup(c: Column) -> Column:

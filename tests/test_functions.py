@@ -56,3 +56,19 @@ def test_dates_are_rewritten_whatever_follows_them(spark):
              "24-01-31": "24-01-31", "x2024-01-31": "x2024-01-31", "2024-1-31": "2024-1-31", "": "", None: None}
     rows = spark.createDataFrame([(k, v) for k, v in pairs.items()], "given string, want string")
     assert rows.where(~T.format_date(F.col("given")).eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_decomposing_long_texts_makes_no_python_strings():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from certreg.functions.text import decomposed
+    texts = pa.array(["Métallurgie " * 400] * 1000 + [None])
+    tracemalloc.start()
+    try:
+        got = decomposed.func(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100_000
+    finally:
+        tracemalloc.stop()
+    assert got[0].as_py() == "Métallurgie " * 400 and got[1000].as_py() is None
