@@ -1,12 +1,13 @@
 """Physical plans: no nested-loop or cartesian joins, no Python evaluation, filters at the scan."""
 
 import os
+import re
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from certreg.plans import csv_sync, lookup, records, reports, sync, tables
+from certreg.plans import csv_sync, files, lookup, records, reports, sync, tables
 from certreg.sinks.snapshot import SnapshotStore
 from certreg.sources.archive import read_zip_records
 from certreg.sources.xml import parse_records
@@ -66,6 +67,22 @@ def test_archives_are_dealt_out_before_parsing(spark, scratch):
     assert "Exchange" in plan[plan.index("from_xml("):plan.index("MapInPandas")]
 
 
+def test_a_file_profile_leaves_the_texts_where_they_are(spark, scratch):
+    paths = [f"{scratch}/a.xml", f"{scratch}/b.xml"]
+    for path in paths:
+        with open(path, "w") as f:
+            f.write("<FICHES><FICHE/></FICHES>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large to be sent around
+    try:
+        profile = files.export_file_profile(spark, paths)
+        plan = spark._jvm.PythonSQLUtils.explainString(profile._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput.*", plan)
+    assert moved and not [columns for columns in moved if re.search(r"\bvalue#", columns)]
+
+
 def test_child_lists_do_not_pass_through_windows(spark, sf001):
     plan = _plan(sync.explode_blocks(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window" in line and "windowspecdefinition" in line]
