@@ -1,11 +1,15 @@
 """File sources: split and native XML readers, truncation check, CSV files, ZIP, catalog pages."""
 
+import collections
 import io
 import json
 import os
+import random
+import struct
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from certreg.plans import files
 from certreg.sinks.snapshot import SnapshotStore
@@ -71,6 +75,28 @@ def test_csv_route(spark):
                    "c/partenaires.csv": None, "d/Blocs.csv": "stored_blocs", "e/other.csv": None}
 
 
+def test_a_large_archive_member_is_read_by_many_tasks(spark, scratch, monkeypatch):
+    some = random.Random(5)  # made-up words, so that the text stays long when packed
+    words = ["".join(some.choices("abcdefghijké", k=some.randint(2, 9))) for _ in range(5000)]
+    texts = [f"<FICHE><N>{i}</N>{' '.join(some.choices(words, k=300))}</FICHE>" for i in range(2500)]
+    with zipfile.ZipFile(f"{scratch}/large.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("export.xml", f"<FICHES>{'\n'.join(texts)}</FICHES>")
+        z.writestr("extra.xml", f"<FICHES>{texts[7]}</FICHES>")
+        crc = struct.pack("<I", z.getinfo("export.xml").CRC)
+    monkeypatch.setattr(archive, "PIECE", 300_000)
+    found = archive.read_zip_records(spark, scratch, "all").withColumn("task", F.spark_partition_id()).collect()
+    assert [r.record_xml for r in sorted(found, key=lambda r: (r.member_pos, r.record_pos))] == [*texts, texts[7]]
+    assert sorted(r.record_pos for r in found if r.member == "export.xml") == list(range(2500))
+    shares = collections.Counter(r.task for r in found)
+    assert len(shares) > 3 and max(shares.values()) < 1500
+    with open(f"{scratch}/large.zip", "rb") as f:
+        data = f.read()
+    with open(f"{scratch}/large.zip", "wb") as f:  # deliberately damaged: the sum of another text
+        f.write(data.replace(crc, b"\1\2\3\4"))
+    with pytest.raises(zipfile.BadZipFile, match="Bad CRC-32"):
+        archive.read_zip_records(spark, scratch, "all")
+
+
 def test_zip_members(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
