@@ -60,6 +60,19 @@ def test_records_are_dealt_out_before_parsing_if_asked(spark):
     assert len(filled) == 8
 
 
+def test_large_files_are_dealt_out_over_more_tasks(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(_fiche(f"RNCP{i}"),) for i in range(400)], "record_xml string")
+    rows.coalesce(1).write.parquet(f"{scratch}/some records.parquet")
+    stored = spark.read.parquet(f"{scratch}/some records.parquet")
+    monkeypatch.setattr(xml, "PARSE_BYTES", 200)
+    spark.conf.set(xml.PARSE_PARTITIONS, "2")
+    try:
+        filled = [n for n in xml.parse_records(stored, ["NUMERO_FICHE"]).rdd.glom().map(len).collect() if n]
+    finally:
+        spark.conf.unset(xml.PARSE_PARTITIONS)
+    assert len(filled) > 4 and sum(filled) == 400
+
+
 def test_tables_that_are_missing_are_reported_and_made(spark, sf001, scratch):
     folder = f"{scratch}/tables"
     os.mkdir(folder)
